@@ -24,15 +24,18 @@ def guarded_div(a: Column, b: Column) -> Column:
 
 
 def raw_div(a: Column, b: Column) -> Column:
+    """a / b; for b = 0: +inf, -inf or NULL by the sign of a.  NULL in, NULL out."""
     a, b = _d(a), _d(b)
     return (
-        F.when(b != 0, F.try_divide(a, b))
+        F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
+        .when(b != 0, F.try_divide(a, b))
         .when(a > 0, F.lit(INF))
         .when(a < 0, F.lit(-INF))
     )
 
 
 def filled_div(a: Column, b: Column) -> Column:
+    """As raw_div, but 0/0 is 0 (inputs are sums, never NULL)."""
     return F.coalesce(raw_div(a, b), F.lit(0.0))
 
 

@@ -18,14 +18,14 @@ from clickyield.functions.money import to_money
 def estimate_impressions(
     traffic: DataFrame,
     keys: list[str],
-    ctr: tuple[float, float] = (0.005, 0.035),
+    ctr: tuple[float, float] = (0.005, 0.03),
     seed: int = 42,
 ) -> DataFrame:
-    """impressions = max(floor(clicks / ctr), clicks), ctr drawn in [lo, hi)
-    keyed on the traffic row's grain `keys`."""
-    lo, hi = ctr
+    """impressions = max(floor(clicks / ctr), clicks), with ctr = low + width * u
+    (0.5% to 3.5% by default) drawn keyed on the traffic row's grain `keys`."""
+    low, width = ctr
     u = keyed_uniform("ctr", *keys, seed=seed)
-    rate = F.lit(lo) + F.lit(hi - lo) * u
+    rate = F.lit(low) + F.lit(width) * u
     est = F.floor(F.col("clicks") / rate).cast("bigint")
     return traffic.withColumn("impressions", F.greatest(est, F.col("clicks").cast("bigint")))
 
@@ -49,18 +49,19 @@ def flag_conversions(clicks: DataFrame, key: str = "click_id", seed: int = 42) -
 
 def attribute_revenue(
     clicks: DataFrame,
-    rate: tuple[float, float] = (0.20, 0.30),
+    rate: tuple[float, float] = (0.20, 0.10),
     key: str = "click_id",
     seed: int = 42,
 ) -> DataFrame:
-    """revenue = price if converted else 0; commission = revenue * a drawn rate.
+    """revenue = price if converted else 0; commission = revenue * (low + width * u),
+    a rate of 20% to 30% by default, with no rounding to cents.
 
     Both are DECIMAL(18,6): held to the nearest millionth, halves up.
     """
-    lo, hi = rate
+    low, width = rate
     u = keyed_uniform("commission", F.col(key), seed=seed)
     revenue = F.when(F.col("is_converted"), F.col("product_price")).otherwise(F.lit(0.0))
-    commission = revenue * (F.lit(lo) + F.lit(hi - lo) * u)
+    commission = revenue * (F.lit(low) + F.lit(width) * u)
     return clicks.withColumn("revenue", to_money(revenue)).withColumn("commission", to_money(commission))
 
 

@@ -1,19 +1,9 @@
-"""Reference SQL for the jobs, kept beside them in plans/sql/<job>.sql.
-
-Each file states, in plain SQL over tables named partners, campaigns,
-traffic, conversions, click_log and click_files, what its job returns; the
-tests run it with DuckDB and compare results with the Spark job.
-"""
+"""Reference SQL per job name (see clickyield.plans.reference_sql)."""
 
 from __future__ import annotations
 
-from importlib import resources
+from clickyield.plans.reference_sql import reference_sql
 
 
 def oracle_queries() -> dict[str, str]:
-    folder = resources.files("clickyield.plans") / "sql"
-    out = {}
-    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
-    return out
+    return reference_sql()

@@ -83,16 +83,19 @@ def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return type_warehouse(read_raw_warehouse(spark, root))
 
 
-def write_warehouse(wh: Warehouse, root: str, mode: str = "errorifexists") -> None:
+def write_warehouse(wh: Warehouse, root: str, mode: str = "errorifexists", partition_by_date: bool = False) -> None:
     """Store the four tables as `<root>/<table>.parquet`.
 
-    Traffic and conversions are written partitioned by date when the folder is
-    new, so date filters prune files.  Pass mode="overwrite" to replace a
-    warehouse this process owns.
+    Traffic and conversions are sorted by date within each file, so parquet
+    row-group statistics let date filters skip data; partition_by_date=True
+    also lays them out in date folders, which pays off once each day holds
+    many row groups.  Pass mode="overwrite" only for a folder this process owns.
     """
     for name, df in wh.tables().items():
-        writer = df.write.mode(mode)
         if name in ("traffic", "conversions"):
+            df = df.sortWithinPartitions("date")
+        writer = df.write.mode(mode)
+        if partition_by_date and name in ("traffic", "conversions"):
             writer = writer.partitionBy("date")
         writer.parquet(os.path.join(root, f"{name}.parquet"))
 
