@@ -12,27 +12,18 @@ from pyspark.sql import functions as F
 
 from clickyield.functions.missing import missing_to_null
 
-CLICK_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):((\d{2})(?:\.\d{1,6})?)$"
+CLICK_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def click_time(text: Column | str) -> Column:
-    """Parsed TIMESTAMP_NTZ of a click-time text, NULL if missing or malformed."""
-    t = missing_to_null(text)
+    """Parsed TIMESTAMP_NTZ of a click-time text, NULL if missing or malformed.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, CLICK_TIME_PATTERN, i)
-
-    well_formed = t.rlike(CLICK_TIME_PATTERN)
-    seconds_ok = part(7).cast("int") < 60
-    parsed = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
-    )
-    return F.when(well_formed & seconds_ok, parsed)
+    The pattern check fixes the accepted shape; the cast to TIMESTAMP_NTZ
+    (which reads both the space and the `T` form, never shifts zones, and
+    rejects impossible dates and times) fixes that it names a real instant.
+    """
+    t = missing_to_null(text)
+    return F.when(t.rlike(CLICK_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def is_malformed_time(text: Column | str) -> Column:

@@ -6,9 +6,11 @@ malformed.  Ingestion keeps one row per click_id, reads missing tokens as
 NULL, parses the timestamp to a zone-free instant, and diverts clicks with a
 malformed timestamp to quarantine.
 
-Deduplication is an aggregate keyed on click_id, so Spark collapses copies
-map-side before the shuffle: even a click copied millions of times sends at
-most one row per map task.
+Copies of a click are identical rows, so deduplication is an exact-row
+distinct: a hash aggregate that Spark combines map-side before the shuffle
+(even a click copied millions of times sends at most one row per map task)
+and that never sorts.  Keying on click_id with first() would force a
+sort-based aggregate, since string buffers cannot live in a hash aggregate.
 """
 
 from __future__ import annotations
@@ -23,8 +25,12 @@ QUARANTINE_REASON = "malformed_timestamp"
 
 
 def dedupe_clicks(clicks: DataFrame) -> DataFrame:
-    """One row per click_id, columns unchanged (copies are identical)."""
-    return clicks.dropDuplicates(["click_id"])
+    """One row per click_id, columns unchanged.
+
+    Relies on the click log's guarantee that rows sharing a click_id are
+    identical copies (any projection that keeps click_id inherits it).
+    """
+    return clicks.distinct()
 
 
 def normalize_missing(clicks: DataFrame) -> DataFrame:
@@ -37,31 +43,37 @@ def normalize_missing(clicks: DataFrame) -> DataFrame:
 
 def with_click_time(clicks: DataFrame, source: str = "timestamp") -> DataFrame:
     """Adds event_time (TIMESTAMP_NTZ), date, and malformed (bool)."""
-    return (
-        clicks.withColumn("event_time", click_time(F.col(source)))
-        .withColumn("date", F.to_date(F.col("event_time")))
-        .withColumn("malformed", is_malformed_time(F.col(source)))
+    timed = clicks.withColumn("event_time", click_time(F.col(source)))
+    return timed.withColumn("date", F.to_date(F.col("event_time"))).withColumn(
+        "malformed", missing_to_null(F.col(source)).isNotNull() & F.col("event_time").isNull()
     )
 
 
-def split_clicks(raw_clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_clicks(raw_clicks: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(clean clicks, quarantine) from raw clicks.
 
     Clean clicks: one row per click_id with a missing or valid timestamp,
-    missing tokens as NULL, plus event_time and date.  Quarantine: one row per
-    click_id with a malformed timestamp, raw columns unchanged plus a reason.
+    missing tokens as NULL, plus event_time and date (restricted to
+    `columns` when given).  Quarantine: one row per click_id with a malformed
+    timestamp, raw columns unchanged plus a reason.
+
+    Copies of a click are identical, so rows are validated, split and
+    projected before the dedupe shuffle: each shuffle carries only the rows
+    and columns its output needs.
     """
-    deduped = with_click_time(dedupe_clicks(raw_clicks))
-    raw_cols = raw_clicks.columns
-    clean = normalize_missing(deduped.where(~F.col("malformed")).drop("malformed"))
-    quarantine = deduped.where(F.col("malformed")).select(
-        *raw_cols, F.lit(QUARANTINE_REASON).alias("reason")
+    timed = with_click_time(raw_clicks)
+    keep = timed.where(~F.col("malformed")).drop("malformed")
+    if columns is not None:
+        keep = keep.select(*dict.fromkeys(["click_id", *columns, "event_time", "date"]))
+    clean = dedupe_clicks(normalize_missing(keep))
+    quarantine = dedupe_clicks(
+        timed.where(F.col("malformed")).select(*raw_clicks.columns, F.lit(QUARANTINE_REASON).alias("reason"))
     )
     return clean, quarantine
 
 
-def clean_clicks(raw_clicks: DataFrame) -> DataFrame:
-    return split_clicks(raw_clicks)[0]
+def clean_clicks(raw_clicks: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return split_clicks(raw_clicks, columns)[0]
 
 
 def quarantine_clicks(raw_clicks: DataFrame) -> DataFrame:

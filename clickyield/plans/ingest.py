@@ -67,7 +67,7 @@ def _finish(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root:
 
 def ingest_clicks(spark: SparkSession, raw_clicks: DataFrame, root: str, seed: int = 42) -> IngestResult:
     """Full refresh of the warehouse under `root` (a folder this run owns)."""
-    clean, quarantine = split_clicks(raw_clicks)
+    clean, quarantine = split_clicks(raw_clicks, [c for c in INGEST_COLUMNS if c != "date"])
     return _finish(spark, clean, quarantine, root, seed)
 
 

@@ -75,8 +75,9 @@ def split_export_lines(click_files: DataFrame) -> DataFrame:
 
 
 def _bind(name: str, dtype: str) -> F.Column:
+    # Safe in any evaluation order: a missing column or a short line gives NULL.
     pos = F.array_position(F.col("header"), F.lit(name))
-    text = missing_to_null(F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int"))))
+    text = missing_to_null(F.try_element_at(F.col("fields"), F.when(pos > 0, pos.cast("int"))))
     if dtype == "string":
         return text.alias(name)
     return text.try_cast(dtype).alias(name)
