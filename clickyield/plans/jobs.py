@@ -411,3 +411,13 @@ def campaign_flight_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_campaign_days(spark: SparkSession, root: str) -> DataFrame:
     return cal.sample_campaign_days(read_table(spark, root, "campaigns"), SPAN_START, SPAN_END)
+
+
+def zero_conversion_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns with clicks and no orders - the report's follow-up list."""
+    return ins.zero_conversion_campaigns(_rollup(spark, root))
+
+
+def low_conversion_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Partners with above-average clicks and below-overall conversion rate."""
+    return ins.low_conversion_partners(_perf(spark, root))

@@ -337,6 +337,18 @@ names AS (SELECT segment, count(*) AS n_partners,
 SELECT s.segment, coalesce(n.n_partners, 0) AS n_partners, coalesce(n.names, '') AS names
 FROM (VALUES ('underperformers'), ('high_potential')) s(segment) LEFT JOIN names n USING (segment)
 """
+ZERO_CONVERSION_CAMPAIGNS = f"""
+WITH {_WAREHOUSE_FACT}
+SELECT campaign_id, campaign_name, partner_name, vertical, landing_page_variant,
+       coalesce(sum(clicks), 0) AS clicks, coalesce(sum(impressions), 0) AS impressions
+FROM fact GROUP BY ALL HAVING coalesce(sum(clicks), 0) > 0 AND coalesce(sum(orders), 0) = 0
+"""
+LOW_CONVERSION_PARTNERS = f"""
+WITH {_WAREHOUSE_FACT}, {_partner_perf('fact')},
+t AS (SELECT avg(clicks) AS avg_clicks, CAST(sum(orders) AS DOUBLE) / sum(clicks) AS overall_rate FROM perf)
+SELECT partner_name, vertical, clicks, orders, conversion_rate, t.overall_rate AS overall_conversion_rate
+FROM perf, t WHERE clicks > t.avg_clicks AND conversion_rate < t.overall_rate
+"""
 CHECK_CLICKS_EXCEED_IMPRESSIONS = _one_check("clicks_exceed_impressions", "CRITICAL", "clicks > impressions")
 CHECK_NEGATIVE_MONEY = _one_check("negative_money", "CRITICAL", "revenue < 0 OR commission_paid < 0")
 CHECK_MISSING_VALUES = f"""
