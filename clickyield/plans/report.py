@@ -63,7 +63,11 @@ def _numbered(df: DataFrame, base: int, rank_col: str, text: F.Column) -> DataFr
 def stakeholder_report(spark: SparkSession, fact: DataFrame, perf: DataFrame, generated_at: datetime) -> DataFrame:
     """(line_no, line): the Markdown report - time, totals, top two partners,
     underperformer summary, top-five leaderboard and next steps.  With fewer
-    partners the lists are shorter; nothing fails."""
+    partners the lists are shorter; nothing fails.
+
+    Line numbers: 1-4 title, 5-8 totals, 9-11 and 12-13 scale-up, 14-17
+    underperformers, 18-21 and 22-26 leaderboard, 27-31 next steps.
+    """
     k = overall_kpis(fact)
     summary = k.select(F.inline(F.array(
         F.struct(F.lit(5).alias("line_no"), F.concat(F.lit("* **Total Revenue**: "), currency(F.col("revenue"))).alias("line")),
@@ -72,7 +76,7 @@ def stakeholder_report(spark: SparkSession, fact: DataFrame, perf: DataFrame, ge
         F.struct(F.lit(8).alias("line_no"), F.concat(F.lit("* **Total Orders**: "), integer_text(F.col("orders"))).alias("line")),
     )))
     top2 = _numbered(
-        scale_up_recommendations(perf), 12, "rank",
+        scale_up_recommendations(perf), 11, "rank",
         F.concat(F.lit("   - "), F.col("partner_name"), F.lit(" (Rev: "),
                  currency(F.col("revenue"), separators=False), F.lit(", ROI: "), fixed(F.col("roi")), F.lit(")")),
     )
@@ -84,7 +88,7 @@ def stakeholder_report(spark: SparkSession, fact: DataFrame, perf: DataFrame, ge
                                                       F.lit("...")).alias("line")),
     )))
     board = _numbered(
-        partner_leaderboard(perf), 22, "rank",
+        partner_leaderboard(perf), 21, "rank",
         F.concat(F.lit("| "), F.col("partner_name"), F.lit(" | "), currency(F.col("revenue"), separators=False),
                  F.lit(" | "), fixed(F.col("roi")), F.lit(" | "), currency(F.col("epc"), separators=False), F.lit(" |")),
     )
@@ -97,7 +101,7 @@ def stakeholder_report(spark: SparkSession, fact: DataFrame, perf: DataFrame, ge
         _lines(spark, 14, ["", "2. **Address Underperformance**:"])
     ).unionByName(_lines(spark, 18, [
         "", "## Partner Leaderboard (Top 5)", "| Partner | Revenue | ROI | EPC |", "|---------|---------|-----|-----|",
-    ])).unionByName(_lines(spark, 28, [
+    ])).unionByName(_lines(spark, 27, [
         "", "## Next Steps", "* Deploy budget to high-ROI partners.",
         "* Investigate campaigns with zero conversions.", "* Monitor daily anomalies on the dashboard.",
     ]))
