@@ -111,9 +111,13 @@ def _duplicates(df: DataFrame, key: str) -> DataFrame:
 
 
 def _orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Child rows whose key is in no parent row.  Child rows are counted per
+    key first (combined map-side), so the anti join sees one row per key and
+    a key holding a large share of the rows cannot skew it."""
+    per_key = child.groupBy(F.col(key).alias("_c")).agg(F.count(F.lit(1)).alias("_rows"))
     keys = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    missing = child.join(keys, child[key] == keys["_k"], "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    missing = per_key.join(keys, per_key["_c"] == keys["_k"], "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def check_keys(wh: Warehouse) -> DataFrame:

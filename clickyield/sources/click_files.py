@@ -48,19 +48,27 @@ def _split_fields(line: F.Column) -> F.Column:
     )
 
 
-def split_export_lines(click_files: DataFrame) -> DataFrame:
+def split_export_lines(click_files: DataFrame, salt_buckets: int = 16) -> DataFrame:
     """Data lines of every export with their file's header fields attached.
 
     Returns (file_name, line_no, line, header, fields, status) for every line
     except headers and blank lines; status is 'ok', or 'unreadable' when the
     quoting is broken or the field count differs from the header's.
+
+    The header lookup is salted on line_no (headers replicated per salt), so
+    one very large export file is spread over `salt_buckets` tasks.
     """
     lines = click_files.select("file_name", "line_no", "line")
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", _split_fields(F.col("line")).alias("header")
+        F.col("file_name").alias("_file"),
+        _split_fields(F.col("line")).alias("header"),
+        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"),
+    )
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn(
+        "_salt", F.pmod(F.col("line_no"), F.lit(salt_buckets)).cast("int")
     )
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = data.join(headers, "file_name", "left")
+    cond = (data["file_name"] == headers["_file"]) & (data["_salt"] == headers["_salt"])
+    joined = data.join(headers, cond, "left").drop("_file", "_salt")
     well_formed = F.col("line").rlike(WELL_FORMED_LINE)
     fields = F.when(well_formed, _split_fields(F.col("line")))
     ok = well_formed & F.col("header").isNotNull() & (F.size(fields) == F.size(F.col("header")))
