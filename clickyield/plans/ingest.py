@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickyield.operators.clicks import split_clicks, with_click_time, normalize_missing, QUARANTINE_REASON
 from clickyield.operators.dimensions import assign_variants, assign_verticals, build_campaigns, build_partners
 from clickyield.operators.rollups import daily_conversions, daily_traffic
-from clickyield.sources.click_files import bind_export_columns, split_export_lines
+from clickyield.sources.click_files import bind_export_columns, read_click_csv, split_export_lines
 from clickyield.sources.warehouse import Warehouse, read_raw_warehouse, row_count_summary, write_warehouse
 
 INGEST_COLUMNS = ["click_id", "date", "utm_source", "utm_campaign", "device_type", "utm_medium", "product_price"]
@@ -100,3 +100,12 @@ def ingest_click_exports(spark: SparkSession, click_files: DataFrame, root: str,
     """Full refresh of the warehouse under `root` from raw CSV export lines."""
     clean, quarantine = split_export_clicks(click_files)
     return _finish(spark, clean, quarantine, root, seed)
+
+
+def ingest_click_csv(spark: SparkSession, path: str, root: str, seed: int = 42) -> IngestResult:
+    """Full refresh of the warehouse under `root` from CSV export files under
+    `path` (each file bound by its own header).  Unreadable lines are skipped
+    by the reader; malformed timestamps are quarantined as for the click log."""
+    rows = read_click_csv(spark, path).drop("file_name")
+    clean, quarantine = split_clicks(rows, [c for c in INGEST_COLUMNS if c != "date"])
+    return _finish(spark, clean, quarantine, root, seed)

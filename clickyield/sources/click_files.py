@@ -105,3 +105,36 @@ def read_click_exports(click_files: DataFrame) -> DataFrame:
     as an integer, product_price as a number, timestamp stays text.
     """
     return bind_export_columns(split_export_lines(click_files))
+
+
+def read_click_csv(spark, path: str, salt_buckets: int = 16) -> DataFrame:
+    """Typed click rows from CSV export files under `path`, each file bound by
+    its own header.
+
+    Spark's CSV reader applies the first file's header to every file by
+    position, so files whose columns come in different orders would be
+    misread.  Instead the files are read as text lines; the header line of
+    each file is recognised by naming click_id and utm_source; every other
+    non-blank line is split and bound by its file's header.  Returns
+    file_name plus the EXPORT_COLUMNS; unreadable lines give no row.
+    """
+    text = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    fields = _split_fields(F.col("line"))
+    is_header = F.array_contains(fields, "click_id") & F.array_contains(fields, "utm_source")
+    headers = text.where(is_header).select(
+        F.col("file_name").alias("_file"),
+        fields.alias("header"),
+        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"),
+    )
+    data = text.where(~is_header & (F.col("line") != "")).withColumn(
+        "_salt", F.pmod(F.xxhash64("line"), F.lit(salt_buckets)).cast("int")
+    )
+    cond = (data["file_name"] == headers["_file"]) & (data["_salt"] == headers["_salt"])
+    joined = data.join(headers, cond, "inner").drop("_file", "_salt")
+    well_formed = F.col("line").rlike(WELL_FORMED_LINE)
+    split = joined.select(
+        "file_name",
+        "header",
+        F.when(well_formed, fields).alias("fields"),
+    ).where(F.size(F.col("fields")) == F.size(F.col("header")))
+    return split.select("file_name", *[_bind(n, t) for n, t in EXPORT_COLUMNS.items()])
