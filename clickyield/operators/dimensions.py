@@ -29,6 +29,13 @@ def partner_members(clicks: DataFrame, order_by: str = "click_id") -> DataFrame:
     )
 
 
+def partners_from_campaign_members(members: DataFrame) -> DataFrame:
+    """(partner_name, first_seen) from campaign members: a source's first
+    click is the earliest first click of its (source, campaign) pairs, so
+    both dimensions come from one aggregate over the clicks."""
+    return members.groupBy(F.col("utm_source").alias("partner_name")).agg(F.min("first_seen").alias("first_seen"))
+
+
 def build_partners(clicks: DataFrame, order_by: str = "click_id") -> DataFrame:
     """(partner_id, partner_name) numbered by first appearance."""
     numbered = number_rows(partner_members(clicks, order_by), ["first_seen"], "partner_id")
@@ -49,16 +56,22 @@ def campaign_members(clicks: DataFrame, order_by: str = "click_id") -> DataFrame
 
 
 def build_campaigns(
-    clicks: DataFrame, partners: DataFrame | None = None, order_by: str = "click_id"
+    clicks: DataFrame | None = None,
+    partners: DataFrame | None = None,
+    order_by: str = "click_id",
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """(campaign_id, partner_id, utm_source, campaign_name) numbered by first appearance.
 
     partner_id is looked up by source with NULL matching NULL, so the NULL
-    source's campaigns link to the NULL partner.
+    source's campaigns link to the NULL partner.  Pass `members` (from
+    campaign_members) to reuse one aggregate of the clicks.
     """
+    if members is None:
+        members = campaign_members(clicks, order_by)
     if partners is None:
-        partners = build_partners(clicks, order_by)
-    numbered = number_rows(campaign_members(clicks, order_by), ["first_seen"], "campaign_id")
+        partners = number_rows(partners_from_campaign_members(members), ["first_seen"], "partner_id")
+    numbered = number_rows(members, ["first_seen"], "campaign_id")
     lookup = partners.select(F.col("partner_name").alias("_src"), "partner_id")
     return numbered.join(lookup, numbered["utm_source"].eqNullSafe(lookup["_src"]), "left").select(
         "campaign_id", "partner_id", "utm_source", "campaign_name"

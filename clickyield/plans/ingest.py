@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield.operators.clicks import split_clicks, with_click_time, normalize_missing, QUARANTINE_REASON
-from clickyield.operators.dimensions import assign_variants, assign_verticals, build_campaigns, build_partners
+from clickyield.operators.dimensions import (
+    assign_variants,
+    assign_verticals,
+    build_campaigns,
+    campaign_members,
+    partners_from_campaign_members,
+)
+from clickyield.operators.numbering import number_rows
 from clickyield.operators.rollups import daily_conversions, daily_traffic
 from clickyield.sources.click_files import bind_export_columns, read_click_csv, split_export_lines
 from clickyield.sources.warehouse import Warehouse, read_raw_warehouse, row_count_summary, write_warehouse
@@ -31,9 +38,14 @@ INGEST_COLUMNS = ["click_id", "date", "utm_source", "utm_campaign", "device_type
 
 
 def build_warehouse(clicks: DataFrame, seed: int = 42) -> Warehouse:
-    """The four warehouse tables from clean clicks (lazy DataFrames)."""
-    partners = assign_verticals(build_partners(clicks), seed=seed)
-    campaigns = assign_variants(build_campaigns(clicks, partners), seed=seed)
+    """The four warehouse tables from clean clicks (lazy DataFrames).
+
+    Both dimensions come from one aggregate of the clicks per (source,
+    campaign) pair; partners are reduced from it."""
+    members = campaign_members(clicks)
+    partners = number_rows(partners_from_campaign_members(members), ["first_seen"], "partner_id")
+    partners = assign_verticals(partners.select("partner_id", "partner_name"), seed=seed)
+    campaigns = assign_variants(build_campaigns(partners=partners, members=members), seed=seed)
     traffic = daily_traffic(clicks, campaigns, impressions=True, seed=seed)
     conversions = daily_conversions(clicks, campaigns, seed=seed)
     return Warehouse(
