@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.functions.money import MONEY
-from clickyield.sources.schemas import FACT_COLUMNS
 from clickyield.sources.warehouse import Warehouse
 
 CAMPAIGN_DAY = ["campaign_id", "date"]

@@ -18,6 +18,7 @@ from clickyield.operators.insights import high_potential, segment_summary, top_p
 from clickyield.operators.kpis import campaign_performance, daily_trend, overall_kpis, partner_performance, variant_performance
 from clickyield.operators.quality import quality_report
 from clickyield.plans.report import executive_summary, partner_scorecard
+from clickyield.session import checkpoint_root
 from clickyield.sources.warehouse import Warehouse
 
 
@@ -26,10 +27,20 @@ def _panel(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(F.lit(name).alias("panel"), key.alias("key"), F.to_json(F.struct(*df.columns)).alias("payload"))
 
 
-def dashboard_panels(wh: Warehouse, start: date | str, end: date | str, verticals: list[str]) -> dict[str, DataFrame]:
+def dashboard_panels(
+    wh: Warehouse, start: date | str, end: date | str, verticals: list[str], materialize: bool = True
+) -> dict[str, DataFrame]:
+    """Each panel as a DataFrame.  With materialize=True the filtered
+    campaign-day rollup and the partner rollup are written once to the
+    shared checkpoint folder and every panel reads them."""
     rolled = filter_fact(fact_rollup(wh), start, end, verticals)
     rows = filter_fact(build_fact(wh), start, end, verticals)
+    if materialize:
+        checkpoint_root(rolled.sparkSession)
+        rolled = rolled.checkpoint(eager=True)
     perf = partner_performance(rolled)
+    if materialize:
+        perf = perf.checkpoint(eager=True)
     return {
         "kpis": overall_kpis(rolled),
         "summary_cards": executive_summary(rolled),

@@ -16,7 +16,6 @@ import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickyield.operators import calendar as cal
 from clickyield.operators import clicks as clk
@@ -33,11 +32,11 @@ from clickyield.plans import dashboard as dash
 from clickyield.plans import incremental
 from clickyield.plans import ingest as ing
 from clickyield.plans import report as rpt
-from clickyield.session import new_work_dir
+from clickyield.session import checkpoint_root, new_work_dir
 from clickyield.sources import click_files as cf
 from clickyield.sources import warehouse as whs
 from clickyield.sources.reports import write_report
-from clickyield.sources.tables import read_click_files, read_click_log, read_table
+from clickyield.sources.tables import read_click_log, read_table
 
 # The dashboard's example selection: February and March 2026, Tech and Home.
 PERIOD_START = "2026-02-01"
@@ -380,10 +379,18 @@ def partner_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return rpt.partner_scorecard(_perf(spark, root))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """df written once to the shared checkpoint folder, so the several
+    branches of a report read it instead of each recomputing it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def stakeholder_report(spark: SparkSession, root: str) -> DataFrame:
     """Writes the report as Markdown text under a new folder and returns its lines."""
     rolled = _rollup(spark, root)
-    lines = rpt.stakeholder_report(spark, rolled, kpis.partner_performance(rolled), datetime.now().replace(microsecond=0))
+    perf = _materialized(kpis.partner_performance(rolled))
+    lines = rpt.stakeholder_report(spark, rolled, perf, datetime.now().replace(microsecond=0))
     path = os.path.join(new_work_dir(spark, "report"), "stakeholder_report.parquet")
     lines.write.parquet(path)
     stored = spark.read.parquet(path)
@@ -394,7 +401,7 @@ def stakeholder_report(spark: SparkSession, root: str) -> DataFrame:
 def console_summary(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     fact = fct.build_fact(wh)
-    return rpt.console_summary(spark, fact, kpis.partner_performance(fct.fact_rollup(wh)))
+    return rpt.console_summary(spark, fact, _materialized(kpis.partner_performance(fct.fact_rollup(wh))))
 
 
 def dashboard_view(spark: SparkSession, root: str) -> DataFrame:
