@@ -99,3 +99,15 @@ def test_formatting_rounds_the_double(spark):
     assert r.d == "$-12.00"
     assert (r.e, r.e2, r.e3) == ("inf", "$inf", "inf%")
     assert not math.isnan(0.0)
+
+
+def test_hour_start_is_zone_free(spark):
+    from clickyield.streaming.clicks import hour_start
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2026-03-08 02:30:00",)], "s string").select(click_time("s").alias("t"))
+        assert str(df.select(hour_start(F.col("t")).alias("h")).first().h) == "2026-03-08 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

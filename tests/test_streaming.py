@@ -59,7 +59,7 @@ def test_restart_gives_batch_result(spark, tmp_path, kind):
         want = rollups.daily_conversion_totals(clean)
     elif kind == "hourly":
         want = clean.where(F.col("utm_source").isNotNull() & F.col("event_time").isNotNull()).groupBy(
-            F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "utm_source"
+            sc.hour_start(F.col("event_time")).alias("window_start"), "utm_source"
         ).agg(F.count(F.lit(1)).alias("clicks"))
     else:
         want = clk.quarantine_clicks(raw).select("click_id", "timestamp", "received_at", "reason")
