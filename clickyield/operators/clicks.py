@@ -101,16 +101,15 @@ def validate_clicks(raw_clicks: DataFrame) -> DataFrame:
     """(rule, n_rows): how many rows break each ingestion rule.
 
     repeated_click counts copies beyond the first per click_id; every other
-    rule counts distinct click_ids.  One shuffle (the per-click aggregate,
-    combined map-side) and one global aggregate.
+    rule counts distinct click_ids.  Copies are identical, so one row per
+    click is an exact-row distinct over the columns the rules read (a hash
+    aggregate combined map-side); the raw row count is a scalar subquery.
     """
-    per_click = raw_clicks.groupBy("click_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in
-          ["timestamp", "utm_source", "utm_campaign", "device_type", "utm_medium", "product_price"]],
-    )
+    cols = ["click_id", "timestamp", "utm_source", "utm_campaign", "device_type", "utm_medium", "product_price"]
+    per_click = raw_clicks.select(*cols).distinct()
+    raw_rows = raw_clicks.select(F.count(F.lit(1))).scalar()
     totals = per_click.agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_click"),
+        (raw_rows - F.count(F.lit(1))).alias("repeated_click"),
         F.count_if(is_missing("timestamp")).alias("missing_timestamp"),
         F.count_if(is_malformed_time("timestamp")).alias("malformed_timestamp"),
         F.count_if(is_missing("utm_source")).alias("missing_source"),

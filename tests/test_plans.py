@@ -35,3 +35,16 @@ def test_period_filters_reach_the_scans(spark):
 def test_dedupe_is_a_hash_aggregate(spark):
     plan = _plan(clk.clean_clicks(read_click_log(spark, data_dir("sf0.001"))))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+              and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__ and n != "read_click_files_table"]
+NEVER = ("SortAggregate", "CartesianProduct", "BroadcastNestedLoopJoin") + PYTHON_NODES
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_JOBS))
+def test_plans_avoid_sorts_cross_joins_and_python(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in NEVER if node in plan]
