@@ -428,3 +428,8 @@ def zero_conversion_campaigns(spark: SparkSession, root: str) -> DataFrame:
 def low_conversion_partners(spark: SparkSession, root: str) -> DataFrame:
     """Partners with above-average clicks and below-overall conversion rate."""
     return ins.low_conversion_partners(_perf(spark, root))
+
+
+def partner_daily_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and trailing 7-day clicks, revenue, EPC and ROI per partner."""
+    return ins.partner_daily_yield(_rollup(spark, root))

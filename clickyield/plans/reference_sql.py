@@ -349,6 +349,17 @@ t AS (SELECT avg(clicks) AS avg_clicks, CAST(sum(orders) AS DOUBLE) / sum(clicks
 SELECT partner_name, vertical, clicks, orders, conversion_rate, t.overall_rate AS overall_conversion_rate
 FROM perf, t WHERE clicks > t.avg_clicks AND conversion_rate < t.overall_rate
 """
+PARTNER_DAILY_YIELD = f"""
+WITH {_WAREHOUSE_FACT},
+d AS (SELECT partner_name, vertical, date, coalesce(sum(clicks), 0) AS clicks,
+             coalesce(sum(revenue), 0) AS rev, coalesce(sum(commission_paid), 0) AS com
+      FROM fact WHERE partner_name IS NOT NULL AND vertical IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
+t AS (SELECT partner_name, vertical, date, clicks, CAST(rev AS DOUBLE) AS revenue, CAST(com AS DOUBLE) AS commission_paid,
+             sum(clicks) OVER w AS clicks_7d, CAST(sum(rev) OVER w AS DOUBLE) AS revenue_7d,
+             CAST(sum(com) OVER w AS DOUBLE) AS commission_7d
+      FROM d WINDOW w AS (PARTITION BY partner_name, vertical ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT *, {_filled('revenue_7d', 'clicks_7d')} AS epc_7d, {_filled('revenue_7d - commission_7d', 'commission_7d')} AS roi_7d FROM t
+"""
 CHECK_CLICKS_EXCEED_IMPRESSIONS = _one_check("clicks_exceed_impressions", "CRITICAL", "clicks > impressions")
 CHECK_NEGATIVE_MONEY = _one_check("negative_money", "CRITICAL", "revenue < 0 OR commission_paid < 0")
 CHECK_MISSING_VALUES = f"""
