@@ -53,6 +53,19 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return clk.clean_clicks(read_click_log(spark, root))
 
 
+def _clean_once(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Clean clicks restricted to `columns`, deduplicated once and written to
+    the shared checkpoint folder, for jobs that read them more than once
+    (so the raw log is scanned and shuffled a single time)."""
+    checkpoint_root(spark)
+    return clk.clean_clicks(read_click_log(spark, root), columns).checkpoint(eager=True)
+
+
+_KEY_COLUMNS = ["utm_source", "utm_campaign"]
+_TRAFFIC_COLUMNS = ["utm_source", "utm_campaign", "device_type", "utm_medium"]
+_CONVERSION_COLUMNS = ["utm_source", "utm_campaign", "product_price"]
+
+
 def dedupe_click_log(spark: SparkSession, root: str) -> DataFrame:
     return clk.dedupe_clicks(read_click_log(spark, root))
 
@@ -90,7 +103,7 @@ def assign_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_campaign_id(spark: SparkSession, root: str) -> DataFrame:
-    clean = _clean(spark, root)
+    clean = _clean_once(spark, root, _KEY_COLUMNS)
     camps = dims.build_campaigns(clean)
     return dims.attach_campaign_id(clean.select("click_id", "utm_source", "utm_campaign"), camps).select(
         "click_id", "utm_source", "utm_campaign", "campaign_id"
@@ -98,12 +111,12 @@ def attach_campaign_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
-    clean = _clean(spark, root)
+    clean = _clean_once(spark, root, _TRAFFIC_COLUMNS)
     return rollups.daily_traffic(clean, dims.build_campaigns(clean))
 
 
 def estimate_impressions(spark: SparkSession, root: str) -> DataFrame:
-    clean = _clean(spark, root)
+    clean = _clean_once(spark, root, _TRAFFIC_COLUMNS)
     return rollups.daily_traffic(clean, dims.build_campaigns(clean), impressions=True)
 
 
@@ -121,7 +134,7 @@ def attribute_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_conversions(spark: SparkSession, root: str) -> DataFrame:
-    clean = _clean(spark, root)
+    clean = _clean_once(spark, root, _CONVERSION_COLUMNS)
     return rollups.daily_conversions(clean, dims.build_campaigns(clean))
 
 
@@ -189,7 +202,8 @@ def merge_ingested_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Folds the click log into the stored warehouse; returns per-table
     (existing_rows, added_rows, n_rows)."""
     wh = whs.read_raw_warehouse(spark, root)
-    return incremental.merge_and_store(spark, wh, _clean(spark, root), new_work_dir(spark, "merge"))
+    clean = _clean_once(spark, root, [*_TRAFFIC_COLUMNS, "product_price"])
+    return incremental.merge_and_store(spark, wh, clean, new_work_dir(spark, "merge"))
 
 
 # ---------------------------------------------------------------- warehouse
