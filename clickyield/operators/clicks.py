@@ -82,7 +82,7 @@ def quarantine_clicks(raw_clicks: DataFrame) -> DataFrame:
 
 def click_dates(raw_clicks: DataFrame) -> DataFrame:
     """(click_id, event_time, date) for each click whose timestamp is missing or valid."""
-    return clean_clicks(raw_clicks).select("click_id", "event_time", "date")
+    return clean_clicks(raw_clicks, []).select("click_id", "event_time", "date")
 
 
 RULES = [

@@ -49,8 +49,11 @@ SPAN_END = "2026-06-30"
 
 # ---------------------------------------------------------------- click log
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return clk.clean_clicks(read_click_log(spark, root))
+def _clean(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Clean clicks with only the named columns (plus click_id, event_time and
+    date): the dedupe is an exact-row distinct, so projecting first keeps the
+    scan and the shuffle to the columns the job reads."""
+    return clk.clean_clicks(read_click_log(spark, root), columns)
 
 
 def _clean_once(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -86,19 +89,19 @@ def quarantine_click_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_partners(spark: SparkSession, root: str) -> DataFrame:
-    return dims.build_partners(_clean(spark, root))
+    return dims.build_partners(_clean(spark, root, ["utm_source"]))
 
 
 def assign_verticals(spark: SparkSession, root: str) -> DataFrame:
-    return dims.assign_verticals(dims.build_partners(_clean(spark, root)))
+    return dims.assign_verticals(dims.build_partners(_clean(spark, root, ["utm_source"])))
 
 
 def build_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return dims.build_campaigns(_clean(spark, root)).select("campaign_id", "partner_id", "campaign_name")
+    return dims.build_campaigns(_clean(spark, root, _KEY_COLUMNS)).select("campaign_id", "partner_id", "campaign_name")
 
 
 def assign_variants(spark: SparkSession, root: str) -> DataFrame:
-    c = dims.build_campaigns(_clean(spark, root))
+    c = dims.build_campaigns(_clean(spark, root, _KEY_COLUMNS))
     return dims.assign_variants(c).select("campaign_id", "utm_source", "campaign_name", "landing_page_variant")
 
 
@@ -121,16 +124,16 @@ def estimate_impressions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
-    return enr.conversion_propensity(_clean(spark, root)).select("click_id", "product_price", "cvr_prob")
+    return enr.conversion_propensity(_clean(spark, root, ["product_price"])).select("click_id", "product_price", "cvr_prob")
 
 
 def flag_conversions(spark: SparkSession, root: str) -> DataFrame:
-    flagged = enr.flag_conversions(enr.conversion_propensity(_clean(spark, root)))
+    flagged = enr.flag_conversions(enr.conversion_propensity(_clean(spark, root, ["product_price"])))
     return flagged.select("click_id", "cvr_prob", "is_converted")
 
 
 def attribute_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return enr.simulate_conversions(_clean(spark, root)).select("click_id", "is_converted", "revenue", "commission")
+    return enr.simulate_conversions(_clean(spark, root, ["product_price"])).select("click_id", "is_converted", "revenue", "commission")
 
 
 def daily_conversions(spark: SparkSession, root: str) -> DataFrame:
@@ -139,11 +142,11 @@ def daily_conversions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_source_reach(spark: SparkSession, root: str) -> DataFrame:
-    return reach.source_reach(_clean(spark, root))
+    return reach.source_reach(_clean(spark, root, ["utm_source", "user_id", "session_id"]))
 
 
 def approx_top_sources(spark: SparkSession, root: str) -> DataFrame:
-    return reach.top_sources(_clean(spark, root), 10)
+    return reach.top_sources(_clean(spark, root, ["utm_source"]), 10)
 
 
 def ingest_click_log(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +185,7 @@ def ingest_click_files_partner_performance(spark: SparkSession, root: str) -> Da
 
 def upsert_partners_from_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Writes the merged partner master to a new folder and returns it."""
-    merged = masters.upsert_partners(read_table(spark, root, "partners"), _clean(spark, root))
+    merged = masters.upsert_partners(read_table(spark, root, "partners"), _clean(spark, root, ["utm_source"]))
     path = os.path.join(new_work_dir(spark, "partners"), "partners.parquet")
     merged.write.parquet(path)
     return spark.read.parquet(path)
@@ -191,7 +194,7 @@ def upsert_partners_from_clicks(spark: SparkSession, root: str) -> DataFrame:
 def upsert_campaigns_from_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Writes the merged campaign master to a new folder and returns it."""
     merged = masters.upsert_campaigns(
-        read_table(spark, root, "campaigns"), read_table(spark, root, "partners"), _clean(spark, root)
+        read_table(spark, root, "campaigns"), read_table(spark, root, "partners"), _clean(spark, root, _KEY_COLUMNS)
     )
     path = os.path.join(new_work_dir(spark, "campaigns"), "campaigns.parquet")
     merged.write.parquet(path)

@@ -48,3 +48,15 @@ def test_plans_avoid_sorts_cross_joins_and_python(spark, name):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in NEVER if node in plan]
+
+
+@pytest.mark.parametrize("name, unread", [
+    ("approx_top_sources", ["landing_url", "user_id", "product_price"]),
+    ("click_dates", ["landing_url", "utm_source", "product_price"]),
+    ("approx_source_reach", ["landing_url", "product_price", "utm_campaign"]),
+    ("conversion_propensity", ["landing_url", "utm_source", "session_id"]),
+])
+def test_click_jobs_read_only_needed_columns(spark, name, unread):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and not any(col in line for line in scans for col in unread)
