@@ -184,7 +184,8 @@ def _overall_kpis_select(fact: str) -> str:
 
 
 def _overall(fact: str) -> str:
-    return f"tot AS (SELECT 1) {_overall_kpis_select(fact)}"
+    """A final CTE plus SELECT: the one-row totals and guarded KPIs of `fact`."""
+    return f"tot AS (SELECT {_SUMS} FROM {fact}) SELECT *, {_kpis(_guarded)} FROM tot"
 
 
 def _variant(fact: str) -> str:
