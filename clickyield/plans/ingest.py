@@ -30,6 +30,7 @@ from clickyield.operators.dimensions import (
     partners_from_campaign_members,
 )
 from clickyield.operators.numbering import number_rows
+from clickyield.session import checkpoint_root
 from clickyield.operators.rollups import daily_conversions, daily_traffic
 from clickyield.sources.click_files import bind_export_columns, read_click_csv, split_export_lines
 from clickyield.sources.warehouse import Warehouse, read_raw_warehouse, row_count_summary, write_warehouse
@@ -41,8 +42,10 @@ def build_warehouse(clicks: DataFrame, seed: int = 42) -> Warehouse:
     """The four warehouse tables from clean clicks (lazy DataFrames).
 
     Both dimensions come from one aggregate of the clicks per (source,
-    campaign) pair; partners are reduced from it."""
-    members = campaign_members(clicks)
+    campaign) pair, written once to the shared checkpoint folder; partners
+    are reduced from it."""
+    checkpoint_root(clicks.sparkSession)
+    members = campaign_members(clicks).checkpoint(eager=True)
     partners = number_rows(partners_from_campaign_members(members), ["first_seen"], "partner_id")
     partners = assign_verticals(partners.select("partner_id", "partner_name"), seed=seed)
     campaigns = assign_variants(build_campaigns(partners=partners, members=members), seed=seed)
