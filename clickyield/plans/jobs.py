@@ -165,20 +165,20 @@ def click_log_overall_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_click_files(spark: SparkSession, root: str) -> DataFrame:
-    return cf.read_click_exports(read_click_files_table(spark, root))
+    return cf.read_click_exports(_click_files_table(spark, root))
 
 
-def read_click_files_table(spark: SparkSession, root: str) -> DataFrame:
+def _click_files_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "click_files")
 
 
 def ingest_click_files(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_click_files_table(spark, root)
+    lines = _click_files_table(spark, root)
     return ing.ingest_click_exports(spark, lines, new_work_dir(spark, "ingest-files")).summary
 
 
 def ingest_click_files_partner_performance(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_click_files_table(spark, root)
+    lines = _click_files_table(spark, root)
     result = ing.ingest_click_exports(spark, lines, new_work_dir(spark, "ingest-files"))
     return kpis.partner_performance(fct.fact_rollup(whs.type_warehouse(result.warehouse)))
 
