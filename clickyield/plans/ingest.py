@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.operators.clicks import split_clicks, with_click_time, normalize_missing, QUARANTINE_REASON
+from clickyield.functions.missing import missing_to_null
+from clickyield.operators.clicks import QUARANTINE_REASON, normalize_missing, split_clicks, with_click_time
 from clickyield.operators.dimensions import (
     assign_variants,
     assign_verticals,
@@ -67,23 +68,70 @@ class IngestResult:
     summary: DataFrame
 
 
-def _finish(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str, seed: int) -> IngestResult:
+def _store_split(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Writes clean clicks (ingestion columns only) and the quarantine under
+    `root` and returns both read back."""
     clean_path = os.path.join(root, "clean_clicks.parquet")
     quarantine_path = os.path.join(root, "quarantine.parquet")
     clean.select(*INGEST_COLUMNS).write.mode("errorifexists").parquet(clean_path)
     quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    stored_clean = spark.read.parquet(clean_path)
+    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+
+
+def _build(spark: SparkSession, stored_clean: DataFrame, stored_quarantine: DataFrame, root: str, seed: int) -> IngestResult:
+    """Builds and writes the warehouse from stored clean clicks; returns the
+    tables read back and the load summary."""
     write_warehouse(build_warehouse(stored_clean, seed=seed), root)
     wh = read_raw_warehouse(spark, root)
-    stored_quarantine = spark.read.parquet(quarantine_path)
     summary = row_count_summary(spark, {**wh.tables(), "quarantine": stored_quarantine})
     return IngestResult(root, wh, stored_quarantine, summary)
 
 
+def _finish(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str, seed: int) -> IngestResult:
+    return _build(spark, *_store_split(spark, clean, quarantine, root), root, seed)
+
+
+def _validated_clicks(raw_clicks: DataFrame) -> DataFrame:
+    """One row per click with a status of 'clean' or 'quarantine', from one
+    scan and one dedupe shuffle of the raw log.
+
+    Clean rows carry the ingestion columns with missing tokens read as NULL
+    (other raw columns NULL); quarantined rows carry every raw column as
+    delivered.  Copies of a click are identical, so they share a status and
+    the exact-row distinct keeps one.
+    """
+    timed = with_click_time(raw_clicks)
+    bad = F.col("malformed")
+    text = {f.name for f in raw_clicks.schema.fields if f.dataType.typeName() == "string"}
+    cols = []
+    for c in raw_clicks.columns:
+        if c == "click_id":
+            cols.append(F.col(c))
+        elif c in INGEST_COLUMNS:
+            cleaned = missing_to_null(F.col(c)) if c in text else F.col(c)
+            cols.append(F.when(bad, F.col(c)).otherwise(cleaned).alias(c))
+        else:
+            cols.append(F.when(bad, F.col(c)).alias(c))
+    status = F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("status")
+    return timed.select(*cols, F.col("event_time"), F.col("date"), status).distinct()
+
+
 def ingest_clicks(spark: SparkSession, raw_clicks: DataFrame, root: str, seed: int = 42) -> IngestResult:
-    """Full refresh of the warehouse under `root` (a folder this run owns)."""
-    clean, quarantine = split_clicks(raw_clicks, [c for c in INGEST_COLUMNS if c != "date"])
-    return _finish(spark, clean, quarantine, root, seed)
+    """Full refresh of the warehouse under `root` (a folder this run owns).
+
+    The raw log is read once: validated, deduplicated and written as one
+    table partitioned by status; the clean part feeds the warehouse and the
+    quarantined part is stored with its raw columns.
+    """
+    validated_path = os.path.join(root, "validated_clicks.parquet")
+    validated = _validated_clicks(raw_clicks)
+    validated.write.partitionBy("status").parquet(validated_path)
+    stored = spark.read.schema(validated.schema).parquet(validated_path)
+    clean = stored.where(F.col("status") == "clean").select(*INGEST_COLUMNS)
+    quarantine = stored.where(F.col("status") == "quarantine").select(
+        *raw_clicks.columns, F.lit(QUARANTINE_REASON).alias("reason")
+    )
+    return _build(spark, clean, quarantine, root, seed)
 
 
 def split_export_clicks(click_files: DataFrame) -> tuple[DataFrame, DataFrame]:
