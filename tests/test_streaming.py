@@ -64,3 +64,26 @@ def test_restart_gives_batch_result(spark, tmp_path, kind):
     else:
         want = clk.quarantine_clicks(raw).select("click_id", "timestamp", "received_at", "reason")
     assert compare(got, want.select(*got.columns).toPandas()) == []
+
+
+def test_far_future_click_time_does_not_drop_later_clicks(spark, tmp_path):
+    import datetime as dt
+
+    from clickyield.sources.schemas import CLICK_LOG
+
+    def click(cid, ts, received):
+        return (cid, "u", "s", ts, received, "p", 10.0, "Mobile", "alpha", "cpc", "spring", "https://shop.example/p")
+
+    # Made-up clicks for the test: the first file holds a bogus far-future time.
+    first = [click(1, "2099-01-01 00:00:00", dt.datetime(2026, 1, 1, 10)), click(2, "2026-01-01 10:00:00", dt.datetime(2026, 1, 1, 10))]
+    second = [click(3, "2026-01-02 09:00:00", dt.datetime(2026, 1, 2, 9)), click(2, "2026-01-01 10:00:00", dt.datetime(2026, 1, 1, 10))]
+    incoming = tmp_path / "incoming"
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, CLICK_LOG).coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        part = next(f for f in os.listdir(tmp_path / f"p{i}") if f.endswith(".parquet"))
+        incoming.mkdir(exist_ok=True)
+        os.link(tmp_path / f"p{i}" / part, incoming / f"click_log_{i}.parquet")
+    stream = sc.read_click_stream(spark, str(incoming), glob="click_log*.parquet", max_files_per_trigger=1)
+    sc.start_click_counts(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = {(r.date.isoformat(), r.clicks) for r in sc.click_counts(spark, str(tmp_path / "out")).collect()}
+    assert got == {("2099-01-01", 1), ("2026-01-01", 1), ("2026-01-02", 1)}
