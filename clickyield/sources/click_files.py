@@ -116,7 +116,9 @@ def read_click_csv(spark, path: str, salt_buckets: int = 16) -> DataFrame:
     misread.  Instead the files are read as text lines; the header line of
     each file is recognised by naming click_id and utm_source; every other
     non-blank line is split and bound by its file's header.  Returns
-    file_name plus the EXPORT_COLUMNS; unreadable lines give no row.
+    file_name plus the EXPORT_COLUMNS; unreadable lines give no row.  Reading
+    by line means a quoted field may hold commas and doubled quotes but not a
+    line break (such a record reads as two unreadable lines).
     """
     text = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
     fields = _split_fields(F.col("line"))
