@@ -1,16 +1,18 @@
 """Full-refresh ingestion: raw clicks -> warehouse.
 
 Steps:
- 1. split raw clicks into clean clicks (one per click_id, missing tokens as
-    NULL, parsed time) and a quarantine of malformed timestamps;
- 2. write the clean clicks (only the columns ingestion needs) and the
-    quarantine to the run folder - one dedupe shuffle over the raw log, and
-    every later step reads the narrow, already-deduplicated table;
- 3. build partners and campaigns (dense ids by first click, drawn vertical
-    and variant), daily traffic with estimated impressions, and daily
-    simulated conversions - each an aggregate combined map-side before any
-    join;
- 4. write the four warehouse tables and return the load summary.
+ 1. validate and deduplicate the raw clicks in one scan and one shuffle,
+    writing a table partitioned by status: clean clicks (one per click_id,
+    missing tokens as NULL, parsed date, only the columns ingestion needs)
+    and quarantined clicks (malformed timestamps, raw columns kept);
+ 2. build partners and campaigns from one checkpointed aggregate per
+    (source, campaign) pair (dense ids by first click, drawn vertical and
+    variant), daily traffic with estimated impressions, and daily simulated
+    conversions - each an aggregate combined map-side before any join;
+ 3. write the four warehouse tables and return the load summary.
+
+CSV exports (lines or files) take the same route after parsing, with
+unreadable lines quarantined as well.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ from clickyield.operators.dimensions import (
     partners_from_campaign_members,
 )
 from clickyield.operators.numbering import number_rows
-from clickyield.session import checkpoint_root
 from clickyield.operators.rollups import daily_conversions, daily_traffic
+from clickyield.session import checkpoint_root
 from clickyield.sources.click_files import bind_export_columns, read_click_csv, split_export_lines
 from clickyield.sources.warehouse import Warehouse, read_raw_warehouse, row_count_summary, write_warehouse
 
