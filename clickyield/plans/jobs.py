@@ -70,14 +70,17 @@ _CONVERSION_COLUMNS = ["utm_source", "utm_campaign", "product_price"]
 
 
 def dedupe_click_log(spark: SparkSession, root: str) -> DataFrame:
+    """The click log with redelivered copies removed, one row per click, columns as delivered."""
     return clk.dedupe_clicks(read_click_log(spark, root))
 
 
 def click_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Zone-free event time and calendar date of every click whose timestamp is missing or valid."""
     return clk.click_dates(read_click_log(spark, root))
 
 
 def validate_click_log(spark: SparkSession, root: str) -> DataFrame:
+    """How many clicks break each ingestion rule, to judge a load before running it."""
     return clk.validate_clicks(read_click_log(spark, root))
 
 
@@ -89,23 +92,28 @@ def quarantine_click_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Partner dimension: one row per traffic source, numbered by its first click."""
     return dims.build_partners(_clean(spark, root, ["utm_source"]))
 
 
 def assign_verticals(spark: SparkSession, root: str) -> DataFrame:
+    """Partner dimension with a reproducibly drawn vertical per partner."""
     return dims.assign_verticals(dims.build_partners(_clean(spark, root, ["utm_source"])))
 
 
 def build_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign dimension: one row per (source, campaign) pair, numbered by first click, with its partner."""
     return dims.build_campaigns(_clean(spark, root, _KEY_COLUMNS)).select("campaign_id", "partner_id", "campaign_name")
 
 
 def assign_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign dimension with a reproducibly drawn landing-page variant per campaign."""
     c = dims.build_campaigns(_clean(spark, root, _KEY_COLUMNS))
     return dims.assign_variants(c).select("campaign_id", "utm_source", "campaign_name", "landing_page_variant")
 
 
 def attach_campaign_id(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean click tagged with the id of its (source, campaign) pair."""
     clean = _clean_once(spark, root, _KEY_COLUMNS)
     camps = dims.build_campaigns(clean)
     return dims.attach_campaign_id(clean.select("click_id", "utm_source", "utm_campaign"), camps).select(
@@ -114,57 +122,71 @@ def attach_campaign_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per campaign, day, device and medium from the click log."""
     clean = _clean_once(spark, root, _TRAFFIC_COLUMNS)
     return rollups.daily_traffic(clean, dims.build_campaigns(clean))
 
 
 def estimate_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily traffic with impressions back-estimated from a drawn click-through rate."""
     clean = _clean_once(spark, root, _TRAFFIC_COLUMNS)
     return rollups.daily_traffic(clean, dims.build_campaigns(clean), impressions=True)
 
 
 def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
-    return enr.conversion_propensity(_clean(spark, root, ["product_price"])).select("click_id", "product_price", "cvr_prob")
+    """Each click's conversion probability from its product price."""
+    clean = _clean(spark, root, ["product_price"])
+    return enr.conversion_propensity(clean).select("click_id", "product_price", "cvr_prob")
 
 
 def flag_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Which clicks converted, by a keyed draw against the conversion probability."""
     flagged = enr.flag_conversions(enr.conversion_propensity(_clean(spark, root, ["product_price"])))
     return flagged.select("click_id", "cvr_prob", "is_converted")
 
 
 def attribute_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return enr.simulate_conversions(_clean(spark, root, ["product_price"])).select("click_id", "is_converted", "revenue", "commission")
+    """Each click's simulated revenue and commission."""
+    clean = _clean(spark, root, ["product_price"])
+    return enr.simulate_conversions(clean).select("click_id", "is_converted", "revenue", "commission")
 
 
 def daily_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Simulated orders, revenue and commission per campaign and day, days without orders kept."""
     clean = _clean_once(spark, root, _CONVERSION_COLUMNS)
     return rollups.daily_conversions(clean, dims.build_campaigns(clean))
 
 
 def approx_source_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks and approximate distinct shoppers and sessions per traffic source."""
     return reach.source_reach(_clean(spark, root, ["utm_source", "user_id", "session_id"]))
 
 
 def approx_top_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The ten traffic sources with the most clicks."""
     return reach.top_sources(_clean(spark, root, ["utm_source"]), 10)
 
 
 def ingest_click_log(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the warehouse from the click log; returns the load summary."""
     result = ing.ingest_clicks(spark, read_click_log(spark, root), new_work_dir(spark, "ingest"))
     return result.summary
 
 
 def click_log_partner_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the click log into a new warehouse, then reports partner performance from it."""
     result = ing.ingest_clicks(spark, read_click_log(spark, root), new_work_dir(spark, "ingest"))
     return kpis.partner_performance(fct.fact_rollup(whs.type_warehouse(result.warehouse)))
 
 
 def click_log_overall_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the click log into a new warehouse, then reports the headline totals and KPIs."""
     result = ing.ingest_clicks(spark, read_click_log(spark, root), new_work_dir(spark, "ingest"))
     return kpis.overall_kpis(fct.fact_rollup(whs.type_warehouse(result.warehouse)))
 
 
 def read_click_files(spark: SparkSession, root: str) -> DataFrame:
+    """Typed click rows parsed from raw CSV export lines, bound by each file's header."""
     return cf.read_click_exports(_click_files_table(spark, root))
 
 
@@ -173,11 +195,13 @@ def _click_files_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_click_files(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the warehouse from raw CSV export lines; returns the load summary."""
     lines = _click_files_table(spark, root)
     return ing.ingest_click_exports(spark, lines, new_work_dir(spark, "ingest-files")).summary
 
 
 def ingest_click_files_partner_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the CSV exports into a new warehouse, then reports partner performance."""
     lines = _click_files_table(spark, root)
     result = ing.ingest_click_exports(spark, lines, new_work_dir(spark, "ingest-files"))
     return kpis.partner_performance(fct.fact_rollup(whs.type_warehouse(result.warehouse)))
@@ -232,10 +256,12 @@ def _period_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Types a warehouse given in either layout and stores it as analytics input; returns row counts."""
     return whs.load_warehouse(spark, root, new_work_dir(spark, "warehouse"))
 
 
 def join_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic rows with their campaign-day conversions attached, values as stored."""
     return fct.join_conversions(read_table(spark, root, "traffic"), read_table(spark, root, "conversions")).select(
         "traffic_id", "campaign_id", "date", "device_type", "channel", "impressions", "clicks",
         "conversion_id", "orders", "revenue", "commission_paid",
@@ -243,156 +269,194 @@ def join_conversions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The 13-column analytics fact (conversions repeated on each traffic row of their day)."""
     return _fact(spark, root)
 
 
 def build_fact_click_share(spark: SparkSession, root: str) -> DataFrame:
+    """The analytics fact with each day's conversions split over its traffic rows by click share."""
     return fct.build_fact_click_share(_wh(spark, root))
 
 
 def overall_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline totals and KPIs over the whole fact."""
     return kpis.overall_kpis(_rollup(spark, root))
 
 
 def partner_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Measures and KPIs per partner and vertical."""
     return _perf(spark, root)
 
 
 def click_share_partner_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Partner performance over the click-share fact, so money is not overcounted."""
     return kpis.partner_performance(fct.fact_rollup(_wh(spark, root), attribution="click_share"))
 
 
 def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Measures and KPIs per campaign name and landing-page variant."""
     return kpis.campaign_performance(_rollup(spark, root))
 
 
 def variant_performance(spark: SparkSession, root: str) -> DataFrame:
+    """A/B comparison of landing-page variants."""
     return kpis.variant_performance(_rollup(spark, root))
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and commission per day."""
     return kpis.daily_trend(_rollup(spark, root))
 
 
 def daily_trend_long(spark: SparkSession, root: str) -> DataFrame:
+    """The daily trend as (date, metric, amount) rows for charting."""
     return kpis.daily_trend(_rollup(spark, root), long=True)
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest fact date, the default dashboard range."""
     return fct.date_bounds(_rollup(spark, root))
 
 
 def distinct_verticals(spark: SparkSession, root: str) -> DataFrame:
+    """The verticals present in the fact, the dashboard's filter choices."""
     return fct.distinct_verticals(_rollup(spark, root))
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of traffic, conversions and the fact."""
     wh = _wh(spark, root)
     return fct.row_counts(wh, fct.fact_rollup(wh))
 
 
 def attribution_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciles conversions with the fact: reported, lost without traffic, and counted after the join."""
     return fct.attribution_gap(_wh(spark, root))
 
 
 def filter_fact_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows within the dashboard's example date range."""
     return fct.filter_dates(_fact(spark, root), PERIOD_START, PERIOD_END)
 
 
 def filter_fact_verticals(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of the dashboard's example verticals."""
     return fct.filter_verticals(_fact(spark, root), PERIOD_VERTICALS)
 
 
 def underperformers(spark: SparkSession, root: str) -> DataFrame:
+    """Partners with ROI below 1.0, candidates for renegotiation."""
     return ins.underperformers(_perf(spark, root))
 
 
 def high_potential(spark: SparkSession, root: str) -> DataFrame:
+    """Partners with ROI above 4.0, candidates for more budget."""
     return ins.high_potential(_perf(spark, root))
 
 
 def efficiency_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks, ROI and revenue per partner: volume against return."""
     return ins.efficiency_matrix(_perf(spark, root))
 
 
 def top_partners_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-revenue partners with their ROI."""
     return ins.top_partners_by_revenue(_perf(spark, root), 10)
 
 
 def top_partners_by_roi(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest-ROI partners."""
     return ins.top_partners_by_roi(_perf(spark, root), 3)
 
 
 def partner_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The report's top-five leaderboard by revenue with ROI and EPC."""
     return ins.partner_leaderboard(_perf(spark, root), 5)
 
 
 def scale_up_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The two highest-revenue partners the report recommends scaling."""
     return ins.scale_up_recommendations(_perf(spark, root), 2)
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Size and first names of the underperformer and high-potential segments."""
     return ins.segment_summary(_perf(spark, root))
 
 
 def check_clicks_exceed_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Critical check: fact rows with more clicks than impressions."""
     return qa.check_clicks_exceed_impressions(_fact(spark, root))
 
 
 def check_negative_money(spark: SparkSession, root: str) -> DataFrame:
+    """Critical check: fact rows with negative revenue or commission."""
     return qa.check_negative_money(_fact(spark, root))
 
 
 def check_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Warning check: NULL cells in the fact."""
     return qa.check_missing_values(_fact(spark, root))
 
 
 def check_revenue_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Informational check: positive-revenue rows more than three standard deviations out."""
     return qa.check_revenue_outliers(_fact(spark, root))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All fact checks that fired, in order with severity, or a single PASSED row."""
     return qa.quality_report(_fact(spark, root))
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate dimension keys and foreign keys that point nowhere."""
     return qa.check_keys(whs.read_raw_warehouse(spark, root))
 
 
 def dedupe_traffic_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic without rows a repeated load appended under new ids."""
     return qa.dedupe_traffic_loads(read_table(spark, root, "traffic"))
 
 
 def dedupe_conversion_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions without rows a repeated load appended under new ids."""
     return qa.dedupe_conversion_loads(read_table(spark, root, "conversions"))
 
 
 def period_partner_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Partner performance for the dashboard's example dates and verticals."""
     return kpis.partner_performance(_period_rollup(spark, root))
 
 
 def period_overall_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline totals and KPIs for the dashboard's example dates and verticals."""
     return kpis.overall_kpis(_period_rollup(spark, root))
 
 
 def period_variant_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Variant comparison for the dashboard's example dates and verticals."""
     return kpis.variant_performance(_period_rollup(spark, root))
 
 
 def period_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue and commission for the dashboard's example dates and verticals."""
     return kpis.daily_trend(_period_rollup(spark, root))
 
 
 def period_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report over the dashboard's filtered fact."""
     rows = fct.filter_fact(_fact(spark, root), PERIOD_START, PERIOD_END, PERIOD_VERTICALS)
     return qa.quality_report(rows)
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The report's headline figures as display text."""
     return rpt.executive_summary(_rollup(spark, root))
 
 
 def partner_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Partner performance formatted for display."""
     return rpt.partner_scorecard(_perf(spark, root))
 
 
@@ -416,24 +480,29 @@ def stakeholder_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def console_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The analytics console run as numbered text lines."""
     wh = _wh(spark, root)
     fact = fct.build_fact(wh)
     return rpt.console_summary(spark, fact, _materialized(kpis.partner_performance(fct.fact_rollup(wh))))
 
 
 def dashboard_view(spark: SparkSession, root: str) -> DataFrame:
+    """Every dashboard panel for the example dates and verticals, as (panel, key, payload) rows."""
     return dash.dashboard_view(_wh(spark, root), PERIOD_START, PERIOD_END, PERIOD_VERTICALS)
 
 
 def campaign_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """One row per campaign and day of the reporting span, with weekend weights."""
     return cal.campaign_calendar(read_table(spark, root, "campaigns"), SPAN_START, SPAN_END)
 
 
 def campaign_flight_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """One row per campaign and day of its own flight within the reporting span."""
     return cal.campaign_flight_calendar(read_table(spark, root, "campaigns"), SPAN_START, SPAN_END)
 
 
 def sample_campaign_days(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible 90% sample of campaign-days."""
     return cal.sample_campaign_days(read_table(spark, root, "campaigns"), SPAN_START, SPAN_END)
 
 
