@@ -21,6 +21,7 @@ from clickyield.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
+    """Job name -> function, for every batch and streaming job."""
     found = {}
     for module in (jobs, stream_jobs):
         for name in dir(module):
@@ -31,6 +32,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs the job, prints or writes its result."""
     runnable = available_jobs()
     parser = argparse.ArgumentParser(prog="clickyield", description="Run a clickyield job.")
     parser.add_argument("job", choices=sorted(runnable), metavar="JOB", help="job name, e.g. partner_performance")

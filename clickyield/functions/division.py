@@ -19,6 +19,7 @@ def _d(c: Column) -> Column:
 
 
 def guarded_div(a: Column, b: Column) -> Column:
+    """a / b when b > 0, else 0 (the headline-KPI rule)."""
     a, b = _d(a), _d(b)
     return F.when(b > 0, F.try_divide(a, b)).otherwise(F.lit(0.0))
 

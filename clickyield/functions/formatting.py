@@ -20,6 +20,7 @@ def _number(x: Column, decimals: int, separators: bool) -> Column:
 
 
 def fixed(x: Column, decimals: int = 2, separators: bool = False) -> Column:
+    """The number with `decimals` places, optionally with thousands separators."""
     return _number(x.cast("double"), decimals, separators)
 
 
@@ -34,4 +35,5 @@ def percent(ratio: Column, decimals: int = 2) -> Column:
 
 
 def integer_text(x: Column) -> Column:
+    """The number as a plain integer text."""
     return x.cast("bigint").cast("string")

@@ -9,6 +9,7 @@ MONEY = DecimalType(18, 6)
 
 
 def to_money(col: Column | str) -> Column:
+    """The amount as DECIMAL(18,6), rounded to the nearest millionth, halves up."""
     c = F.col(col) if isinstance(col, str) else col
     return F.round(c.cast("double"), 6).cast(MONEY)
 

@@ -73,10 +73,12 @@ def split_clicks(raw_clicks: DataFrame, columns: list[str] | None = None) -> tup
 
 
 def clean_clicks(raw_clicks: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per click with a missing or valid timestamp, missing tokens as NULL."""
     return split_clicks(raw_clicks, columns)[0]
 
 
 def quarantine_clicks(raw_clicks: DataFrame) -> DataFrame:
+    """One row per click with a malformed timestamp, raw columns plus a reason."""
     return split_clicks(raw_clicks)[1]
 
 

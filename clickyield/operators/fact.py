@@ -184,6 +184,7 @@ def filter_verticals(fact: DataFrame, verticals: list[str]) -> DataFrame:
 
 
 def filter_fact(fact: DataFrame, start, end, verticals: list[str]) -> DataFrame:
+    """Rows within [start, end] whose vertical is one of `verticals` (both filters)."""
     return filter_verticals(filter_dates(fact, start, end), verticals)
 
 

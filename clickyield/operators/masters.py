@@ -47,6 +47,7 @@ def new_partners(partners: DataFrame, clicks: DataFrame, seed: int = 42) -> Data
 
 
 def upsert_partners(partners: DataFrame, clicks: DataFrame, seed: int = 42) -> DataFrame:
+    """Every partners row unchanged plus the unseen sources as new partners."""
     types = {"partner_id": "bigint", "partner_name": "string", "vertical": "string", "tier": "string"}
     return _with_columns(partners, types).unionByName(_with_columns(new_partners(partners, clicks, seed), types))
 
@@ -77,6 +78,7 @@ def new_campaigns(campaigns: DataFrame, partners: DataFrame, clicks: DataFrame,
 
 
 def upsert_campaigns(campaigns: DataFrame, partners: DataFrame, clicks: DataFrame, seed: int = 42) -> DataFrame:
+    """Every campaigns row unchanged plus the unseen pairs of known partners."""
     types = {
         "campaign_id": "bigint", "partner_id": "bigint", "campaign_name": "string", "vertical": "string",
         "start_date": "date", "end_date": "date", "landing_page_variant": "string",

@@ -53,18 +53,22 @@ def _one(fact: DataFrame, name: str, severity: str, n: Column) -> DataFrame:
 
 
 def check_clicks_exceed_impressions(fact: DataFrame) -> DataFrame:
+    """One row: CRITICAL count of rows with clicks > impressions."""
     return _one(fact, "clicks_exceed_impressions", "CRITICAL", _clicks_exceed())
 
 
 def check_negative_money(fact: DataFrame) -> DataFrame:
+    """One row: CRITICAL count of rows with negative revenue or commission."""
     return _one(fact, "negative_money", "CRITICAL", _negative_money())
 
 
 def check_missing_values(fact: DataFrame) -> DataFrame:
+    """One row: WARNING count of NULL cells over the 13 fact columns."""
     return _one(fact, "missing_values", "WARNING", _missing_cells(FACT_COLUMNS))
 
 
 def check_revenue_outliers(fact: DataFrame, z: float = 3.0) -> DataFrame:
+    """One row: INFO count of positive-revenue rows more than z sample deviations out."""
     return _one(fact, "revenue_outliers", "INFO", _outliers(fact, z))
 
 
@@ -147,6 +151,7 @@ def dedupe_loads(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def dedupe_traffic_loads(traffic: DataFrame) -> DataFrame:
+    """Traffic keeping, per identical content, the row with the smallest traffic_id."""
     return dedupe_loads(
         traffic.select("traffic_id", "campaign_id", "date", "impressions", "clicks", "device_type", "channel"),
         "traffic_id",
@@ -154,6 +159,7 @@ def dedupe_traffic_loads(traffic: DataFrame) -> DataFrame:
 
 
 def dedupe_conversion_loads(conversions: DataFrame) -> DataFrame:
+    """Conversions keeping, per identical content, the row with the smallest conversion_id."""
     return dedupe_loads(
         conversions.select("conversion_id", "campaign_id", "date", "orders", "revenue", "commission_paid", "new_customer_flag"),
         "conversion_id",

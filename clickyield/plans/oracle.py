@@ -6,4 +6,5 @@ from clickyield.plans.reference_sql import reference_sql
 
 
 def oracle_queries() -> dict[str, str]:
+    """Job name -> reference SQL."""
     return reference_sql()

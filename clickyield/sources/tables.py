@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """The path of table `name` under a data folder."""
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table `name` of a data folder, as stored."""
     return spark.read.parquet(table_path(root, name))
 
 

@@ -49,22 +49,27 @@ def _typed(df: DataFrame, required: dict, optional: dict) -> DataFrame:
 
 
 def type_partners(df: DataFrame) -> DataFrame:
+    """Partners typed, optional tier kept when present."""
     return _typed(df, S.PARTNERS_REQUIRED, S.PARTNERS_OPTIONAL)
 
 
 def type_campaigns(df: DataFrame) -> DataFrame:
+    """Campaigns typed, optional vertical and flight dates kept when present."""
     return _typed(df, S.CAMPAIGNS_REQUIRED, S.CAMPAIGNS_OPTIONAL)
 
 
 def type_traffic(df: DataFrame) -> DataFrame:
+    """Traffic typed, optional traffic_id kept when present."""
     return _typed(df, S.TRAFFIC_REQUIRED, S.TRAFFIC_OPTIONAL)
 
 
 def type_conversions(df: DataFrame) -> DataFrame:
+    """Conversions typed with money as DECIMAL(18,6), optional columns kept."""
     return _typed(df, S.CONVERSIONS_REQUIRED, S.CONVERSIONS_OPTIONAL)
 
 
 def type_warehouse(wh: Warehouse) -> Warehouse:
+    """All four tables typed."""
     return Warehouse(
         partners=type_partners(wh.partners),
         campaigns=type_campaigns(wh.campaigns),

@@ -24,16 +24,20 @@ def _run(spark: SparkSession, root: str, purpose: str, start, result) -> DataFra
 
 
 def stream_click_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily click counts per source, campaign, device and medium, computed as a stream."""
     return _run(spark, root, "stream-click-counts", sc.start_click_counts, sc.click_counts)
 
 
 def stream_daily_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily simulated orders, revenue and commission per source and campaign, as a stream."""
     return _run(spark, root, "stream-conversions", sc.start_daily_conversions, sc.daily_conversions)
 
 
 def stream_hourly_source_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per source and event-time hour, late clicks included, as a stream."""
     return _run(spark, root, "stream-hourly", sc.start_hourly_source_clicks, sc.hourly_source_clicks)
 
 
 def stream_click_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks with malformed timestamps appended to a quarantine table as a stream."""
     return _run(spark, root, "stream-quarantine", sc.start_quarantine, sc.quarantine_table)
