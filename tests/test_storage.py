@@ -57,3 +57,16 @@ def test_money_is_held_to_millionths(spark):
     df = spark.createDataFrame([(0.0000004,), (0.0000006,), (-2.5,), (99999.99,)], "x double")
     got = [r.m for r in df.select(to_money(F.col("x")).alias("m")).collect()]
     assert got == [Decimal("0.000000"), Decimal("0.000001"), Decimal("-2.500000"), Decimal("99999.990000")]
+
+
+def test_date_partitioned_layout_round_trip(spark, tmp_path):
+    wh = read_warehouse(spark, data_dir("sf0.001"))
+    write_warehouse(wh, str(tmp_path / "wh"), partition_by_date=True)
+    back = read_warehouse(spark, str(tmp_path / "wh"))
+    for name in ("traffic", "conversions"):
+        want = wh.tables()[name]
+        got = back.tables()[name].select(*want.columns)
+        assert compare(got, want.toPandas()) == [], name
+    filtered = back.traffic.where(F.col("date") == "2026-03-01")
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
