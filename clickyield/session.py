@@ -2,15 +2,13 @@
 
 Jobs cut lineage (and freeze nondeterministic partitioning) with reliable
 checkpoints and write intermediate tables under the cluster's shared
-checkpoint folder, named by `spark.checkpoint.dir`.  The setting is read from
-the session; only a local-mode session without one gets a private folder, so a
-cluster job never writes to a machine-local path.
+checkpoint folder, named by `spark.checkpoint.dir`.  Where that is unset they
+use a folder of the session's warehouse (`spark.sql.warehouse.dir`), which all
+executors share as well.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,21 +17,12 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, configuring it if needed."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder (HDFS, S3, ...) on a cluster"
-            )
-        configured = tempfile.mkdtemp(prefix="clickyield-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, "clickyield", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark)}/clickyield/{purpose}-{uuid.uuid4().hex[:12]}"
