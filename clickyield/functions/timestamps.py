@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickyield.functions.missing import missing_to_null
 
-CLICK_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+CLICK_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def click_time(text: Column | str) -> Column:

@@ -544,12 +544,13 @@ WHERE {_nz('"timestamp"')} IS NOT NULL AND NOT {_valid_ts('"timestamp"')}
 
 # ------------------------------------------------------------ CSV exports
 
-_FIELD_RE = r'''(?:^|,)("(?:[^"]|"")*"|[^,"]*)'''
+# Read with a comma put in front of the line, so that every field follows one.
+_FIELD_RE = r''',("(?:[^"]|"")*"|[^,"]*)'''
 _LINE_RE = r'''(?:[^,"]*|"(?:[^"]|"")*")(?:,(?:[^,"]*|"(?:[^"]|"")*"))*'''
 
 
 def _split(col: str) -> str:
-    return (f"list_transform(regexp_extract_all({col}, '{_FIELD_RE}', 1), "
+    return (f"list_transform(regexp_extract_all(',' || {col}, '{_FIELD_RE}', 1), "
             "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END)")
 
 

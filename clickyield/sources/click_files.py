@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from clickyield.functions.missing import missing_to_null
 
-# One CSV field: an unquoted run without commas or quotes, or a quoted field
-# whose inner quotes are doubled.
-_FIELD = r'(?:[^,"]*|"(?:[^"]|"")*")'
-WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
-_FIELD_CAPTURE = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field: a quoted field whose inner quotes are doubled, or an unquoted
+# run without commas or quotes.  Lines are read with a comma put in front, so
+# every field follows one, the first and empty ones too.  The possessive
+# quantifiers never step back, which keeps fields of any length off the stack.
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+_FIELDS = f",({_FIELD})"
+_LINE = rf"\A(?:,(?:{_FIELD}))*+\z"
 
 # Columns an export binds by name, and the type each is read as.
 EXPORT_COLUMNS = {
@@ -38,7 +40,7 @@ EXPORT_COLUMNS = {
 
 def _split_fields(line: F.Column) -> F.Column:
     """Array of unquoted field texts of a well-formed CSV line."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD_CAPTURE), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(
@@ -48,6 +50,10 @@ def _split_fields(line: F.Column) -> F.Column:
     )
 
 
+def _well_formed(line: F.Column) -> F.Column:
+    return F.concat(F.lit(","), line).rlike(_LINE)
+
+
 def split_export_lines(click_files: DataFrame, salt_buckets: int = 16) -> DataFrame:
     """Data lines of every export with their file's header fields attached.
 
@@ -69,7 +75,7 @@ def split_export_lines(click_files: DataFrame, salt_buckets: int = 16) -> DataFr
     )
     cond = (data["file_name"] == headers["_file"]) & (data["_salt"] == headers["_salt"])
     joined = data.join(headers, cond, "left").drop("_file", "_salt")
-    well_formed = F.col("line").rlike(WELL_FORMED_LINE)
+    well_formed = _well_formed(F.col("line"))
     fields = F.when(well_formed, _split_fields(F.col("line")))
     ok = well_formed & F.col("header").isNotNull() & (F.size(fields) == F.size(F.col("header")))
     return joined.select(
@@ -133,7 +139,7 @@ def read_click_csv(spark, path: str, salt_buckets: int = 16) -> DataFrame:
     )
     cond = (data["file_name"] == headers["_file"]) & (data["_salt"] == headers["_salt"])
     joined = data.join(headers, cond, "inner").drop("_file", "_salt")
-    well_formed = F.col("line").rlike(WELL_FORMED_LINE)
+    well_formed = _well_formed(F.col("line"))
     split = joined.select(
         "file_name",
         "header",

@@ -40,3 +40,13 @@ def test_quarantine_and_dedupe(spark):
     assert reasons == [("a.csv", 5, "unreadable_line"), ("a.csv", 6, "malformed_timestamp"), ("a.csv", 7, "unreadable_line")]
     ids = sorted(r.click_id for r in clean.collect())
     assert ids == [1, 2, 6]
+
+
+def test_empty_first_field_and_long_quoted_field(spark):
+    long = "x" * 100_000
+    lines = ["user_id,click_id,utm_source,utm_campaign", ",7,alpha,spring", f'"{long}",8,"a,""b""",', '"broken,9,a,b', ",,,"]
+    rows = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: r for r in read_click_exports(rows).collect()}
+    assert sorted(got) == [2, 3, 5]
+    assert (got[2].user_id, got[2].click_id, got[2].utm_source) == (None, 7, "alpha")
+    assert (got[3].user_id, got[3].utm_source, got[3].utm_campaign) == (long, 'a,"b"', None)

@@ -4,12 +4,14 @@ computation does."""
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickyield.operators import clicks as clk
 from clickyield.operators import rollups
 from clickyield.streaming import clicks as sc
+from clickyield.streaming import jobs
 from support import compare, data_dir
 
 
@@ -49,7 +51,7 @@ def test_restart_gives_batch_result(spark, tmp_path, kind):
     }[kind]
     for upto in (2, 4):  # stop after half the files, then restart from the checkpoint
         _stage(paths, upto, str(incoming))
-        stream = sc.read_click_stream(spark, str(incoming), glob="click_log*.parquet", max_files_per_trigger=1)
+        stream = sc.read_click_stream(spark, str(incoming / "click_log*.parquet"), max_files_per_trigger=1)
         start(stream, out, ck).awaitTermination()
     got = result(spark, out)
     clean = clk.clean_clicks(raw)
@@ -83,7 +85,32 @@ def test_far_future_click_time_does_not_drop_later_clicks(spark, tmp_path):
         part = next(f for f in os.listdir(tmp_path / f"p{i}") if f.endswith(".parquet"))
         incoming.mkdir(exist_ok=True)
         os.link(tmp_path / f"p{i}" / part, incoming / f"click_log_{i}.parquet")
-    stream = sc.read_click_stream(spark, str(incoming), glob="click_log*.parquet", max_files_per_trigger=1)
+    stream = sc.read_click_stream(spark, str(incoming / "click_log*.parquet"), max_files_per_trigger=1)
     sc.start_click_counts(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
     got = {(r.date.isoformat(), r.clicks) for r in sc.click_counts(spark, str(tmp_path / "out")).collect()}
     assert got == {("2099-01-01", 1), ("2026-01-01", 1), ("2026-01-02", 1)}
+
+
+def test_one_file_and_a_folder_of_parts_count_alike(spark, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_dir("odd"), "click_log.parquet"))
+    raw.repartition(3).write.parquet(str(tmp_path / "parts" / "click_log.parquet"))
+    one = jobs.stream_click_counts(spark, data_dir("odd"))
+    assert one.count() > 0
+    assert compare(jobs.stream_click_counts(spark, str(tmp_path / "parts")), one.toPandas()) == []
+
+
+def test_job_goes_on_in_its_work_folder(spark, tmp_path):
+    _, paths = _split_log(spark, str(tmp_path / "parts"), 2)
+    incoming, work = tmp_path / "incoming", str(tmp_path / "work")
+    incoming.mkdir()
+    for upto in (1, 2):
+        _stage(paths, upto, str(incoming))
+        got = jobs.stream_click_counts(spark, str(incoming), work)
+    assert compare(got, jobs.stream_click_counts(spark, data_dir("odd")).toPandas()) == []
+    bad = jobs.stream_click_quarantine(spark, data_dir("odd"))
+    assert compare(sc.quarantine_table(spark, os.path.join(work, "out")), bad.toPandas()) == []
+
+
+def test_missing_log_raises(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        jobs.stream_click_counts(spark, str(tmp_path))
