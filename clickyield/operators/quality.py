@@ -83,10 +83,10 @@ def quality_counts(fact: DataFrame, z: float = 3.0) -> DataFrame:
 
 
 _MESSAGES = {
-    "clicks_exceed_impressions": "rows where clicks exceed impressions",
-    "negative_money": "rows with negative revenue or commission",
-    "missing_values": "missing values in the fact",
-    "revenue_outliers": "revenue outliers (more than 3 standard deviations)",
+    "clicks_exceed_impressions": "more clicks than impressions",
+    "negative_money": "revenue or commission below zero",
+    "missing_values": "empty cells",
+    "revenue_outliers": "revenue over three deviations from the mean",
 }
 
 
@@ -97,13 +97,13 @@ def quality_report(fact: DataFrame, z: float = 3.0) -> DataFrame:
     entries = []
     for order, name, severity in CHECKS:
         n = F.col(name)
-        msg = F.concat(F.lit(f"{severity}: found "), n.cast("string"), F.lit(f" {_MESSAGES[name]}."))
+        msg = F.concat(F.lit(f"[{severity}] {_MESSAGES[name]}: "), n.cast("string"))
         entries.append(F.struct(F.lit(order).alias("check_order"), F.lit(name).alias("check"),
                                 F.lit(severity).alias("severity"), n.alias("n"), msg.alias("message")))
     none_fired = sum((F.col(name) for _, name, _ in CHECKS), F.lit(0)) == 0
     entries.append(F.struct(F.lit(0).alias("check_order"), F.lit("passed").alias("check"),
                             F.lit("PASSED").alias("severity"), F.lit(0).cast("bigint").alias("n"),
-                            F.lit("PASSED: all data quality checks passed.").alias("message")))
+                            F.lit("[PASSED] no check fired").alias("message")))
     rows = counts.select(none_fired.alias("_none"), F.inline(F.array(*entries)))
     keep = ((F.col("check_order") > 0) & (F.col("n") > 0)) | ((F.col("check_order") == 0) & F.col("_none"))
     return rows.where(keep).select(F.col("check_order").cast("int"), "check", "severity", "n", "message")

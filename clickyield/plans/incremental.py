@@ -1,17 +1,15 @@
-"""Incremental load: fold a new batch of clicks into an existing warehouse.
+"""Incremental load: folds a new batch of clicks into a stored warehouse.
 
-Instead of rebuilding everything, the batch's unseen sources and
-(source, campaign) pairs are appended to the partner and campaign masters
-(existing ids unchanged), and its daily traffic and daily conversions are
-appended to the fact tables under fresh row ids.  Each click is attributed to
-the campaign of its source's partner (smallest partner_id with that exact
-name) and campaign name.
+Unseen sources and (source, campaign) pairs are appended to the masters, ids
+unchanged.  The batch's daily traffic and conversions are added to the rows that
+its campaign-days already have; only days without a row get one, so joining the
+two never counts a click twice.  Storage is laid out by date and only the
+batch's dates are written again.  A batch has a name, and is folded in once.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,8 @@ from clickyield.operators.masters import upsert_campaigns, upsert_partners
 from clickyield.operators.numbering import number_rows
 from clickyield.operators.rollups import daily_conversion_totals, daily_click_counts, TRAFFIC_KEYS
 from clickyield.operators.enrichment import estimate_impressions
-from clickyield.sources.warehouse import Warehouse, row_count_summary
+from clickyield.session import checkpoint_root
+from clickyield.sources.warehouse import Warehouse, read_raw_warehouse
 
 
 def campaign_lookup(partners: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -31,42 +30,70 @@ def campaign_lookup(partners: DataFrame, campaigns: DataFrame) -> DataFrame:
     return owner.join(camp, "partner_id", "inner").select("utm_source", "campaign_name", "campaign_id")
 
 
-def _append_with_ids(existing: DataFrame, new_rows: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-    numbered = number_rows(new_rows, order, "_rank")
-    max_id = F.coalesce(existing.select(F.max(id_col)).scalar(), F.lit(0))
-    fresh = numbered.withColumn(id_col, (F.col("_rank") + max_id).cast("bigint")).drop("_rank")
-    cols = [c for c in existing.columns]
-    fresh = fresh.select(*[(F.col(c) if c in fresh.columns else F.lit(None)).cast(dict(existing.dtypes)[c]).alias(c) for c in cols])
-    return existing.unionByName(fresh)
+def _fold(existing: DataFrame, new: DataFrame, keys: list[str], sums: list[str], id_col: str) -> DataFrame:
+    """The rows of new's dates with new's sums added: to the row with the smallest id of equal keys, else as a new row."""
+    types = dict(existing.dtypes)
+    dates = new.select("date").distinct()
+    touched = existing.join(dates, "date", "left_semi")
+    first = touched.groupBy(*keys).agg(F.min(id_col).alias(id_col))
+    placed = new.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums)).join(first, keys, "left").checkpoint(eager=True)
+    more = placed.where(F.col(id_col).isNotNull()).select(id_col, F.struct(*sums).alias("_more"))
+    added = lambda c: F.when(F.col("_more").isNull(), F.col(c)).otherwise(F.coalesce(F.col(c), F.lit(0)) + F.col(f"_more.{c}"))
+    grown = touched.join(more, id_col, "left").select(
+        *((added(c) if c in sums else F.col(c)).cast(types[c]).alias(c) for c in existing.columns)
+    )
+    numbered = number_rows(placed.where(F.col(id_col).isNull()).drop(id_col), keys, "_rank")
+    top = F.coalesce(existing.select(F.max(id_col)).scalar(), F.lit(0))
+    fresh = numbered.withColumn(id_col, F.col("_rank") + top)
+    return grown.unionByName(
+        fresh.select(*((F.col(c) if c in fresh.columns else F.lit(None)).cast(types[c]).alias(c) for c in existing.columns))
+    )
 
 
 def merge_clicks(wh: Warehouse, clicks: DataFrame, seed: int = 42) -> Warehouse:
-    """The warehouse with the batch `clicks` (clean clicks) folded in."""
+    """The masters, and traffic and conversions of the batch's dates, with the clean `clicks` folded in."""
+    checkpoint_root(clicks.sparkSession)
     partners = upsert_partners(wh.partners, clicks, seed)
     campaigns = upsert_campaigns(wh.campaigns, partners, clicks, seed)
-    lookup = campaign_lookup(partners, campaigns)
+    lookup = campaign_lookup(partners, campaigns).withColumnRenamed("campaign_name", "utm_campaign")
     on = ["utm_source", "utm_campaign"]
-    lk = lookup.withColumnRenamed("campaign_name", "utm_campaign")
-    traffic_new = estimate_impressions(daily_click_counts(clicks), TRAFFIC_KEYS, seed=seed).join(lk, on, "inner").select(
-        "campaign_id", "date", "device_type", F.col("utm_medium").alias("channel"), "impressions", "clicks"
-    )
-    conv_new = daily_conversion_totals(clicks, seed=seed).join(lk, on, "inner").select(
-        "campaign_id", "date", "orders", F.col("revenue").cast("double"), F.col("commission_paid").cast("double")
+    traffic = estimate_impressions(daily_click_counts(clicks), TRAFFIC_KEYS, seed=seed).join(lookup, on).withColumnRenamed("utm_medium", "channel")
+    conversions = daily_conversion_totals(clicks, seed=seed).join(lookup, on)
+    return Warehouse(
+        partners,
+        campaigns,
+        _fold(wh.traffic, traffic, ["campaign_id", "date", "device_type", "channel"], ["impressions", "clicks"], "traffic_id"),
+        _fold(wh.conversions, conversions, ["campaign_id", "date"], ["orders", "revenue", "commission_paid"], "conversion_id"),
     )
-    traffic = _append_with_ids(wh.traffic, traffic_new, "traffic_id", ["campaign_id", "date", "device_type", "channel"])
-    conversions = _append_with_ids(wh.conversions, conv_new, "conversion_id", ["campaign_id", "date"])
-    return Warehouse(partners, campaigns, traffic, conversions)
 
 
-def merge_and_store(spark: SparkSession, wh: Warehouse, clicks: DataFrame, root: str, seed: int = 42) -> DataFrame:
-    """Writes the merged warehouse under `root` (a new folder) and returns
-    (table, existing_rows, added_rows, n_rows) read back from storage."""
-    merged = merge_clicks(wh, clicks, seed)
-    for name, df in merged.tables().items():
-        df.write.mode("errorifexists").parquet(os.path.join(root, f"{name}.parquet"))
-    stored = {n: spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in merged.tables()}
-    after = row_count_summary(spark, stored).withColumnRenamed("n_rows", "n_after")
-    before = row_count_summary(spark, wh.tables()).withColumnRenamed("n_rows", "existing_rows")
-    return before.join(after, "table").select(
-        "table", "existing_rows", (F.col("n_after") - F.col("existing_rows")).alias("added_rows"), F.col("n_after").alias("n_rows")
-    )
+def _merged(spark: SparkSession, log: str, batch: str) -> bool:
+    try:
+        return not spark.read.schema("batch string").parquet(log).where(F.col("batch") == batch).isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":  # nothing merged yet
+            return False
+        raise
+
+
+def merge_and_store(spark: SparkSession, root: str, clicks: DataFrame, batch: str, seed: int = 42) -> DataFrame:
+    """Folds the batch into the warehouse under `root`, which is stored by date.
+
+    Returns (table, existing_rows, added_rows, n_rows); a batch that `root`
+    already has changes nothing.
+    """
+    before = {name: df.count() for name, df in read_raw_warehouse(spark, root).tables().items()}
+    log = f"{root}/merged_batches"
+    if not _merged(spark, log, batch):
+        merged = merge_clicks(read_raw_warehouse(spark, root), clicks, seed)
+        # All is computed before anything is replaced.
+        ready = {name: df.checkpoint(eager=True) for name, df in merged.tables().items()}
+        for name, df in ready.items():
+            writer = df.write.mode("overwrite")
+            if name in ("traffic", "conversions"):
+                writer = writer.partitionBy("date").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(f"{root}/{name}.parquet")
+        spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(log)
+    after = {name: df.count() for name, df in read_raw_warehouse(spark, root).tables().items()}
+    rows = [(name, before[name], after[name] - before[name], after[name]) for name in before]
+    return spark.createDataFrame(rows, "table string, existing_rows bigint, added_rows bigint, n_rows bigint")

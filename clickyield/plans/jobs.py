@@ -225,12 +225,17 @@ def upsert_campaigns_from_clicks(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def merge_ingested_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Folds the click log into the stored warehouse; returns per-table
-    (existing_rows, added_rows, n_rows)."""
-    wh = whs.read_raw_warehouse(spark, root)
+def merge_ingested_traffic(spark: SparkSession, root: str, warehouse: str | None = None, batch: str = "click_log") -> DataFrame:
+    """Folds the click log into a stored warehouse; returns per-table (existing_rows, added_rows, n_rows).
+
+    `warehouse` is one stored by date; without it the folder's own tables are
+    first stored that way.
+    """
+    if warehouse is None:
+        warehouse = new_work_dir(spark, "merge")
+        whs.write_warehouse(whs.read_raw_warehouse(spark, root), warehouse, partition_by_date=True)
     clean = _clean_once(spark, root, [*_TRAFFIC_COLUMNS, "product_price"])
-    return incremental.merge_and_store(spark, wh, clean, new_work_dir(spark, "merge"))
+    return incremental.merge_and_store(spark, warehouse, clean, batch)
 
 
 # ---------------------------------------------------------------- warehouse

@@ -204,10 +204,10 @@ FROM {fact} GROUP BY date"""
 
 def _quality(fact: str) -> str:
     msg = {
-        "clicks_exceed_impressions": "rows where clicks exceed impressions",
-        "negative_money": "rows with negative revenue or commission",
-        "missing_values": "missing values in the fact",
-        "revenue_outliers": "revenue outliers (more than 3 standard deviations)",
+        "clicks_exceed_impressions": "more clicks than impressions",
+        "negative_money": "revenue or commission below zero",
+        "missing_values": "empty cells",
+        "revenue_outliers": "revenue over three deviations from the mean",
     }
     nulls = " + ".join(
         f"count(*) FILTER (WHERE {c} IS NULL)" for c in (
@@ -217,8 +217,8 @@ def _quality(fact: str) -> str:
     for i, (name, sev) in enumerate([("clicks_exceed_impressions", "CRITICAL"), ("negative_money", "CRITICAL"),
                                      ("missing_values", "WARNING"), ("revenue_outliers", "INFO")], start=1):
         rows.append(f"SELECT {i} AS check_order, '{name}' AS \"check\", '{sev}' AS severity, {name} AS n, "
-                    f"'{sev}: found ' || CAST({name} AS VARCHAR) || ' {msg[name]}.' AS message FROM q WHERE {name} > 0")
-    rows.append("SELECT 0, 'passed', 'PASSED', 0, 'PASSED: all data quality checks passed.' FROM q "
+                    f"'[{sev}] {msg[name]}: ' || CAST({name} AS VARCHAR) AS message FROM q WHERE {name} > 0")
+    rows.append("SELECT 0, 'passed', 'PASSED', 0, '[PASSED] no check fired' FROM q "
                 "WHERE clicks_exceed_impressions + negative_money + missing_values + revenue_outliers = 0")
     return f"""
 pos AS (SELECT CAST(revenue AS DOUBLE) AS r FROM {fact} WHERE revenue > 0),

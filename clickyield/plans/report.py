@@ -5,17 +5,20 @@ small DataFrame of (line_no, line) or (metric, value) rows."""
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickyield.functions.formatting import currency, fixed, integer_text, percent
 from clickyield.operators.fact import fact_row_count
 from clickyield.operators.insights import (
+    low_conversion_partners,
     partner_leaderboard,
     scale_up_recommendations,
     segment_summary,
     top_partners_by_roi,
+    zero_conversion_campaigns,
 )
 from clickyield.operators.kpis import overall_kpis
 from clickyield.operators.quality import quality_report
@@ -52,79 +55,77 @@ def partner_scorecard(perf: DataFrame) -> DataFrame:
     )
 
 
-def _lines(spark: SparkSession, first_no: int, texts: list[str]) -> DataFrame:
-    return spark.createDataFrame([(first_no + i, t) for i, t in enumerate(texts)], "line_no int, line string")
+def _texts(spark: SparkSession, texts: dict[int, str]) -> DataFrame:
+    return spark.createDataFrame(list(texts.items()), "line_no int, line string")
 
 
-def _numbered(df: DataFrame, base: int, rank_col: str, text: F.Column) -> DataFrame:
-    return df.select((F.lit(base) + F.col(rank_col)).cast("int").alias("line_no"), text.alias("line"))
+def _listed(df: DataFrame, base: int, text: F.Column, order: list[F.Column], most: int) -> DataFrame:
+    """The first `most` rows of df as text, on the lines after `base`."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return df.orderBy(*order).limit(most).select((F.lit(base) + place).cast("int").alias("line_no"), text.alias("line"))
+
+
+def _counted(df: DataFrame, line_no: int, text: str) -> DataFrame:
+    return df.agg(F.concat(F.count(F.lit(1)).cast("string"), F.lit(text)).alias("line")).select(F.lit(line_no).alias("line_no"), "line")
 
 
 def stakeholder_report(spark: SparkSession, fact: DataFrame, perf: DataFrame, generated_at: datetime) -> DataFrame:
-    """(line_no, line): the Markdown report - time, totals, top two partners,
-    underperformer summary, top-five leaderboard and next steps.  With fewer
-    partners the lists are shorter; nothing fails.
+    """(line_no, line): partner results in Markdown, from the ranking down to what needs attention.
 
-    Line numbers: 1-4 title, 5-8 totals, 9-11 and 12-13 scale-up, 14-17
-    underperformers, 18-21 and 22-26 leaderboard, 27-31 next steps.
+    Every section is computed: the five partners with the most revenue, the two
+    worth a larger budget, those that cost more than they return, busy partners
+    that convert badly, and campaigns whose clicks never became orders.  Line
+    numbers rise by section and may leave gaps.
     """
-    k = overall_kpis(fact)
-    summary = k.select(F.inline(F.array(
-        F.struct(F.lit(5).alias("line_no"), F.concat(F.lit("* **Total Revenue**: "), currency(F.col("revenue"))).alias("line")),
-        F.struct(F.lit(6).alias("line_no"), F.concat(F.lit("* **Total Commission Paid**: "), currency(F.col("commission_paid"))).alias("line")),
-        F.struct(F.lit(7).alias("line_no"), F.concat(F.lit("* **ROI**: "), percent(F.col("roi"), 1)).alias("line")),
-        F.struct(F.lit(8).alias("line_no"), F.concat(F.lit("* **Total Orders**: "), integer_text(F.col("orders"))).alias("line")),
-    )))
-    top2 = _numbered(
-        scale_up_recommendations(perf), 11, "rank",
-        F.concat(F.lit("   - "), F.col("partner_name"), F.lit(" (Rev: "),
-                 currency(F.col("revenue"), separators=False), F.lit(", ROI: "), fixed(F.col("roi")), F.lit(")")),
+    by_name = [F.col("partner_name"), F.col("vertical")]
+    totals = overall_kpis(fact).select(
+        F.lit(3).alias("line_no"),
+        F.concat(
+            currency(F.col("revenue")), F.lit(" in sales over "), integer_text(F.col("orders")), F.lit(" orders, for "),
+            currency(F.col("commission_paid")), F.lit(" in commission (return "), percent(F.col("roi"), 1), F.lit(")"),
+        ).alias("line"),
     )
-    seg = segment_summary(perf).where(F.col("segment") == "underperformers")
-    under = seg.select(F.inline(F.array(
-        F.struct(F.lit(16).alias("line_no"), F.concat(F.lit("   - Found "), F.col("n_partners").cast("string"),
-                                                      F.lit(" partners with ROI < 1.0.")).alias("line")),
-        F.struct(F.lit(17).alias("line_no"), F.concat(F.lit("   - Review agreements with: "), F.col("names"),
-                                                      F.lit("...")).alias("line")),
-    )))
-    board = _numbered(
-        partner_leaderboard(perf), 21, "rank",
-        F.concat(F.lit("| "), F.col("partner_name"), F.lit(" | "), currency(F.col("revenue"), separators=False),
-                 F.lit(" | "), fixed(F.col("roi")), F.lit(" | "), currency(F.col("epc"), separators=False), F.lit(" |")),
+    ranking = partner_leaderboard(perf)
+    ranked = _listed(
+        ranking, 12,
+        F.concat_ws(" | ", F.concat(F.lit("| "), F.col("rank").cast("string")), "partner_name", currency(F.col("revenue"), separators=False),
+                    currency(F.col("epc"), separators=False), F.concat(fixed(F.col("roi")), F.lit(" |"))),
+        [F.col("rank")], 5,
     )
-    static = _lines(spark, 1, [
-        "# Partner Marketing Stakeholder Report",
-        f"**Generated on**: {generated_at.strftime('%Y-%m-%d %H:%M:%S')}",
-        "",
-        "## Executive Summary",
-    ]).unionByName(_lines(spark, 9, ["", "## Top Recommendations", "1. **Scale Top Performers**:"])).unionByName(
-        _lines(spark, 14, ["", "2. **Address Underperformance**:"])
-    ).unionByName(_lines(spark, 18, [
-        "", "## Partner Leaderboard (Top 5)", "| Partner | Revenue | ROI | EPC |", "|---------|---------|-----|-----|",
-    ])).unionByName(_lines(spark, 27, [
-        "", "## Next Steps", "* Deploy budget to high-ROI partners.",
-        "* Investigate campaigns with zero conversions.", "* Monitor daily anomalies on the dashboard.",
-    ]))
-    return static.unionByName(summary).unionByName(top2).unionByName(under).unionByName(board)
+    grow = _listed(scale_up_recommendations(perf), 20, F.concat(F.lit("- "), F.col("partner_name")), [F.col("rank")], 2)
+    losing = segment_summary(perf).where("segment = 'underperformers'").select(
+        F.lit(31).alias("line_no"),
+        F.concat(F.col("n_partners").cast("string"), F.lit(" partners"), F.when(F.col("names") != "", F.concat(F.lit(", first by name: "), "names")).otherwise("")).alias("line"),
+    )
+    busy = low_conversion_partners(perf)
+    idle = zero_conversion_campaigns(fact)
+    parts = [
+        _texts(spark, {
+            1: "# Partner results", 2: f"Computed {generated_at:%Y-%m-%d %H:%M:%S}",
+            10: "## Most revenue", 11: "| # | Partner | Revenue | Per click | ROI |", 12: "| - | - | - | - | - |",
+            20: "## Room for a larger budget", 30: "## ROI below 1.0", 40: "## Many clicks, few orders", 50: "## Clicks without any order",
+        }),
+        totals, ranked, grow, losing,
+        _counted(busy, 41, " partners"),
+        _listed(busy, 41, F.concat(F.lit("- "), F.col("partner_name"), F.lit(": "), percent(F.col("conversion_rate"))), [F.col("clicks").desc(), *by_name], 5),
+        _counted(idle, 51, " campaigns"),
+        _listed(idle, 51, F.concat(F.lit("- "), F.col("campaign_name"), F.lit(" ("), F.col("partner_name"), F.lit("): "), F.col("clicks").cast("string")),
+                [F.col("clicks").desc(), F.col("campaign_id")], 5),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def console_summary(spark: SparkSession, fact: DataFrame, perf: DataFrame) -> DataFrame:
-    """(line_no, line): fact row count, quality messages, overall KPIs to
+    """(line_no, line): fact row count, the checks that fired, overall KPIs to
     four decimals and the top three partners by ROI."""
     count = fact.agg(fact_row_count(fact).alias("n")).select(
-        F.lit(1).alias("line_no"), F.concat(F.lit("Loaded "), F.col("n").cast("string"), F.lit(" rows.")).alias("line")
+        F.lit(1).alias("line_no"), F.concat(F.lit("fact rows: "), F.col("n").cast("string")).alias("line")
     )
-    quality = quality_report(fact).select((F.lit(10) + F.col("check_order")).cast("int").alias("line_no"),
-                                          F.col("message").alias("line"))
-    k = overall_kpis(fact)
-    labels = [("CTR", "ctr"), ("Conversion_Rate", "conversion_rate"), ("EPC", "epc"), ("AOV", "aov"), ("ROI", "roi")]
-    kpi_lines = k.select(F.inline(F.array(*[
-        F.struct(F.lit(30 + i).alias("line_no"), F.concat(F.lit(f"{label}: "), fixed(F.col(c), 4)).alias("line"))
-        for i, (label, c) in enumerate(labels)
+    checks = quality_report(fact).select((F.lit(10) + F.col("check_order")).cast("int").alias("line_no"), F.col("message").alias("line"))
+    names = ["ctr", "conversion_rate", "epc", "aov", "roi"]
+    figures = overall_kpis(fact).select(F.inline(F.array(*[
+        F.struct(F.lit(20 + i).alias("line_no"), F.concat(F.lit(f"{name}: "), fixed(F.col(name), 4)).alias("line"))
+        for i, name in enumerate(names)
     ])))
-    top3 = _numbered(top_partners_by_roi(perf, 3), 40, "rank",
-                     F.concat(F.col("partner_name"), F.lit("  ROI "), fixed(F.col("roi"), 4),
-                              F.lit("  revenue "), fixed(F.col("revenue"), 2)))
-    static = _lines(spark, 9, ["--- Data Quality Checks ---"]).unionByName(
-        _lines(spark, 29, ["--- Overall KPIs ---"])).unionByName(_lines(spark, 39, ["--- Top 3 Partners by ROI ---"]))
-    return count.unionByName(static).unionByName(quality).unionByName(kpi_lines).unionByName(top3)
+    best = _listed(top_partners_by_roi(perf, 3), 30, F.concat_ws(" ", F.lit("best ROI:"), "partner_name", fixed(F.col("roi"), 4)), [F.col("rank")], 3)
+    return reduce(DataFrame.unionByName, [count, checks, figures, best])

@@ -2,6 +2,9 @@
 approximate reach against exact counts, the incremental merge, master-data
 merges run twice, and the report, console and dashboard tables."""
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from clickyield.operators import clicks as clk
 from clickyield.operators import masters
 from clickyield.plans import incremental, jobs
 from clickyield.sources.tables import read_click_log, read_table
-from clickyield.sources.warehouse import read_raw_warehouse
+from clickyield.operators.fact import fact_rollup
+from clickyield.sources.warehouse import Warehouse, read_warehouse, write_warehouse
 from support import data_dir
 
 
@@ -48,20 +52,34 @@ def test_upserts_keep_existing_rows_and_are_idempotent(spark):
     assert merged_c.select("campaign_id").distinct().count() == merged_c.count()
 
 
-def test_incremental_merge_appends_batch(spark):
-    root = data_dir("sf0.01")
-    wh = read_raw_warehouse(spark, root)
-    clean = clk.clean_clicks(read_click_log(spark, root))
-    merged = incremental.merge_clicks(wh, clean)
-    t = merged.traffic
-    assert t.select("traffic_id").distinct().count() == t.count()
-    added = t.join(wh.traffic.select("traffic_id"), "traffic_id", "left_anti")
-    complete = clean.dropna(subset=["date", "utm_source", "utm_campaign", "device_type", "utm_medium"])
-    assert added.agg(F.sum("clicks")).first()[0] <= complete.count()
-    assert added.where(F.col("impressions") < F.col("clicks")).count() == 0
-    summary = {r.table: r for r in jobs.merge_ingested_traffic(spark, root).collect()}
-    assert summary["traffic"].existing_rows == wh.traffic.count()
-    assert summary["traffic"].added_rows == added.count()
+def test_merge_adds_each_click_once(spark, tmp_path):
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    wh = Warehouse(
+        spark.createDataFrame([(1, "alpha", "Tech", "Gold")], "partner_id bigint, partner_name string, vertical string, tier string"),
+        spark.createDataFrame([(1, 1, "spring", "Tech", None, None, "A")], "campaign_id bigint, partner_id bigint, campaign_name string, "
+                              "vertical string, start_date date, end_date date, landing_page_variant string"),
+        spark.createDataFrame([(i + 1, 1, d, 100, 10, "Mobile", "cpc") for i, d in enumerate(days)], "traffic_id bigint, campaign_id bigint, "
+                              "date date, impressions bigint, clicks bigint, device_type string, channel string"),
+        spark.createDataFrame([(i + 1, 1, d, 1, 5.0, 1.0, True) for i, d in enumerate(days[:2])], "conversion_id bigint, campaign_id bigint, "
+                              "date date, orders bigint, revenue double, commission_paid double, new_customer_flag boolean"),
+    )
+    root = str(tmp_path / "warehouse")
+    write_warehouse(wh, root, partition_by_date=True)
+    # Made-up clicks for the test: a known row's, a new channel's, a new campaign's and a new source's.
+    keys = [("alpha", "spring", "Mobile", "cpc")] * 3 + [("alpha", "spring", "Mobile", "email")] * 2 + [("alpha", "fall", "Tablet", "cpc"), ("beta", "x", "Mobile", "cpc")]
+    clicks = spark.createDataFrame(
+        [(i, *k, 20.0, dt.datetime(2026, 1, 2, 10), days[1]) for i, k in enumerate(keys)],
+        "click_id bigint, utm_source string, utm_campaign string, device_type string, utm_medium string, product_price double, "
+        "event_time timestamp_ntz, date date",
+    )
+    total = lambda: fact_rollup(read_warehouse(spark, root)).agg(F.sum("clicks")).first()[0]
+    untouched = lambda: sorted(os.listdir(os.path.join(root, "traffic.parquet", "date=2026-01-01")))
+    files = untouched()
+    assert total() == 30
+    incremental.merge_and_store(spark, root, clicks, "first")
+    assert total() == 37 and untouched() == files
+    again = incremental.merge_and_store(spark, root, clicks, "first").collect()
+    assert total() == 37 and all(r.added_rows == 0 for r in again)
 
 
 @pytest.mark.parametrize("name", ["stakeholder_report", "console_summary"])

@@ -55,16 +55,16 @@ def test_leaderboard_and_segments(rollup):
 def test_stakeholder_report_lines(spark, rollup):
     perf = kpis.partner_performance(rollup)
     lines = [r.line for r in rpt.stakeholder_report(spark, rollup, perf, dt.datetime(2026, 1, 4, 21, 16, 48)).orderBy("line_no").collect()]
-    text = "\n".join(lines)
-    assert "**Generated on**: 2026-01-04 21:16:48" in text
-    assert "* **Total Revenue**: $191.92" in text and "* **ROI**: 287.6%" in text
-    assert "   - reddit (Rev: $79.95, ROI: 2.49)" in text
-    assert "Found 62 partners with ROI < 1.0." in text
-    assert "| anker | $25.99 | 3.95 | $12.99 |" in text
+    assert "Computed 2026-01-04 21:16:48" in lines
+    assert "$191.92 in sales over 4 orders, for $49.52 in commission (return 287.6%)" in lines
+    assert "| 3 | anker | $25.99 | $12.99 | 3.95 |" in lines
+    assert lines[lines.index("## Room for a larger budget") + 1:][:2] == ["- reddit", "- pinterest"]
+    assert "62 partners, first by name: allbirds, amazon, apple" in lines
+    assert "62 campaigns" in lines and "- main (allbirds): 1" in lines
 
 
 def test_report_with_one_partner(spark, rollup):
     one = rollup.where("partner_name = 'reddit'")
     perf = kpis.partner_performance(one)
     lines = rpt.stakeholder_report(spark, one, perf, dt.datetime(2026, 1, 4)).collect()
-    assert sum(1 for r in lines if r.line.startswith("   - reddit (Rev:")) == 1
+    assert sum(1 for r in lines if r.line == "- reddit") == 1
