@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.session import checkpoint_root
+from clickyield.session import checkpoint_root, new_work_dir
 
 # Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +28,13 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like `frozen`, as a Parquet table: a fraction of a checkpoint's size where rows are many, but kept after the run."""
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def uniform(*keys: Column) -> Column:
     """A number in [0, 1) that depends on the keys alone."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) * F.lit(2.0**-53)
