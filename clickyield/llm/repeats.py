@@ -233,17 +233,21 @@ def _contested(kinds: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(key, text) and (key, n_bytes, packed), equal keys for equal texts -> key, first and count of neighbouring strings that repeat."""
+    """(key, text) and (key, n_bytes, packed), equal keys for equal texts -> key, first and the ranges of strings that repeat, for each run.
+
+    Copies of a text give equal rows.
+    """
     runs = lambda: docs.mapInArrow(_sampled_runs, _RUNS)
     times = F.sum("times").alias("times")
-    # Round 1.  Texts that are copies give equal rows, which are counted here.
+    # Round 1.
     shared = runs().groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample")
-    rows = stored(
-        runs().join(shared, "sample").groupBy("sample", "whole", "count", "ahead", "key", "first").agg(F.count(F.lit(1)).alias("times")),
-        "runs",
-    )
+    # Nothing is grouped by sample after this join, so that Spark can split a very common sample over tasks.
+    rows = stored(runs().join(shared, "sample"), "runs")
     # Round 2.
-    wholes = stored(rows.groupBy("sample", "whole", "count", "ahead").agg(times, F.min(F.struct("key", "first")).alias("at")), "whole_runs")
+    wholes = stored(
+        rows.groupBy("sample", "whole", "count", "ahead").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "first")).alias("at")),
+        "whole_runs",
+    )
     listed = _contested(wholes, "sample").groupBy(F.col("at.key").alias("key")).agg(
         F.collect_list(F.struct(F.col("at.first").alias("first"), "count", "ahead", "sample", "whole", "times")).alias("runs")
     )
@@ -289,7 +293,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     body = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("key"))
     texts = keyed.mapInArrow(_packed, "doc_id long, key long, n_bytes long, packed binary")
-    runs = repeated_runs(keyed.select("key", "text"), texts).groupBy("key").agg(F.collect_list(F.struct("first", "ranges")).alias("runs"))
+    runs = repeated_runs(keyed.select("key", "text"), texts).groupBy("key").agg(F.collect_set(F.struct("first", "ranges")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -135,10 +135,10 @@ def test_quality_model_on_held_out_rows(spark, docs, nothing):
     assert quality_model.score_documents(nothing, labels).count() == 0
 
 
-def test_repeated_strings_go(docs, nothing):
+def without_repeated_strings(docs):
+    """What repeats.without_repeats should give, from every string of the corpus."""
     bodies = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(b[i : i + 200] for _, b in bodies for i in range(len(b) - 199))
-    want = []
     for doc_id, b in bodies:
         gone = np.zeros(len(b), bool)
         for i in range(len(b) - 199):
@@ -146,11 +146,29 @@ def test_repeated_strings_go(docs, nothing):
                 gone[i : i + 200] = True
         kept = np.frombuffer(b, np.uint8)[~gone].tobytes()
         spans = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
-        want.append((doc_id, len(b), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
-    same_rows(map(tuple, repeats.without_repeats(docs).collect()), want)
+        yield doc_id, len(b), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept
+
+
+def test_repeated_strings_go(docs, nothing):
+    same_rows(map(tuple, repeats.without_repeats(docs).collect()), without_repeated_strings(docs))
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_repeated_strings_go_from_copies_with_edits_at_any_distance(spark):
+    rng = np.random.default_rng(3)
+    text = "".join(rng.choice(list("abcdefgh é"), 3000))
+    rows = [(0, text)]
+    for i in range(1, 60):
+        copy = list(text)
+        for at in rng.integers(0, len(copy), 12):
+            copy[at] = "XYZ"[i % 3]
+        rows.append((i, "".join(copy)))
+    edited = spark.createDataFrame(rows, "doc_id long, text string")
+    want = list(without_repeated_strings(edited))
+    assert any(0 < removed < size for _, size, removed, *_ in want)
+    same_rows(map(tuple, repeats.without_repeats(edited).collect()), want)
+
+
 def test_rule_counts(docs, nothing):
     def plain(text):
         text = text or ""
