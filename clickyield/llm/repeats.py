@@ -240,8 +240,8 @@ def repeated_runs(docs: DataFrame, texts: DataFrame) -> DataFrame:
     runs = lambda: docs.mapInArrow(_sampled_runs, _RUNS)
     times = F.sum("times").alias("times")
     # Round 1.
-    shared = runs().groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample")
-    # Nothing is grouped by sample after this join, so that Spark can split a very common sample over tasks.
+    shared = stored(runs().groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample"), "samples")
+    # Nothing is grouped by sample in the stage of this join, so that Spark can split a very common sample over tasks.
     rows = stored(runs().join(shared, "sample"), "runs")
     # Round 2.
     wholes = stored(
