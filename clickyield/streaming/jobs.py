@@ -9,7 +9,6 @@ call with the same folder goes on where this one, or a stopped one, ended.
 from __future__ import annotations
 
 import os
-import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +25,7 @@ def _run(spark: SparkSession, root: str, purpose: str, start, result, work: str
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
     log = os.path.join(root, "click_log*.parquet")
     spark.read.schema(CLICK_LOG).parquet(log)  # a stream would wait for a missing log; this raises
-    query = start(sc.read_click_stream(spark, log, FILES_PER_BATCH), out, checkpoint)
-    query.awaitTermination()
-    if late := sc.dropped_clicks(query):
-        warnings.warn(f"{late} clicks arrived more than {sc.LATEST} after newer ones and were dropped")
+    start(sc.read_click_stream(spark, log, FILES_PER_BATCH), out, checkpoint).awaitTermination()
     return result(spark, out)
 
 

@@ -99,6 +99,21 @@ def test_one_file_and_a_folder_of_parts_count_alike(spark, tmp_path):
     assert compare(jobs.stream_click_counts(spark, str(tmp_path / "parts")), one.toPandas()) == []
 
 
+@pytest.mark.parametrize("job", [
+    jobs.stream_click_counts, jobs.stream_daily_conversions, jobs.stream_hourly_source_clicks, jobs.stream_click_quarantine,
+])
+def test_order_and_number_of_files_do_not_matter(spark, tmp_path, monkeypatch, job):
+    raw = spark.read.parquet(os.path.join(data_dir("odd"), "click_log.parquet"))
+    # Newest clicks first, and some again in the last file.
+    newest_first = raw.repartitionByRange(3, F.col("received_at").desc()).sortWithinPartitions("received_at")
+    newest_first.write.parquet(str(tmp_path / "parts" / "click_log.parquet"))
+    raw.where("click_id % 5 = 0").coalesce(1).write.mode("append").parquet(str(tmp_path / "parts" / "click_log.parquet"))
+    want = job(spark, data_dir("odd")).toPandas()
+    assert len(want) > 0
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    assert compare(job(spark, str(tmp_path / "parts")), want) == []
+
+
 def test_job_goes_on_in_its_work_folder(spark, tmp_path):
     _, paths = _split_log(spark, str(tmp_path / "parts"), 2)
     incoming, work = tmp_path / "incoming", str(tmp_path / "work")
