@@ -4,13 +4,15 @@ Detected are e-mail addresses, phone numbers, IP addresses, card and account
 numbers, social security numbers, secrets in hexadecimal, and names after a
 form of address.  A value's surrogate follows from a secret key alone, so a
 value reads the same wherever it occurs, in any letter case, and can't be
-guessed back without the key.  Digits stay digits and letters stay letters of
-their script; a card number keeps its valid check digit, an address its domain's
+guessed back without the key.  Digits stay digits, and Latin, Cyrillic and Greek
+letters stay letters of their script; a card number keeps its valid check digit, an address its domain's
 ending, a name the gender of its form of address.
 
 Surrogates are made once for each distinct value of the corpus and checked: a
 value whose surrogate is another's, or is itself found in the corpus, gets the
-next one, so different values stay different.
+next one, so different values stay different.  Later ones are longer, so that
+they never run out: names have more syllables, and what finds no surrogate of its
+own length gets more digits.
 
 Everything is built-in DataFrame functions.  Only texts with personal data are
 moved; all others stay in the scan.
@@ -22,6 +24,7 @@ alike; an empty table gives an empty result; other columns are kept.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +56,8 @@ CYRILLIC = (("Бар", "Вел", "Гор", "Дор", "Зим", "Кар", "Лад
             ("а", "бе", "ва", "го", "де", "ко", "ла", "ме", "ни", "па", "ро", "са", "та", "фи", "ча", "ше"), ("нов", "ков"), ("нова", "кова"))
 GREEK = (("Βαρ", "Γαλ", "Δορ", "Ζαν", "Θεο", "Καρ", "Λαμ", "Μαρ", "Νικ", "Παπ", "Ραλ", "Σαρ", "Ταρ", "Φιλ", "Χαρ", "Ψαρ"),
          ("α", "βε", "γο", "δι", "κα", "λο", "με", "νι", "πο", "ρα", "σι", "τα", "φο", "χα", "ψι", "ζα"), ("κης", "δης"), ("κη", "δη"))
-ATTEMPTS = 16
+# How many surrogates of its own length a value tries.
+SAME_LENGTH = 4
 
 
 def entities(text: Column) -> Column:
@@ -97,13 +101,14 @@ def _respelled(value: Column, digest: Column, letters: str = "abcdefghijklmnopqr
             .when(c.rlike("[a-zà-ÿ]"), pick(letters, n))
             .when(c.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхчшя", n))
             .when(c.rlike(r"\p{IsGreek}"), pick("αβγδεζηθικλμνξοπρστυφχψω", n))
+            .when(c.rlike(r"\p{L}"), pick(letters, n))
             .otherwise(c)
         )
 
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
-def _name(value: Column, key: str, attempt: Column) -> Column:
+def _name(value: Column, key: str, attempt: int) -> Column:
     """Form of address and name: every word of the name has its own surrogate, so a surname alone still refers."""
     title, words = F.split(value, " ")[0], F.slice(F.split(value, " "), 2, 2)
     woman = title.rlike(rf"(?iu)\A(?:{'|'.join(WOMEN)})\.?\z")
@@ -115,23 +120,36 @@ def _name(value: Column, key: str, attempt: Column) -> Column:
                 F.get(F.array(*map(F.lit, men)), _draw(d, F.lit(4)) % 2)
             )
             middle = lambda i: F.get(F.array(*map(F.lit, middles)), _draw(d, F.lit(i)) % len(middles))
-            return F.concat(F.get(F.array(*map(F.lit, starts)), _draw(d, F.lit(0)) % len(starts)), middle(1), middle(2), middle(3), ends)
+            more = (middle(5 + i) for i in range(attempt))
+            return F.concat(F.get(F.array(*map(F.lit, starts)), _draw(d, F.lit(0)) % len(starts)), middle(1), middle(2), middle(3), *more, ends)
 
         return let(
-            _digest(key, F.lit("name"), word, attempt.cast("string")),
+            _digest(key, F.lit("name"), word, F.lit(str(attempt))),
             lambda d: F.when(word.rlike(r"\p{IsCyrillic}"), of(CYRILLIC, d)).when(word.rlike(r"\p{IsGreek}"), of(GREEK, d)).otherwise(of(LATIN, d)),
         )
 
     return F.concat_ws(" ", F.initcap(title), F.array_join(F.transform(words, spelled), " "))
 
 
-def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
+def _more_digits(value: Column, key: str, attempt: int) -> Column:
+    """Nothing for the first attempts, then four digits more each time."""
+    n = 4 * (attempt + 1 - SAME_LENGTH)
+    if n <= 0:
+        return F.lit("")
+    digit = lambda d: F.concat(*((_draw(d, F.lit(i)) % 10).cast("string") for i in range(n)))
+    return let(_digest(key, F.lit("more"), value, F.lit(str(attempt))), digit)
+
+
+def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
+    more = _more_digits(value, key, attempt)
+    apart = F.lit("-" if attempt >= SAME_LENGTH else "")
+
     def with_digest(d: Column) -> Column:
         domain = F.regexp_extract(value, r"@(.*)\z", 1)
         ending = F.regexp_extract(domain, r"(\.[^.]+)\z", 1)
         host = F.substring(domain, F.lit(1), F.length(domain) - F.length(ending))
         email = F.concat(
-            _respelled(F.split(value, "@")[0], d), F.lit("@"),
+            _respelled(F.split(value, "@")[0], d), more, F.lit("@"),
             let(_digest(key, F.lit("domain"), domain), lambda h: _respelled(host, h)), ending,
         )
         octet = lambda i: (1 + F.pmod(_draw(d, F.lit(i)), F.lit(254))).cast("string")
@@ -140,25 +158,24 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column
             F.transform(F.sequence(F.lit(0), F.lit(9)), lambda n: F.concat(F.substring(digits, F.lit(1), F.length(digits) - 1), n.cast("string"))),
             lambda v: _luhn(F.regexp_replace(v, "[ -]", "")),
         )[0]
-        return (
-            F.when(kind == "email", email)
-            .when(kind == "secret", _respelled(value, d, letters="abcdef"))
+        same_length = (
+            F.when(kind == "secret", _respelled(value, d, letters="abcdef"))
             .when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
             .when(kind == "phone", _respelled(value, d, keep=F.length(F.regexp_extract(value, r"\A(\+[0-9]{1,3}(?=[^0-9]))?", 0))))
-            .when(kind == "name", _name(value, key, attempt))
             .when((kind == "number") & _luhn(F.regexp_replace(value, "[ -]", "")), checked)
             .otherwise(digits)
         )
+        return F.when(kind == "email", email).when(kind == "name", _name(value, key, attempt)).otherwise(F.concat(same_length, apart, more))
 
-    return let(_digest(key, kind, value, attempt.cast("string")), with_digest)
+    return let(_digest(key, kind, value, F.lit(str(attempt))), with_digest)
 
 
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     """Distinct (value) in lower case -> value and surrogate, all of them different and none of them a real value."""
     open_ = frozen(values.select("value", _kind_of_canonical(F.col("value")).alias("kind")))
     real, done = open_.select(F.col("value").alias("real")), None
-    for attempt in range(ATTEMPTS):
-        made = open_.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), key, F.lit(attempt)))
+    for attempt in count():
+        made = open_.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), key, attempt))
         # Compared in lower case, like the values.
         taken = real if done is None else real.union(done.select(F.lower("surrogate")))
         rank = F.row_number().over(Window.partitionBy(F.lower("surrogate")).orderBy("value"))
@@ -172,7 +189,6 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         open_ = tried.where("not free").select("value", "kind")
         if open_.isEmpty():
             return done
-    raise ValueError("there are more values of one format than surrogates for it")
 
 
 def _kind_of_canonical(value: Column) -> Column:

@@ -253,3 +253,15 @@ def test_different_values_stay_different(spark):
     values = spark.range(3000).select(F.format_string("555-%03d-%04d", F.col("id") % 10, F.col("id")).alias("value"))
     made = surrogates.surrogate_table(values, "key")
     assert made.select("surrogate").distinct().count() == 3000 and made.join(values.withColumnRenamed("value", "surrogate"), "surrogate").count() == 0
+
+
+def test_surrogates_never_run_out(spark):
+    # Invented: every number of one short format, every one-letter address of a host, and very many surnames.
+    phones = spark.range(10_000).select(F.format_string("+1 %02d %02d", F.floor(F.col("id") / 100), F.col("id") % 100).alias("value"))
+    mails = spark.range(26).select(F.concat(F.char(97 + F.col("id")), F.lit("@x.org")).alias("value"))
+    made = surrogates.surrogate_table(phones.union(mails), "key")
+    assert made.count() == made.select("surrogate").distinct().count() == 10_026
+    assert made.join(phones.withColumnRenamed("value", "surrogate"), "surrogate").isEmpty()
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    people = spark.range(140_000).select(F.concat(F.lit("Mr Q"), letters).alias("text"))
+    assert surrogates.with_surrogates(people, "key").select("text").distinct().count() == 140_000
