@@ -2,13 +2,14 @@
 
 Detected are e-mail addresses, phone numbers, IP addresses, card and account
 numbers, social security numbers, secrets in hexadecimal, and names after a
-form of address.  A value's surrogate follows from a secret key alone, so a
+form of address, with every other mention of their words in the same text.  A value's surrogate follows from a secret key alone, so a
 value reads the same wherever it occurs, in any letter case, and can't be
 guessed back without the key.  Digits stay digits, and Latin, Cyrillic and Greek
 letters stay letters of their script; a card number keeps its valid check digit, an address its domain's
 ending, a name the gender of its form of address.
 
-Surrogates are made once for each distinct value of the corpus and checked: a
+Surrogates are made once for each distinct value of the corpus, for names once for
+each word, so that a surname alone still refers to the same person.  They are checked: a
 value whose surrogate is another's, or is itself found in the corpus, gets the
 next one, so different values stay different.  Later ones are longer, so that
 they never run out: names have more syllables, and what finds no surrogate of its
@@ -49,13 +50,17 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # What every pattern needs: most texts have none of it and are passed over quickly.
 MAYBE = f"[0-9@]|[{''.join({t[0] for t in MEN + WOMEN})}](?:{'|'.join(t[1:] for t in MEN + WOMEN)})[. ]"
 
-# Surrogate names are spelled from these: beginnings, middles, and endings of a man's and a woman's surname.
+TITLED = rf"\A(?:{'|'.join(MEN + WOMEN)})\.? "
+HERS = rf"\A(?:{'|'.join(WOMEN)})\.? "
+LETTER = r"[\p{L}\p{M}]"
+
+# Surrogate names are spelled from these: beginnings, middles, and endings of a man's surname; `_hers` makes a woman's of it.
 LATIN = (("Bar", "Cal", "Dor", "Fen", "Gar", "Hol", "Kes", "Lin", "Mar", "Nor", "Pel", "Ros", "Sel", "Tar", "Vel", "Wes"),
-         ("a", "be", "de", "ga", "ki", "la", "mo", "ne", "ra", "ri", "so", "ta", "vi", "we", "ya", "zo"), ("man", "well"), ("man", "well"))
+         ("a", "be", "de", "ga", "ki", "la", "mo", "ne", "ra", "ri", "so", "ta", "vi", "we", "ya", "zo"), ("man", "well"))
 CYRILLIC = (("Бар", "Вел", "Гор", "Дор", "Зим", "Кар", "Лад", "Мар", "Нев", "Пет", "Рос", "Сав", "Тар", "Фед", "Чер", "Яс"),
-            ("а", "бе", "ва", "го", "де", "ко", "ла", "ме", "ни", "па", "ро", "са", "та", "фи", "ча", "ше"), ("нов", "ков"), ("нова", "кова"))
+            ("а", "бе", "ва", "го", "де", "ко", "ла", "ме", "ни", "па", "ро", "са", "та", "фи", "ча", "ше"), ("нов", "ков"))
 GREEK = (("Βαρ", "Γαλ", "Δορ", "Ζαν", "Θεο", "Καρ", "Λαμ", "Μαρ", "Νικ", "Παπ", "Ραλ", "Σαρ", "Ταρ", "Φιλ", "Χαρ", "Ψαρ"),
-         ("α", "βε", "γο", "δι", "κα", "λο", "με", "νι", "πο", "ρα", "σι", "τα", "φο", "χα", "ψι", "ζα"), ("κης", "δης"), ("κη", "δη"))
+         ("α", "βε", "γο", "δι", "κα", "λο", "με", "νι", "πο", "ρα", "σι", "τα", "φο", "χα", "ψι", "ζα"), ("κης", "δης"))
 # How many surrogates of its own length a value tries.
 SAME_LENGTH = 4
 
@@ -65,13 +70,47 @@ def entities(text: Column) -> Column:
     return F.when(text.rlike(MAYBE), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
 
 
+def _name_words(found: Column) -> Column:
+    """The words of the names among found values, without their forms of address."""
+    names = F.filter(found, lambda v: v.rlike(TITLED))
+    return F.array_distinct(F.flatten(F.transform(names, lambda v: F.slice(F.split(v, " "), 2, 2))))
+
+
+def _values(found: Column) -> Column:
+    """What needs a surrogate: found values as they are, names by word."""
+    return F.array_distinct(F.transform(F.concat(F.filter(found, lambda v: ~v.rlike(TITLED)), _name_words(found)), _canonical))
+
+
+def _with_mentions(text: Column, words: Column) -> Column:
+    """A pattern of all personal data in a text whose names have these words.
+
+    A word that the text has in lower case too, like Brown, may begin a sentence
+    without being a name; it counts as one only inside a sentence.
+    """
+    ordinary = F.array_intersect(F.transform(words, F.lower), F.regexp_extract_all(text, F.lit(f"{LETTER}+"), F.lit(0)))
+
+    def mention(word: Column) -> Column:
+        inside = F.when(F.array_contains(ordinary, F.lower(word)), r"(?<=[\p{Ll}\p{N},;] )").otherwise("")
+        return F.concat(inside, F.lit("(?:"), F.concat_ws("|", word, F.initcap(word), F.upper(word)), F.lit(")"))
+
+    mentions = F.array_join(F.transform(words, mention), "|")
+    pattern = F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:"), mentions, F.lit(rf")(?!{LETTER})"))
+    return F.when(F.size(words) > 0, pattern).otherwise(ANY)
+
+
 def _kind(value: Column) -> Column:
-    whole = [(kind, value.rlike(rf"\A(?:{pattern})\z")) for kind, pattern in PATTERNS.items()]
+    whole = [(kind, value.rlike(rf"\A(?:{pattern})\z")) for kind, pattern in PATTERNS.items() if kind != "name"]
+    whole.append(("name", _is_word(value)))
     return reduce(lambda rest, k: F.when(k[1], F.lit(k[0])).otherwise(rest), reversed(whole), F.lit("number"))
 
 
+def _is_word(value: Column) -> Column:
+    return value.rlike(rf"\A{LETTER}+\z")
+
+
 def _canonical(value: Column) -> Column:
-    return F.lower(value)
+    """Lower case; a word's by way of upper case, which alone may change letters, like that of ß."""
+    return F.lower(F.when(_is_word(value), F.upper(value)).otherwise(value))
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -108,27 +147,28 @@ def _respelled(value: Column, digest: Column, letters: str = "abcdefghijklmnopqr
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
-def _name(value: Column, key: str, attempt: int) -> Column:
-    """Form of address and name: every word of the name has its own surrogate, so a surname alone still refers."""
-    title, words = F.split(value, " ")[0], F.slice(F.split(value, " "), 2, 2)
-    woman = title.rlike(rf"(?iu)\A(?:{'|'.join(WOMEN)})\.?\z")
-
-    def spelled(word: Column) -> Column:
-        def of(script, d):
-            starts, middles, men, women = script
-            ends = F.when(woman, F.get(F.array(*map(F.lit, women)), _draw(d, F.lit(4)) % 2)).otherwise(
-                F.get(F.array(*map(F.lit, men)), _draw(d, F.lit(4)) % 2)
-            )
-            middle = lambda i: F.get(F.array(*map(F.lit, middles)), _draw(d, F.lit(i)) % len(middles))
-            more = (middle(5 + i) for i in range(attempt))
-            return F.concat(F.get(F.array(*map(F.lit, starts)), _draw(d, F.lit(0)) % len(starts)), middle(1), middle(2), middle(3), *more, ends)
-
-        return let(
-            _digest(key, F.lit("name"), word, F.lit(str(attempt))),
-            lambda d: F.when(word.rlike(r"\p{IsCyrillic}"), of(CYRILLIC, d)).when(word.rlike(r"\p{IsGreek}"), of(GREEK, d)).otherwise(of(LATIN, d)),
-        )
+def _name(word: Column, key: str, attempt: int) -> Column:
+    """A man's surname for a word of a name."""
 
-    return F.concat_ws(" ", F.initcap(title), F.array_join(F.transform(words, spelled), " "))
+    def of(script, d):
+        starts, middles, ends = script
+        pick = lambda parts, i: F.get(F.array(*map(F.lit, parts)), _draw(d, F.lit(i)) % len(parts))
+        return F.concat(pick(starts, 0), *(pick(middles, i) for i in (1, 2, 3, *range(5, 5 + attempt))), pick(ends, 4))
+
+    return let(
+        _digest(key, F.lit("name"), word, F.lit(str(attempt))),
+        lambda d: F.when(word.rlike(r"\p{IsCyrillic}"), of(CYRILLIC, d)).when(word.rlike(r"\p{IsGreek}"), of(GREEK, d)).otherwise(of(LATIN, d)),
+    )
+
+
+def _hers(surname: Column) -> Column:
+    """A woman's form of a surrogate surname."""
+    return F.regexp_replace(F.regexp_replace(surname, "(?<=[нк]ов)$", "а"), "(?<=[κδ]η)ς$", "")
+
+
+def _his(surname: Column) -> Column:
+    """The reverse of `_hers`."""
+    return F.regexp_replace(F.regexp_replace(surname, "(?<=[нк]ов)а$", ""), "(?<=[κδ]η)$", "ς")
 
 
 def _more_digits(value: Column, key: str, attempt: int) -> Column:
@@ -171,9 +211,12 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
 
 
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
-    """Distinct (value) in lower case -> value and surrogate, all of them different and none of them a real value."""
-    open_ = frozen(values.select("value", _kind_of_canonical(F.col("value")).alias("kind")))
-    real, done = open_.select(F.col("value").alias("real")), None
+    """Distinct (value) in lower case -> value and surrogate, all of them different and none of them a real value.
+
+    Words of names have a man's surname, whose woman's form is no real value either.
+    """
+    open_ = frozen(values.select("value", _kind(F.col("value")).alias("kind")))
+    real, done = open_.select(F.explode(F.array("value", _his(F.col("value")))).alias("real")), None
     for attempt in count():
         made = open_.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), key, attempt))
         # Compared in lower case, like the values.
@@ -191,37 +234,41 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
             return done
 
 
-def _kind_of_canonical(value: Column) -> Column:
-    """Names are found by their capitals, which the lower-case value lacks."""
-    titles = "|".join(t.lower() for t in MEN + WOMEN)
-    return F.when(value.rlike(rf"\A(?:{titles})\.? "), F.lit("name")).otherwise(_kind(value))
-
-
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """docs with the personal data in `text` replaced, and `n_replaced` (named freely if docs has that column)."""
-    count, found, mark, table = (free_name(docs, n) for n in ("n_replaced", "_found", "_text_key", "_surrogates"))
+    n_replaced, found, mark, table, pattern = (
+        free_name(docs, n) for n in ("n_replaced", "_found", "_text_key", "_surrogates", "_pattern")
+    )
     marked = docs.withColumn(found, entities(F.col(text)))
     has = F.coalesce(F.size(found), F.lit(0)) > 0
-    clean = marked.where(~has).select(*docs.columns, F.lit(0).alias(count))
+    clean = marked.where(~has).select(*docs.columns, F.lit(0).alias(n_replaced))
     # A text's key is its content, so repeated rows need no ids of their own.
     texts = marked.where(has).withColumn(mark, F.sha2(text, 256))
     pairs = frozen(
-        texts.select(F.col(mark).alias("at"), F.explode(F.array_distinct(F.transform(found, _canonical))).alias("value")).distinct()
+        texts.select(F.col(mark).alias("at"), F.explode(_values(F.col(found))).alias("value")).distinct()
     )
     made = surrogate_table(pairs.select("value").distinct(), key)
     by_text = pairs.join(made, "value").groupBy("at").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias(table)
     )
 
-    def cased(value: Column) -> Column:
-        other = F.element_at(F.col(table), _canonical(value))
-        return F.when((value == F.upper(value)) & (value != F.lower(value)), F.upper(other)).otherwise(other)
+    def other(value: Column, woman: Column) -> Column:
+        made = F.element_at(F.col(table), _canonical(value))
+        made = F.when(woman, _hers(made)).otherwise(made)
+        return F.when((value == F.upper(value)) & (value != F.lower(value)), F.upper(made)).otherwise(made)
 
-    between = F.split(text, ANY, -1)
+    def replacement(value: Column, women: Column) -> Column:
+        name = F.transform(F.slice(F.split(value, " "), 2, 2), lambda word: other(word, value.rlike(HERS)))
+        return F.when(value.rlike(TITLED), F.concat_ws(" ", F.split(value, " ")[0], F.array_join(name, " "))).otherwise(
+            other(value, _is_word(value) & F.array_contains(women, _canonical(value)))
+        )
+
+    women = F.transform(_name_words(F.filter(found, lambda v: v.rlike(HERS))), _canonical)
+    joined = texts.join(by_text, F.col(mark) == F.col("at")).withColumn(pattern, _with_mentions(F.col(text), _name_words(F.col(found))))
+    all_found = F.regexp_extract_all(text, F.col(pattern), F.lit(0))
+    replacements = let(women, lambda names: F.transform(all_found, lambda v: replacement(v, names)))
     woven = F.array_join(
-        F.zip_with(between, F.transform(found, cased), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
-    )
-    replaced = texts.join(by_text, F.col(mark) == F.col("at")).select(
-        *(woven.alias(c) if c == text else F.col(c) for c in docs.columns), F.size(found).alias(count)
+        F.zip_with(F.split(text, F.col(pattern), -1), replacements, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
     )
+    replaced = joined.select(*(woven.alias(c) if c == text else F.col(c) for c in docs.columns), F.size(all_found).alias(n_replaced))
     return clean.union(replaced)

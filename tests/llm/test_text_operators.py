@@ -265,3 +265,23 @@ def test_surrogates_never_run_out(spark):
     letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
     people = spark.range(140_000).select(F.concat(F.lit("Mr Q"), letters).alias("text"))
     assert surrogates.with_surrogates(people, "key").select("text").distinct().count() == 140_000
+
+
+def test_names_are_replaced_wherever_they_are_mentioned(spark):
+    # Invented people.
+    rows = [
+        ("Mr. John Smith came. Smith said that John left, as SMITH's Smithson did.",),
+        ("Mrs Smith and Mr Brown saw a brown dog. Brown dogs bark, said Brown.",),
+        ("Госпожа Иванова пришла. Иванова ушла.",),
+        ("Herr Groß kam. GROSS ging.",),
+        ("Smith without a form of address",),
+    ]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, text string")
+    one, two, three, four, five = (r.text for r in surrogates.with_surrogates(docs, "key").orderBy("id").collect())
+    first, last = re.match(r"Mr\. (\w+) (\w+) came", one).groups()
+    assert one == f"Mr. {first} {last} came. {last} said that {first} left, as {last.upper()}'s Smithson did."
+    brown = re.search(r"Mr (\w+)", two)[1]
+    assert two == f"Mrs {last} and Mr {brown} saw a brown dog. Brown dogs bark, said {brown}."
+    woman, man = re.match(r"Госпожа (\w+ова)", three)[1], re.match(r"Herr (\w+)", four)[1]
+    assert three == f"Госпожа {woman} пришла. {woman} ушла." and four == f"Herr {man} kam. {man.upper()} ging."
+    assert five == rows[4][0] and not {first, last, brown, man} & {"John", "Smith", "Brown", "Groß"}
