@@ -1,13 +1,12 @@
 """Removes every byte inside a 200-byte string that also starts anywhere else.
 
-The repeated strings are found by prefix doubling: strings are ranked by their
-first bytes, only those with a rank in common are looked at further, and pairs
-of ranks at a growing offset rank them by longer beginnings, until a string is
-unique or past 200 bytes.  A rank is a 64-bit hash of the bytes it stands for,
-so ranks need no renumbering between rounds and mean the same in every task.
+The repeated strings are found by grouping hashes of fixed lengths: first of
+samples, then of longer parts of the strings whose samples are equal, until a
+string is unique or equal in all its 200 bytes.  A rank is the 64-bit hash of the
+bytes it stands for, so it means the same in every task.
 
 Sorting every position of the corpus would move some 20 times its size per
-round.  The first round therefore ranks sampled positions: of each 200-byte
+round.  The first round therefore groups sampled positions: of each 200-byte
 string the one whose 50 bytes have the lowest hash.  Equal strings sample the
 same place, so a string whose sample is unique is unique.  Neighbouring strings
 mostly share their sample; such a run is one row until a round has to part it.
