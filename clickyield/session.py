@@ -23,6 +23,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# The work folders that this process has named.
+_made: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/clickyield/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/clickyield/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Deletes an intermediate table that nothing reads any more; only a folder from `new_work_dir` of this process."""
+    if folder not in _made:
+        raise ValueError(f"{folder} was not made by this run")
+    _made.remove(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
