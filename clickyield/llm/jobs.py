@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.llm import edit_prints, host_rules, mixing, packing, quality_model, repeats, simhash, surrogates, token_files, url_filter
+from clickyield.llm import (
+    clusters, edit_prints, host_rules, mixing, packing, phrases, quality_model, repeats, simhash, surrogates, token_files, url_filter, whitening,
+)
 from clickyield.session import new_work_dir
 
 END_OF_DOCUMENT = 2
@@ -89,3 +91,20 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal data replaced by surrogates, and their number."""
     return surrogates.with_surrogates(table(spark, folder, "documents").select("doc_id", "text"), surrogate_key())
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place on the first 16 principal components, each of variance one."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain ten consecutive words of a benchmark item, or a whole shorter one."""
+    index = new_work_dir(spark, "phrases")
+    phrases.write_index(table(spark, folder, "documents"), index)
+    return phrases.contaminated(spark, index, table(spark, folder, "benchmark"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's nearest of eight centroids after ten rounds."""
+    return clusters.cluster(table(spark, folder, "embeddings"))
