@@ -1,17 +1,19 @@
 """Run one clickyield job from the command line.
 
     python -m clickyield partner_performance /data/marketing
-    python -m clickyield ingest_click_log /data/marketing --output /shared/out/load_summary
+    python -m clickyield ingest_click_log /data/marketing --target /shared/warehouse
+    python -m clickyield period_overall_kpis /shared/warehouse --start 2026-03-01 --end 2026-03-31 --verticals Tech Home
     spark-submit --master yarn clickyield/__main__.py overall_kpis hdfs:///data/marketing
 
-The job reads the tables under DATA_FOLDER (`<table>.parquet`).  Without
---output the first rows are printed; with it the full result is written as
-parquet to a path that must not exist yet.
+The job reads the tables under DATA_FOLDER: `<table>.parquet`, or a warehouse that
+another job stored with --target.  Without --output the first rows are printed;
+with it the full result is written as parquet to a path that must not exist yet.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,17 @@ def available_jobs() -> dict:
     return found
 
 
+# Options that some jobs take, under the names of their parameters.
+OPTIONS = {
+    "target": {"help": "folder of the warehouse or click table that the job stores into"},
+    "batch": {"help": "name of the merged batch; a batch is merged once"},
+    "work": {"help": "folder where a stream keeps its progress and output"},
+    "start": {"help": "first day of the period, e.g. 2026-02-01"},
+    "end": {"help": "last day of the period"},
+    "verticals": {"nargs": "*", "help": "verticals to report"},
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parses the command line, runs the job, prints or writes its result."""
     runnable = available_jobs()
@@ -39,10 +52,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_folder", help="folder holding the source tables as <table>.parquet")
     parser.add_argument("--output", help="write the result here as parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default 20)")
+    for name, about in OPTIONS.items():
+        parser.add_argument(f"--{name}", **about)
     args = parser.parse_args(argv)
+    given = {name: getattr(args, name) for name in OPTIONS if getattr(args, name) is not None}
+    unknown = given.keys() - inspect.signature(runnable[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no --{', --'.join(sorted(unknown))}")
 
     spark = SparkSession.builder.appName(f"clickyield-{args.job}").getOrCreate()
-    result = runnable[args.job](spark, args.data_folder)
+    result = runnable[args.job](spark, args.data_folder, **given)
     if args.output:
         result.write.parquet(args.output)
     else:

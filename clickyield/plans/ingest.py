@@ -9,7 +9,8 @@ Steps:
     (source, campaign) pair (dense ids by first click, drawn vertical and
     variant), daily traffic with estimated impressions, and daily simulated
     conversions - each an aggregate combined map-side before any join;
- 3. write the four warehouse tables and return the load summary.
+ 3. write the four warehouse tables and the quarantine, make them the folder's
+    current version in one step, and return the load summary.
 
 CSV exports (lines or files) take the same route after parsing, with
 unreadable lines quarantined as well.
@@ -17,14 +18,13 @@ unreadable lines quarantined as well.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield.functions.missing import missing_to_null
-from clickyield.operators.clicks import QUARANTINE_REASON, normalize_missing, split_clicks, with_click_time
+from clickyield.operators.clicks import QUARANTINE_REASON, normalize_missing, with_click_time
 from clickyield.operators.dimensions import (
     assign_variants,
     assign_verticals,
@@ -34,9 +34,11 @@ from clickyield.operators.dimensions import (
 )
 from clickyield.operators.numbering import number_rows
 from clickyield.operators.rollups import daily_conversions, daily_traffic
-from clickyield.session import checkpoint_root
-from clickyield.sources.click_files import bind_export_columns, read_click_csv, split_export_lines
-from clickyield.sources.warehouse import Warehouse, read_raw_warehouse, row_count_summary, write_warehouse
+from clickyield.session import checkpoint_root, new_work_dir
+from clickyield.sources.click_files import bind_export_columns, split_export_lines
+from clickyield.sources.csv_records import read_csv_records
+from clickyield.sources.versions import Stored, Version, commit, read_stored, write_whole
+from clickyield.sources.warehouse import TABLES, Warehouse, row_count_summary, type_warehouse
 
 INGEST_COLUMNS = ["click_id", "date", "utm_source", "utm_campaign", "device_type", "utm_medium", "product_price"]
 
@@ -65,32 +67,30 @@ def build_warehouse(clicks: DataFrame, seed: int = 42) -> Warehouse:
 @dataclass
 class IngestResult:
     root: str
+    version: Version
     warehouse: Warehouse
     quarantine: DataFrame
     summary: DataFrame
 
 
-def _store_split(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Writes clean clicks (ingestion columns only) and the quarantine under
-    `root` and returns both read back."""
-    clean_path = os.path.join(root, "clean_clicks.parquet")
-    quarantine_path = os.path.join(root, "quarantine.parquet")
-    clean.select(*INGEST_COLUMNS).write.mode("errorifexists").parquet(clean_path)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+def store_warehouse(clean: DataFrame, quarantine: DataFrame, root: str, seed: int) -> dict[str, Stored]:
+    """Builds and writes the warehouse tables and the quarantine; readers of `root` don't see them before a commit."""
+    wh = build_warehouse(clean, seed=seed)
+    tables = wh.tables() | {"quarantine": quarantine}
+    dated = {n: tables[n].sortWithinPartitions("date") for n in ("traffic", "conversions")}
+    return {n: write_whole(df, root, n) for n, df in (tables | dated).items()}
 
 
-def _build(spark: SparkSession, stored_clean: DataFrame, stored_quarantine: DataFrame, root: str, seed: int) -> IngestResult:
-    """Builds and writes the warehouse from stored clean clicks; returns the
-    tables read back and the load summary."""
-    write_warehouse(build_warehouse(stored_clean, seed=seed), root)
-    wh = read_raw_warehouse(spark, root)
-    summary = row_count_summary(spark, {**wh.tables(), "quarantine": stored_quarantine})
-    return IngestResult(root, wh, stored_quarantine, summary)
+def stored_warehouse(spark: SparkSession, root: str, stored: dict[str, Stored]) -> Warehouse:
+    """The four tables, typed, as written by `store_warehouse`."""
+    return type_warehouse(Warehouse(**{n: read_stored(spark, root, stored[n]) for n in TABLES}))
 
 
-def _finish(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str, seed: int) -> IngestResult:
-    return _build(spark, *_store_split(spark, clean, quarantine, root), root, seed)
+def _ingested(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str, seed: int) -> IngestResult:
+    stored = store_warehouse(clean, quarantine, root, seed)
+    version = commit(spark, root, stored)
+    tables = {n: read_stored(spark, root, t) for n, t in stored.items()}
+    return IngestResult(root, version, stored_warehouse(spark, root, stored), tables["quarantine"], row_count_summary(spark, tables))
 
 
 def _validated_clicks(raw_clicks: DataFrame) -> DataFrame:
@@ -118,59 +118,63 @@ def _validated_clicks(raw_clicks: DataFrame) -> DataFrame:
     return timed.select(*cols, F.col("event_time"), F.col("date"), status).distinct()
 
 
+def split_click_log(raw_clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean clicks, quarantine), stored once as one table partitioned by status, from one reading of the raw log."""
+    spark, validated = raw_clicks.sparkSession, _validated_clicks(raw_clicks)
+    path = new_work_dir(spark, "validated-clicks")
+    validated.write.partitionBy("status").parquet(path)
+    stored = spark.read.schema(validated.schema).parquet(path)
+    clean = stored.where(F.col("status") == "clean").select(*INGEST_COLUMNS)
+    reason = F.lit(QUARANTINE_REASON).alias("reason")
+    return clean, stored.where(F.col("status") == "quarantine").select(*raw_clicks.columns, reason)
+
+
 def ingest_clicks(spark: SparkSession, raw_clicks: DataFrame, root: str, seed: int = 42) -> IngestResult:
-    """Full refresh of the warehouse under `root` (a folder this run owns).
+    """Full refresh of the warehouse in the folder `root` from raw clicks.
 
-    The raw log is read once: validated, deduplicated and written as one
-    table partitioned by status; the clean part feeds the warehouse and the
-    quarantined part is stored with its raw columns.
+    The new tables take the place of the folder's earlier ones all at once, when
+    all of them are written.
     """
-    validated_path = os.path.join(root, "validated_clicks.parquet")
-    validated = _validated_clicks(raw_clicks)
-    validated.write.partitionBy("status").parquet(validated_path)
-    stored = spark.read.schema(validated.schema).parquet(validated_path)
-    clean = stored.where(F.col("status") == "clean").select(*INGEST_COLUMNS)
-    quarantine = stored.where(F.col("status") == "quarantine").select(
-        *raw_clicks.columns, F.lit(QUARANTINE_REASON).alias("reason")
-    )
-    return _build(spark, clean, quarantine, root, seed)
+    return _ingested(spark, *split_click_log(raw_clicks), root, seed)
 
 
 def split_export_clicks(click_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean clicks, quarantine) from raw CSV export lines.
+    """(clean clicks, quarantine) from CSV export records (file_name, line_no, line).
 
     Quarantine holds (file_name, line_no, line, reason): unreadable lines
     (broken quoting or a field count differing from the header's) and lines
     with a malformed timestamp.  Lines repeating a click_id keep the first
     by (file_name, line_no).
+
+    The lines are parsed once, into a stored table that keeps the text of those
+    that may be quarantined.
     """
-    split = split_export_lines(click_files)
-    unreadable = split.where(F.col("status") != "ok").select(
-        "file_name", "line_no", "line", F.lit("unreadable_line").alias("reason")
-    )
-    rows = bind_export_columns(split)
-    keyed = rows.where(F.col("click_id").isNotNull())
-    first = keyed.groupBy("click_id").agg(F.min(F.struct(*[c for c in rows.columns if c != "click_id"])).alias("_r"))
-    deduped = first.select("click_id", "_r.*").unionByName(rows.where(F.col("click_id").isNull()))
-    timed = with_click_time(deduped)
-    clean = normalize_missing(timed.where(~F.col("malformed")).drop("malformed"))
-    lines = click_files.select("file_name", "line_no", "line")
-    malformed = timed.where(F.col("malformed")).select("file_name", "line_no").join(
-        lines, ["file_name", "line_no"], "inner"
-    ).select("file_name", "line_no", "line", F.lit(QUARANTINE_REASON).alias("reason"))
-    return clean, unreadable.unionByName(malformed)
+    spark = click_files.sparkSession
+    timed = with_click_time(bind_export_columns(split_export_lines(click_files)))
+    suspect = (F.col("status") != "ok") | F.col("malformed")
+    path = new_work_dir(spark, "export-lines")
+    timed.withColumn("line", F.when(suspect, F.col("line"))).write.parquet(path)
+    rows = spark.read.parquet(path)
+    readable = rows.where(F.col("status") == "ok").drop("status")
+    rest = F.struct(*(c for c in readable.columns if c != "click_id"))
+    # A line without an id is a click of its own.
+    own = F.when(F.col("click_id").isNull(), F.struct("file_name", "line_no"))
+    first = readable.groupBy("click_id", own.alias("own")).agg(F.min(rest).alias("first")).select("click_id", "first.*")
+    reported = ["file_name", "line_no", "line"]
+    unreadable = rows.where(F.col("status") != "ok").select(*reported, F.lit("unreadable_line").alias("reason"))
+    malformed = first.where("malformed").select(*reported, F.lit(QUARANTINE_REASON).alias("reason"))
+    return normalize_missing(first.where("not malformed").drop("malformed", "line")), unreadable.unionByName(malformed)
 
 
 def ingest_click_exports(spark: SparkSession, click_files: DataFrame, root: str, seed: int = 42) -> IngestResult:
-    """Full refresh of the warehouse under `root` from raw CSV export lines."""
+    """Full refresh of the warehouse in the folder `root` from CSV export records (file_name, line_no, line)."""
     clean, quarantine = split_export_clicks(click_files)
-    return _finish(spark, clean, quarantine, root, seed)
+    # Read several times: once for each dimension and rollup.
+    path = new_work_dir(spark, "export-clicks")
+    clean.select(*INGEST_COLUMNS).write.parquet(path)
+    return _ingested(spark, spark.read.parquet(path), quarantine, root, seed)
 
 
 def ingest_click_csv(spark: SparkSession, path: str, root: str, seed: int = 42) -> IngestResult:
-    """Full refresh of the warehouse under `root` from CSV export files under
-    `path` (each file bound by its own header).  Unreadable lines are skipped
-    by the reader; malformed timestamps are quarantined as for the click log."""
-    rows = read_click_csv(spark, path).drop("file_name")
-    clean, quarantine = split_clicks(rows, [c for c in INGEST_COLUMNS if c != "date"])
-    return _finish(spark, clean, quarantine, root, seed)
+    """Full refresh of the warehouse in the folder `root` from the CSV export files under `path`, each with its own header."""
+    return ingest_click_exports(spark, read_csv_records(spark, path), root, seed)

@@ -1,9 +1,11 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the source
 tables (`<root>/<table>.parquet`) and returns the job's result DataFrame.
 
-Jobs that store results (ingestion, loads, master merges, quarantine,
-reports) write under a new folder in the session's shared checkpoint folder
-(see clickyield.session) and return what they stored, read back.
+Jobs that load a warehouse (ingestion, loads, master merges, the nightly
+refresh) take its folder as `target` and replace what it holds in one step; every
+other job reads such a folder like one of plain tables.  Without a target they use
+one under the session's shared folder (see clickyield.session), always the same.
+Quarantines and reports go to a new folder each time.
 
 KPI jobs aggregate the campaign-day fact rollup (operators.fact.fact_rollup),
 which equals the row-level fact's sums without materialising the repeated
@@ -29,16 +31,20 @@ from clickyield.operators import quality as qa
 from clickyield.operators import reach
 from clickyield.operators import rollups
 from clickyield.plans import dashboard as dash
+from clickyield.plans import exports
 from clickyield.plans import incremental
 from clickyield.plans import ingest as ing
+from clickyield.plans import refresh
 from clickyield.plans import report as rpt
-from clickyield.session import checkpoint_root, new_work_dir
+from clickyield.session import checkpoint_root, default_target, new_work_dir
 from clickyield.sources import click_files as cf
 from clickyield.sources import warehouse as whs
 from clickyield.sources.reports import write_report
+from clickyield.sources.csv_records import read_csv_records
 from clickyield.sources.tables import read_click_log, read_table
+from clickyield.sources.versions import current_version, update_table
 
-# The dashboard's example selection: February and March 2026, Tech and Home.
+# The selection of the dashboard's jobs unless they are given another: February and March 2026, Tech and Home.
 PERIOD_START = "2026-02-01"
 PERIOD_END = "2026-03-31"
 PERIOD_VERTICALS = ["Tech", "Home"]
@@ -167,22 +173,29 @@ def approx_top_sources(spark: SparkSession, root: str) -> DataFrame:
     return reach.top_sources(_clean(spark, root, ["utm_source"]), 10)
 
 
-def ingest_click_log(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh of the warehouse from the click log; returns the load summary."""
-    result = ing.ingest_clicks(spark, read_click_log(spark, root), new_work_dir(spark, "ingest"))
-    return result.summary
+def _ingest_clicks(spark: SparkSession, root: str, target: str | None) -> ing.IngestResult:
+    return ing.ingest_clicks(spark, read_click_log(spark, root), target or default_target(spark, "warehouse"))
 
 
-def click_log_partner_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Ingests the click log into a new warehouse, then reports partner performance from it."""
-    result = ing.ingest_clicks(spark, read_click_log(spark, root), new_work_dir(spark, "ingest"))
-    return kpis.partner_performance(fct.fact_rollup(whs.type_warehouse(result.warehouse)))
+def ingest_click_log(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Full refresh of the warehouse in `target` from the click log; returns the load summary."""
+    return _ingest_clicks(spark, root, target).summary
 
 
-def click_log_overall_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Ingests the click log into a new warehouse, then reports the headline totals and KPIs."""
-    result = ing.ingest_clicks(spark, read_click_log(spark, root), new_work_dir(spark, "ingest"))
-    return kpis.overall_kpis(fct.fact_rollup(whs.type_warehouse(result.warehouse)))
+def click_log_partner_performance(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Ingests the click log into a warehouse, then reports partner performance from it."""
+    return kpis.partner_performance(fct.fact_rollup(_ingest_clicks(spark, root, target).warehouse))
+
+
+def click_log_overall_kpis(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Ingests the click log into a warehouse, then reports the headline totals and KPIs."""
+    return kpis.overall_kpis(fct.fact_rollup(_ingest_clicks(spark, root, target).warehouse))
+
+
+def refresh_reporting_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Nightly refresh: ingests the click log, builds every reporting table from the stored warehouse and
+    returns rows, clicks, orders and revenue of each table, so that they can be reconciled."""
+    return refresh.refresh_reporting_tables(spark, read_click_log(spark, root), target or default_target(spark, "warehouse"))
 
 
 def read_click_files(spark: SparkSession, root: str) -> DataFrame:
@@ -194,48 +207,68 @@ def _click_files_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "click_files")
 
 
-def ingest_click_files(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh of the warehouse from raw CSV export lines; returns the load summary."""
-    lines = _click_files_table(spark, root)
-    return ing.ingest_click_exports(spark, lines, new_work_dir(spark, "ingest-files")).summary
+def _ingest_lines(spark: SparkSession, root: str, target: str | None) -> ing.IngestResult:
+    return ing.ingest_click_exports(spark, _click_files_table(spark, root), target or default_target(spark, "warehouse"))
 
 
-def ingest_click_files_partner_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Ingests the CSV exports into a new warehouse, then reports partner performance."""
-    lines = _click_files_table(spark, root)
-    result = ing.ingest_click_exports(spark, lines, new_work_dir(spark, "ingest-files"))
-    return kpis.partner_performance(fct.fact_rollup(whs.type_warehouse(result.warehouse)))
+def ingest_click_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Full refresh of the warehouse in `target` from raw CSV export lines; returns the load summary."""
+    return _ingest_lines(spark, root, target).summary
 
 
-def upsert_partners_from_clicks(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the merged partner master to a new folder and returns it."""
-    merged = masters.upsert_partners(read_table(spark, root, "partners"), _clean(spark, root, ["utm_source"]))
-    path = os.path.join(new_work_dir(spark, "partners"), "partners.parquet")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+def ingest_click_files_partner_performance(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Ingests the CSV exports into a warehouse, then reports partner performance."""
+    return kpis.partner_performance(fct.fact_rollup(_ingest_lines(spark, root, target).warehouse))
 
 
-def upsert_campaigns_from_clicks(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the merged campaign master to a new folder and returns it."""
-    merged = masters.upsert_campaigns(
-        read_table(spark, root, "campaigns"), read_table(spark, root, "partners"), _clean(spark, root, _KEY_COLUMNS)
-    )
-    path = os.path.join(new_work_dir(spark, "campaigns"), "campaigns.parquet")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+def ingest_click_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Full refresh of the warehouse in `target` from the CSV export files in the folder `root`; returns the load summary."""
+    return ing.ingest_click_csv(spark, root, target or default_target(spark, "warehouse")).summary
+
+
+def load_export_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads CSV exports, given as lines, into the click table in `target`, each file once; returns line counts per file.
+
+    Without a target the clicks go to a new folder, so every file is loaded.
+    """
+    return exports.load_exports(spark, _click_files_table(spark, root), target or new_work_dir(spark, "export-clicks"))
+
+
+def load_csv_files(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """`load_export_files` for a folder of CSV files."""
+    return exports.load_exports(spark, read_csv_records(spark, root), target)
+
+
+def upsert_partners_from_clicks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merges the click log's sources into the partner master and returns it.
+
+    With a `target` warehouse its own partners are extended, else the data folder's.
+    """
+    partners = read_table(spark, target or root, "partners")
+    merged = masters.upsert_partners(partners, _clean(spark, root, ["utm_source"]))
+    return update_table(spark, target or default_target(spark, "masters"), "partners", merged)
+
+
+def upsert_campaigns_from_clicks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merges the click log's source and campaign pairs into the campaign master and returns it.
+
+    With a `target` warehouse its own masters are used, else the data folder's.
+    """
+    wh = whs.read_raw_warehouse(spark, target or root)
+    merged = masters.upsert_campaigns(wh.campaigns, wh.partners, _clean(spark, root, _KEY_COLUMNS))
+    return update_table(spark, target or default_target(spark, "masters"), "campaigns", merged)
 
 
-def merge_ingested_traffic(spark: SparkSession, root: str, warehouse: str | None = None, batch: str = "click_log") -> DataFrame:
+def merge_ingested_traffic(spark: SparkSession, root: str, target: str | None = None, batch: str = "click_log") -> DataFrame:
     """Folds the click log into a stored warehouse; returns per-table (existing_rows, added_rows, n_rows).
 
-    `warehouse` is one stored by date; without it the folder's own tables are
-    first stored that way.
+    Without a `target` warehouse, or where it has no version yet, the data folder's own tables are stored there first.
     """
-    if warehouse is None:
-        warehouse = new_work_dir(spark, "merge")
-        whs.write_warehouse(whs.read_raw_warehouse(spark, root), warehouse, partition_by_date=True)
+    target = target or new_work_dir(spark, "merge")
+    if current_version(spark, target) is None:
+        whs.write_warehouse(whs.read_raw_warehouse(spark, root), target, partition_by_date=True)
     clean = _clean_once(spark, root, [*_TRAFFIC_COLUMNS, "product_price"])
-    return incremental.merge_and_store(spark, warehouse, clean, batch)
+    return incremental.merge_and_store(spark, target, clean, batch)
 
 
 # ---------------------------------------------------------------- warehouse
@@ -256,18 +289,19 @@ def _perf(spark: SparkSession, root: str) -> DataFrame:
     return kpis.partner_performance(_rollup(spark, root))
 
 
-def _period_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return fct.filter_fact(_rollup(spark, root), PERIOD_START, PERIOD_END, PERIOD_VERTICALS)
+def _period_rollup(spark: SparkSession, root: str, start: str, end: str, verticals: list[str]) -> DataFrame:
+    return fct.filter_fact(_rollup(spark, root), start, end, verticals)
 
 
-def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Types a warehouse given in either layout and stores it as analytics input; returns row counts."""
-    return whs.load_warehouse(spark, root, new_work_dir(spark, "warehouse"))
+def load_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Types a warehouse given in either layout and stores it in `target` as analytics input; returns row counts."""
+    return whs.load_warehouse(spark, root, target or default_target(spark, "warehouse"))
 
 
 def join_conversions(spark: SparkSession, root: str) -> DataFrame:
     """Traffic rows with their campaign-day conversions attached, values as stored."""
-    return fct.join_conversions(read_table(spark, root, "traffic"), read_table(spark, root, "conversions")).select(
+    wh = whs.read_raw_warehouse(spark, root)
+    return fct.join_conversions(wh.traffic, wh.conversions).select(
         "traffic_id", "campaign_id", "date", "device_type", "channel", "impressions", "clicks",
         "conversion_id", "orders", "revenue", "commission_paid",
     )
@@ -339,14 +373,14 @@ def attribution_gap(spark: SparkSession, root: str) -> DataFrame:
     return fct.attribution_gap(_wh(spark, root))
 
 
-def filter_fact_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows within the dashboard's example date range."""
-    return fct.filter_dates(_fact(spark, root), PERIOD_START, PERIOD_END)
+def filter_fact_dates(spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Fact rows within a date range."""
+    return fct.filter_dates(_fact(spark, root), start, end)
 
 
-def filter_fact_verticals(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows of the dashboard's example verticals."""
-    return fct.filter_verticals(_fact(spark, root), PERIOD_VERTICALS)
+def filter_fact_verticals(spark: SparkSession, root: str, verticals: list[str] = PERIOD_VERTICALS) -> DataFrame:
+    """Fact rows of the listed verticals."""
+    return fct.filter_verticals(_fact(spark, root), verticals)
 
 
 def underperformers(spark: SparkSession, root: str) -> DataFrame:
@@ -429,29 +463,39 @@ def dedupe_conversion_loads(spark: SparkSession, root: str) -> DataFrame:
     return qa.dedupe_conversion_loads(read_table(spark, root, "conversions"))
 
 
-def period_partner_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Partner performance for the dashboard's example dates and verticals."""
-    return kpis.partner_performance(_period_rollup(spark, root))
+def period_partner_performance(
+    spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END, verticals: list[str] = PERIOD_VERTICALS
+) -> DataFrame:
+    """Partner performance for a date range and a list of verticals."""
+    return kpis.partner_performance(_period_rollup(spark, root, start, end, verticals))
 
 
-def period_overall_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Headline totals and KPIs for the dashboard's example dates and verticals."""
-    return kpis.overall_kpis(_period_rollup(spark, root))
+def period_overall_kpis(
+    spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END, verticals: list[str] = PERIOD_VERTICALS
+) -> DataFrame:
+    """Headline totals and KPIs for a date range and a list of verticals."""
+    return kpis.overall_kpis(_period_rollup(spark, root, start, end, verticals))
 
 
-def period_variant_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Variant comparison for the dashboard's example dates and verticals."""
-    return kpis.variant_performance(_period_rollup(spark, root))
+def period_variant_performance(
+    spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END, verticals: list[str] = PERIOD_VERTICALS
+) -> DataFrame:
+    """Variant comparison for a date range and a list of verticals."""
+    return kpis.variant_performance(_period_rollup(spark, root, start, end, verticals))
 
 
-def period_daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Daily revenue and commission for the dashboard's example dates and verticals."""
-    return kpis.daily_trend(_period_rollup(spark, root))
+def period_daily_trend(
+    spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END, verticals: list[str] = PERIOD_VERTICALS
+) -> DataFrame:
+    """Daily revenue and commission for a date range and a list of verticals."""
+    return kpis.daily_trend(_period_rollup(spark, root, start, end, verticals))
 
 
-def period_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def period_quality_report(
+    spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END, verticals: list[str] = PERIOD_VERTICALS
+) -> DataFrame:
     """The quality report over the dashboard's filtered fact."""
-    rows = fct.filter_fact(_fact(spark, root), PERIOD_START, PERIOD_END, PERIOD_VERTICALS)
+    rows = fct.filter_fact(_fact(spark, root), start, end, verticals)
     return qa.quality_report(rows)
 
 
@@ -491,9 +535,11 @@ def console_summary(spark: SparkSession, root: str) -> DataFrame:
     return rpt.console_summary(spark, fact, _materialized(kpis.partner_performance(fct.fact_rollup(wh))))
 
 
-def dashboard_view(spark: SparkSession, root: str) -> DataFrame:
-    """Every dashboard panel for the example dates and verticals, as (panel, key, payload) rows."""
-    return dash.dashboard_view(_wh(spark, root), PERIOD_START, PERIOD_END, PERIOD_VERTICALS)
+def dashboard_view(
+    spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END, verticals: list[str] = PERIOD_VERTICALS
+) -> DataFrame:
+    """Every dashboard panel for a date range and a list of verticals, as (panel, key, payload) rows."""
+    return dash.dashboard_view(_wh(spark, root), start, end, verticals)
 
 
 def campaign_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,11 @@ and each wanted column is looked up by its position in that file's header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield.functions.missing import missing_to_null
+from clickyield.sources.csv_records import read_csv_records
 
 # One CSV field: a quoted field whose inner quotes are doubled, or an unquoted
 # run without commas or quotes.  Lines are read with a comma put in front, so
@@ -98,10 +99,12 @@ def _bind(name: str, dtype: str) -> F.Column:
 
 
 def bind_export_columns(split: DataFrame) -> DataFrame:
-    """Typed click rows from readable split lines, columns bound by header name."""
-    return split.where(F.col("status") == "ok").select(
-        "file_name", "line_no", *[_bind(n, t) for n, t in EXPORT_COLUMNS.items()]
-    )
+    """Split lines with typed columns bound by header name in place of their header and fields.
+
+    An unreadable line has NULL in all of them.
+    """
+    readable = split.withColumn("fields", F.when(F.col("status") == "ok", F.col("fields")))
+    return readable.select("file_name", "line_no", "line", "status", *[_bind(n, t) for n, t in EXPORT_COLUMNS.items()])
 
 
 def read_click_exports(click_files: DataFrame) -> DataFrame:
@@ -110,39 +113,14 @@ def read_click_exports(click_files: DataFrame) -> DataFrame:
     Missing tokens become NULL; other text is kept exactly.  click_id is read
     as an integer, product_price as a number, timestamp stays text.
     """
-    return bind_export_columns(split_export_lines(click_files))
+    rows = bind_export_columns(split_export_lines(click_files))
+    return rows.where(F.col("status") == "ok").drop("line", "status")
 
 
-def read_click_csv(spark, path: str, salt_buckets: int = 16) -> DataFrame:
-    """Typed click rows from CSV export files under `path`, each file bound by
-    its own header.
+def read_click_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed click rows from the CSV export files under `path`, each file bound by its own header.
 
     Spark's CSV reader applies the first file's header to every file by
-    position, so files whose columns come in different orders would be
-    misread.  Instead the files are read as text lines; the header line of
-    each file is recognised by naming click_id and utm_source; every other
-    non-blank line is split and bound by its file's header.  Returns
-    file_name plus the EXPORT_COLUMNS; unreadable lines give no row.  Reading
-    by line means a quoted field may hold commas and doubled quotes but not a
-    line break (such a record reads as two unreadable lines).
+    position, so files whose columns come in different orders would be misread.
     """
-    text = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
-    fields = _split_fields(F.col("line"))
-    is_header = F.array_contains(fields, "click_id") & F.array_contains(fields, "utm_source")
-    headers = text.where(is_header).select(
-        F.col("file_name").alias("_file"),
-        fields.alias("header"),
-        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"),
-    )
-    data = text.where(~is_header & (F.col("line") != "")).withColumn(
-        "_salt", F.pmod(F.xxhash64("line"), F.lit(salt_buckets)).cast("int")
-    )
-    cond = (data["file_name"] == headers["_file"]) & (data["_salt"] == headers["_salt"])
-    joined = data.join(headers, cond, "inner").drop("_file", "_salt")
-    well_formed = _well_formed(F.col("line"))
-    split = joined.select(
-        "file_name",
-        "header",
-        F.when(well_formed, fields).alias("fields"),
-    ).where(F.size(F.col("fields")) == F.size(F.col("header")))
-    return split.select("file_name", *[_bind(n, t) for n, t in EXPORT_COLUMNS.items()])
+    return read_click_exports(read_csv_records(spark, path))

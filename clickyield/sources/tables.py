@@ -1,20 +1,15 @@
-"""Reading the source tables of a data folder (one parquet dataset per table)."""
+"""Reading the tables of a data folder: `<root>/<table>.parquet`, or the folder's current version if it has versions."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-
-def table_path(root: str, name: str) -> str:
-    """The path of table `name` under a data folder."""
-    return os.path.join(root, f"{name}.parquet")
+from clickyield.sources.versions import read_tables
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table `name` of a data folder, as stored."""
-    return spark.read.parquet(table_path(root, name))
+    return read_tables(spark, root, [name])[name]
 
 
 def read_click_log(spark: SparkSession, root: str) -> DataFrame:

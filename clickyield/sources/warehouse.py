@@ -8,7 +8,6 @@ column name, types every column, and holds money as DECIMAL(18,6).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickyield.functions.money import to_money
 from clickyield.sources import schemas as S
-from clickyield.sources.tables import read_table
+from clickyield.sources.versions import Version, read_tables, replace_tables
 
 TABLES = ("partners", "campaigns", "traffic", "conversions")
 
@@ -79,8 +78,8 @@ def type_warehouse(wh: Warehouse) -> Warehouse:
 
 
 def read_raw_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The four tables exactly as stored (no typing)."""
-    return Warehouse(*(read_table(spark, root, t) for t in TABLES))
+    """The four tables exactly as stored (no typing), all of one version."""
+    return Warehouse(**read_tables(spark, root, TABLES))
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -88,21 +87,17 @@ def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return type_warehouse(read_raw_warehouse(spark, root))
 
 
-def write_warehouse(wh: Warehouse, root: str, mode: str = "errorifexists", partition_by_date: bool = False) -> None:
-    """Store the four tables as `<root>/<table>.parquet`.
+def write_warehouse(wh: Warehouse, root: str, partition_by_date: bool = False, **more: DataFrame) -> Version:
+    """Stores the four tables, and any `more`, as the folder's new version, replacing earlier ones.
 
     Traffic and conversions are sorted by date within each file, so parquet
     row-group statistics let date filters skip data; partition_by_date=True
     also lays them out in date folders, which pays off once each day holds
-    many row groups.  Pass mode="overwrite" only for a folder this process owns.
+    many row groups, and lets merges rewrite only the dates they change.
     """
-    for name, df in wh.tables().items():
-        if name in ("traffic", "conversions"):
-            df = df.sortWithinPartitions("date")
-        writer = df.write.mode(mode)
-        if partition_by_date and name in ("traffic", "conversions"):
-            writer = writer.partitionBy("date")
-        writer.parquet(os.path.join(root, f"{name}.parquet"))
+    dated = ("traffic", "conversions")
+    tables = {n: df.sortWithinPartitions("date") if n in dated and not partition_by_date else df for n, df in wh.tables().items()}
+    return replace_tables(wh.partners.sparkSession, root, tables | more, dated if partition_by_date else ())
 
 
 def row_count_summary(spark: SparkSession, counts: dict[str, DataFrame]) -> DataFrame:
@@ -115,15 +110,11 @@ def row_count_summary(spark: SparkSession, counts: dict[str, DataFrame]) -> Data
     return out
 
 
-def load_warehouse(
-    spark: SparkSession, source_root: str, target_root: str, mode: str = "errorifexists"
-) -> DataFrame:
-    """Read a warehouse in either layout, type it, store it at target_root and
-    return the stored row counts per table (read back from storage).
+def load_warehouse(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
+    """Read a warehouse in either layout, type it, store it at target_root in place
+    of earlier versions and return the stored row counts per table (read back from storage).
 
     Nothing is deduplicated or repaired: repeats and orphans are stored too.
     """
-    wh = read_warehouse(spark, source_root)
-    write_warehouse(wh, target_root, mode=mode)
-    stored = read_raw_warehouse(spark, target_root)
-    return row_count_summary(spark, stored.tables())
+    write_warehouse(read_warehouse(spark, source_root), target_root)
+    return row_count_summary(spark, read_raw_warehouse(spark, target_root).tables())

@@ -28,15 +28,19 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
 def test_ingest_csv_files(spark, tmp_path):
     from clickyield.plans.ingest import ingest_click_csv
 
-    # Made-up export file for the test; click 1 is exported twice.
+    # Made-up export file for the test; click 1 is exported twice with different prices, click 4 names a campaign
+    # over two lines, and the last line is short.
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text(
         "click_id,timestamp,utm_source,utm_campaign,device_type,utm_medium,product_price\n"
         "1,2026-01-01 10:00:00,alpha,spring,Mobile,cpc,10.5\n"
-        "1,2026-01-01 10:00:00,alpha,spring,Mobile,cpc,10.5\n"
+        "1,2026-01-01 10:00:00,alpha,spring,Mobile,cpc,11.5\n"
         "2,2026-02-30 11:00:00,beta,summer,Desktop,email,3\n"
         "3,2026-01-01 12:00:00,beta,summer,Desktop,email,4\n"
+        '4,2026-01-01 12:00:00,beta,"summer\nsale",Desktop,email,4\n'
+        "5,2026-01-01 12:00:00,beta\n"
     )
     result = ingest_click_csv(spark, str(tmp_path / "in"), str(tmp_path / "wh"))
     counts = {r.table: r.n_rows for r in result.summary.collect()}
-    assert counts == {"partners": 2, "campaigns": 2, "traffic": 2, "conversions": 2, "quarantine": 1}
+    assert counts == {"partners": 2, "campaigns": 3, "traffic": 3, "conversions": 3, "quarantine": 2}
+    assert result.warehouse.traffic.agg({"clicks": "sum"}).first()[0] == 3

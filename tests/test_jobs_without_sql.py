@@ -3,7 +3,6 @@ approximate reach against exact counts, the incremental merge, master-data
 merges run twice, and the report, console and dashboard tables."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from clickyield.operators import clicks as clk
 from clickyield.operators import masters
 from clickyield.plans import incremental, jobs
 from clickyield.sources.tables import read_click_log, read_table
+from clickyield.sources.versions import current_version
 from clickyield.operators.fact import fact_rollup
 from clickyield.sources.warehouse import Warehouse, read_warehouse, write_warehouse
 from support import data_dir
@@ -73,7 +73,7 @@ def test_merge_adds_each_click_once(spark, tmp_path):
         "event_time timestamp_ntz, date date",
     )
     total = lambda: fact_rollup(read_warehouse(spark, root)).agg(F.sum("clicks")).first()[0]
-    untouched = lambda: sorted(os.listdir(os.path.join(root, "traffic.parquet", "date=2026-01-01")))
+    untouched = lambda: current_version(spark, root).tables["traffic"].parts["2026-01-01"]
     files = untouched()
     assert total() == 30
     incremental.merge_and_store(spark, root, clicks, "first")
