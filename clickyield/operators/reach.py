@@ -1,8 +1,8 @@
 """Reach and volume per traffic source on very large click logs.
 
-Both use mergeable aggregates: HyperLogLog++ sketches for distinct shoppers
-and sessions, and exact counts combined map-side, so a source holding a third
-of all clicks costs one partial row per map task.
+Distinct shoppers are counted with sketches, which can be merged: a source holding a third
+of all clicks costs one partial row per map task, and sketches that are stored by day
+answer for any period without reading the clicks again.
 """
 
 from __future__ import annotations
@@ -10,15 +10,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# 2^12 buckets: a standard error of 1.6%, in at most 4 KB.
+SKETCH_BITS = 12
 
 
-def source_reach(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(utm_source, clicks, users, sessions): exact clicks, approximate
-    distinct user and session ids (relative standard deviation `rsd`)."""
-    return clicks.where(F.col("utm_source").isNotNull()).groupBy("utm_source").agg(
-        F.count(F.lit(1)).cast("bigint").alias("clicks"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"),
-        F.approx_count_distinct("session_id", rsd).cast("bigint").alias("sessions"),
+def _by_source(clicks: DataFrame, *keys: str):
+    return clicks.where(F.col("utm_source").isNotNull()).groupBy("utm_source", *keys)
+
+
+def source_reach(clicks: DataFrame) -> DataFrame:
+    """(utm_source, clicks, users, sessions): exact clicks, approximate distinct user and session ids."""
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)).cast("bigint")
+    return _by_source(clicks).agg(
+        F.count(F.lit(1)).cast("bigint").alias("clicks"), distinct("user_id").alias("users"), distinct("session_id").alias("sessions")
+    )
+
+
+def daily_reach(clicks: DataFrame) -> DataFrame:
+    """(utm_source, date, clicks, shoppers): a source's clicks of a day and a sketch of its shoppers."""
+    return _by_source(clicks.where(F.col("date").isNotNull()), "date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("clicks"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("shoppers")
+    )
+
+
+def rolling_reach(daily: DataFrame, days: int = 28) -> DataFrame:
+    """(utm_source, date, clicks, users_<days>): distinct shoppers of the `days` calendar days ending on each date, from daily sketches."""
+    period = Window.partitionBy("utm_source").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    users = F.hll_sketch_estimate(F.hll_union_agg("shoppers").over(period)).cast("bigint")
+    return daily.select("utm_source", "date", "clicks", users.alias(f"users_{days}"))
+
+
+def period_reach(daily: DataFrame, start: str, end: str) -> DataFrame:
+    """(utm_source, clicks, users) of a period, both days included, from daily sketches."""
+    return daily.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).groupBy("utm_source").agg(
+        F.sum("clicks").alias("clicks"), F.hll_sketch_estimate(F.hll_union_agg("shoppers")).cast("bigint").alias("users")
     )
 
 
@@ -26,9 +51,7 @@ def top_sources(clicks: DataFrame, k: int = 10) -> DataFrame:
     """(rank, utm_source, clicks): the k sources with most clicks, ties by
     name.  Counts are exact (a bounded-error answer is allowed, an exact one
     is the tightest)."""
-    counts = clicks.where(F.col("utm_source").isNotNull()).groupBy("utm_source").agg(
-        F.count(F.lit(1)).cast("bigint").alias("clicks")
-    )
+    counts = _by_source(clicks).agg(F.count(F.lit(1)).cast("bigint").alias("clicks"))
     order = [F.col("clicks").desc(), F.col("utm_source").asc()]
     best = counts.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "utm_source", "clicks")

@@ -23,10 +23,13 @@ from clickyield.operators import calendar as cal
 from clickyield.operators import clicks as clk
 from clickyield.operators import dimensions as dims
 from clickyield.operators import enrichment as enr
+from clickyield.operators import experiments
 from clickyield.operators import fact as fct
 from clickyield.operators import insights as ins
+from clickyield.operators import journeys
 from clickyield.operators import kpis
 from clickyield.operators import masters
+from clickyield.operators import partner_days
 from clickyield.operators import quality as qa
 from clickyield.operators import reach
 from clickyield.operators import rollups
@@ -570,3 +573,39 @@ def low_conversion_partners(spark: SparkSession, root: str) -> DataFrame:
 def partner_daily_yield(spark: SparkSession, root: str) -> DataFrame:
     """Daily and trailing 7-day clicks, revenue, EPC and ROI per partner."""
     return ins.partner_daily_yield(_rollup(spark, root))
+
+
+# ---------------------------------------------------------------- monitoring and planning
+
+def journey_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Simulated sales credited to the sources along each shopper's journey, by first, last and equal touch."""
+    return journeys.journey_attribution(_clean_once(spark, root, ["user_id", "utm_source", "product_price"]))
+
+
+def variant_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether landing page B converts better than A, per vertical and overall, with 95% intervals over campaigns."""
+    checkpoint_root(spark)
+    units = experiments.campaign_units(whs.read_raw_warehouse(spark, root))
+    return experiments.variant_significance(units.checkpoint(eager=True))
+
+
+def partner_daily_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Partner days whose clicks or revenue lie over three deviations from the four weeks before."""
+    return partner_days.daily_anomalies(partner_days.partner_days(whs.read_raw_warehouse(spark, root)))
+
+
+def forecast_partner_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's expected revenue of the next 28 days, with a backtest on the latest 28."""
+    return partner_days.forecast_revenue(whs.read_raw_warehouse(spark, root))
+
+
+def partner_payout_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly orders, sales, refunds and commission of every partner account, each conversion counted once."""
+    return partner_days.payout_statement(whs.read_raw_warehouse(spark, root))
+
+
+def rolling_source_reach(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stores every source's daily reach in `target` and returns its clicks and trailing 28-day reach from there."""
+    daily = reach.daily_reach(_clean(spark, root, ["utm_source", "user_id"]))
+    stored = update_table(spark, target or default_target(spark, "reach"), "source_reach", daily)
+    return reach.rolling_reach(stored)

@@ -601,6 +601,79 @@ INGEST_CLICK_FILES_PARTNER_PERFORMANCE = (
 )
 
 
+_JOURNEYS = f"""
+timed AS (SELECT *, coalesce(user_id, 'click ' || click_id) AS shopper FROM clean WHERE event_time IS NOT NULL),
+prob AS (SELECT *, least(greatest(CASE WHEN product_price + 10 = 0 THEN 'inf'::DOUBLE ELSE 0.05 * 50 / (product_price + 10) END, 0.01), 0.15) AS p
+         FROM timed),
+sold AS (SELECT *, coalesce(product_price IS NOT NULL AND {_u('convert', 'click_id')} < p, false) AS sale FROM prob),
+run AS (SELECT *, CASE WHEN sale THEN round(product_price, 6) ELSE 0 END AS revenue,
+               coalesce(sum(sale::INT) OVER (PARTITION BY shopper ORDER BY event_time, click_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS journey FROM sold),
+whole AS (SELECT *, sum(revenue) OVER j AS paid, count(*) OVER j AS n, sum(sale::INT) OVER j AS ended,
+                 row_number() OVER (PARTITION BY shopper, journey ORDER BY event_time, click_id) AS nth
+          FROM run WINDOW j AS (PARTITION BY shopper, journey))
+"""
+JOURNEY_ATTRIBUTION = f"""
+WITH {_CLEAN}, {_JOURNEYS}
+SELECT utm_source, count(*) AS touches, sum(sale::INT)::BIGINT AS sales, sum(CASE WHEN nth = 1 THEN paid ELSE 0 END) AS first_touch_revenue,
+       sum(revenue) AS last_touch_revenue, sum(paid / n) AS linear_revenue
+FROM whole WHERE ended > 0 GROUP BY utm_source
+"""
+
+_ONCE = """
+t AS (SELECT min(traffic_id) AS traffic_id, campaign_id, date, impressions, clicks, device_type, channel FROM traffic
+      GROUP BY campaign_id, date, impressions, clicks, device_type, channel),
+v AS (SELECT min(conversion_id) AS conversion_id, campaign_id, date, orders, revenue, commission_paid, new_customer_flag FROM conversions
+      GROUP BY campaign_id, date, orders, revenue, commission_paid, new_customer_flag)
+"""
+VARIANT_SIGNIFICANCE = f"""
+WITH {_ONCE},
+units AS (
+  SELECT p.vertical, k.landing_page_variant AS x, (SELECT sum(clicks) FROM t WHERE t.campaign_id = k.campaign_id) AS c,
+         (SELECT coalesce(sum(orders), 0) FROM v WHERE v.campaign_id = k.campaign_id
+          AND v.date IN (SELECT date FROM t WHERE t.campaign_id = k.campaign_id)) AS o
+  FROM campaigns k JOIN partners p USING (partner_id) WHERE k.landing_page_variant IN ('A', 'B')),
+placed AS (SELECT vertical AS g, false AS every, x, c, o FROM units WHERE c > 0 AND vertical IS NOT NULL
+           UNION ALL SELECT NULL, true, x, c, o FROM units WHERE c > 0),
+rates AS (SELECT every, g, x, count(*) AS n, sum(o) / sum(c) AS rate, sum(c) AS clicks FROM placed GROUP BY ALL),
+spread AS (SELECT r.every, r.g, r.x, r.n, r.rate, r.clicks, sum((p.o - r.rate * p.c) ** 2) AS squares
+           FROM rates r JOIN placed p ON p.x = r.x AND p.every = r.every AND p.g IS NOT DISTINCT FROM r.g GROUP BY ALL),
+arms AS (SELECT *, CASE WHEN n > 1 THEN n / (n - 1) * squares / clicks ** 2 END AS var FROM spread),
+named AS (SELECT DISTINCT g, every FROM placed UNION SELECT NULL, true),
+both_arms AS (SELECT n.g, a.n AS na, b.n AS nb, a.rate AS ra, b.rate AS rb, sqrt(a.var + b.var) AS e
+              FROM named n LEFT JOIN arms a ON a.x = 'A' AND a.every = n.every AND a.g IS NOT DISTINCT FROM n.g
+              LEFT JOIN arms b ON b.x = 'B' AND b.every = n.every AND b.g IS NOT DISTINCT FROM n.g)
+SELECT g AS vertical, coalesce(na, 0) AS campaigns_a, coalesce(nb, 0) AS campaigns_b, ra AS rate_a, rb AS rate_b, rb - ra AS difference,
+       e AS std_error, rb - ra - 1.96 * e AS ci_low, rb - ra + 1.96 * e AS ci_high
+FROM both_arms
+"""
+
+PARTNER_DAILY_ANOMALIES = f"""
+WITH {_ONCE},
+owned AS (SELECT campaign_id, partner_id FROM campaigns WHERE partner_id IN (SELECT partner_id FROM partners)),
+clicked AS (SELECT partner_id, date, sum(clicks)::DOUBLE AS value FROM t JOIN owned USING (campaign_id) GROUP BY ALL),
+earned AS (SELECT partner_id, date, sum(revenue) AS value FROM v JOIN owned USING (campaign_id) GROUP BY ALL),
+calendar AS (SELECT partner_id, unnest(generate_series(min(date), (SELECT max(date) FROM traffic), INTERVAL 1 DAY))::DATE AS date
+             FROM clicked GROUP BY partner_id),
+days AS (SELECT partner_id, date, 'clicks' AS metric, coalesce(value, 0) AS value FROM calendar LEFT JOIN clicked USING (partner_id, date)
+         UNION ALL SELECT partner_id, date, 'revenue', coalesce(value, 0) FROM calendar LEFT JOIN earned USING (partner_id, date)),
+based AS (SELECT d.partner_id, d.date, d.metric, any_value(d.value) AS value, avg(b.value) AS mean, stddev_samp(b.value) AS sd
+          FROM days d JOIN days b ON b.partner_id = d.partner_id AND b.metric = d.metric AND b.date < d.date AND b.date >= d.date - 28
+          GROUP BY ALL HAVING count(*) = 28)
+SELECT partner_id, date, metric, value, mean AS baseline_mean, (value - mean) / sd AS z
+FROM based WHERE sd >= 0.000001 AND abs(value - mean) / sd > 3
+"""
+
+PARTNER_PAYOUT_STATEMENT = f"""
+WITH {_ONCE}
+SELECT date_trunc('month', v.date)::DATE AS month, p.partner_id, p.partner_name, sum(orders)::BIGINT AS orders,
+       coalesce(sum(revenue) FILTER (revenue > 0), 0) AS sales, coalesce(sum(revenue) FILTER (revenue < 0), 0) AS refunds,
+       coalesce(sum(commission_paid), 0) AS commission_paid, count(*) FILTER (commission_paid IS NULL) AS missing_commissions
+FROM v LEFT JOIN campaigns k USING (campaign_id) LEFT JOIN partners p ON p.partner_id = k.partner_id
+GROUP BY ALL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state."""
     return {name.lower(): sql for name, sql in globals().items() if name.isupper() and not name.startswith("_")}
