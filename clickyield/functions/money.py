@@ -12,9 +12,3 @@ def to_money(col: Column | str) -> Column:
     """The amount as DECIMAL(18,6), rounded to the nearest millionth, halves up."""
     c = F.col(col) if isinstance(col, str) else col
     return F.round(c.cast("double"), 6).cast(MONEY)
-
-
-def money_sum(col: Column | str) -> Column:
-    """Exact sum of a money column, 0 for no rows, as DECIMAL(18,6)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)

@@ -164,13 +164,6 @@ def build_fact_click_share(wh: Warehouse) -> DataFrame:
     )
 
 
-def fill_measures(df: DataFrame) -> DataFrame:
-    """Missing orders, revenue and commission become 0; nothing else is filled."""
-    return df.withColumn("orders", F.coalesce(F.col("orders"), F.lit(0))).withColumn(
-        "revenue", F.coalesce(F.col("revenue"), F.lit(0))
-    ).withColumn("commission_paid", F.coalesce(F.col("commission_paid"), F.lit(0)))
-
-
 def filter_dates(fact: DataFrame, start: date | str, end: date | str) -> DataFrame:
     """Rows with start <= date <= end (none when start > end)."""
     return fact.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))

@@ -16,17 +16,19 @@ from clickyield.operators.enrichment import simulate_conversions
 
 
 def with_journeys(clicks: DataFrame) -> DataFrame:
-    """(user_id, event_time, click_id, is_sale, ...) clicks of known shoppers plus `journey`, their number of earlier sales."""
+    """(user_id, event_time, click_id, is_sale, ...) clicks of known shoppers, with their `nth` place among a shopper's
+    clicks and `journey`, the number of sales before them."""
     hourly = clicks.withColumn("hour", F.date_trunc("hour", "event_time"))
-    shopper = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = hourly.groupBy("user_id", "hour").agg(F.count_if("is_sale").alias("sales")).select(
-        "user_id", "hour", F.coalesce(F.sum("sales").over(shopper), F.lit(0)).alias("sales_before")
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hourly.groupBy("user_id", "hour").agg(F.count_if("is_sale").alias("sales"), F.count(F.lit(1)).alias("clicks")).select(
+        "user_id", "hour", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("sales", "clicks"))
+    )
+    within = Window.partitionBy("user_id", "hour").orderBy("event_time", "click_id")
+    sale = F.col("is_sale").cast("int")
+    numbered = hourly.withColumn("in_hour", F.row_number().over(within)).withColumn("sold_in_hour", F.sum(sale).over(within) - sale)
+    return numbered.join(before, ["user_id", "hour"]).select(
+        *clicks.columns, (F.col("clicks") + F.col("in_hour")).alias("nth"), (F.col("sales") + F.col("sold_in_hour")).alias("journey")
     )
-    within = Window.partitionBy("user_id", "hour").orderBy("event_time", "click_id").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.coalesce(F.sum(F.col("is_sale").cast("int")).over(within), F.lit(0))
-    return hourly.withColumn("in_hour", earlier).join(before, ["user_id", "hour"]).withColumn(
-        "journey", F.col("sales_before") + F.col("in_hour")
-    ).drop("hour", "in_hour", "sales_before")
 
 
 def journey_attribution(clicks: DataFrame, seed: int = 42) -> DataFrame:
@@ -43,7 +45,7 @@ def journey_attribution(clicks: DataFrame, seed: int = 42) -> DataFrame:
         F.count(F.lit(1)).alias("touches"),
         F.count_if("is_sale").alias("sales"),
         F.sum("revenue").alias("revenue"),
-        F.min(F.struct("event_time", "click_id")).alias("first"),
+        F.min("nth").alias("first"),
     )
     journey = Window.partitionBy("user_id", "journey")
     whole = parts.select(

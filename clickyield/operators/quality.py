@@ -6,8 +6,11 @@ Fact checks (each one row: check, severity, n):
   3 missing_values             WARNING   NULL cells over the 13 fact columns
   4 revenue_outliers           INFO      among rows with revenue > 0, those with
                                          |revenue - mean| / sample stddev > 3
-The first three share one aggregate; the outlier count needs the mean and
-deviation first, which Spark computes as a scalar subquery in the same plan.
+
+The fact repeats every traffic row for each of its day's conversions and the other way
+round.  `fact_findings` gives what the checks need without those rows: a traffic row's
+or a conversion's own findings, with the number of fact rows that show them.  The checks take
+either that or fact rows.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickyield.functions.money import MONEY
 from clickyield.sources.schemas import FACT_COLUMNS
 from clickyield.sources.warehouse import Warehouse
 
@@ -26,26 +30,69 @@ CHECKS = [
 ]
 
 
-def _clicks_exceed() -> Column:
-    return F.count_if(F.col("clicks") > F.col("impressions")).cast("bigint")
+def fact_findings(wh: Warehouse) -> DataFrame:
+    """(date, vertical, n_rows, exceeding, negative, missing, revenue): what the fact's rows would show.
+
+    A row with revenue stands for the `n_rows` fact rows that have it; the three
+    counts are of fact rows and cells already.  Traffic and conversions meet only as day totals.
+    """
+    nulls = lambda columns: sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
+    traffic = wh.traffic.groupBy("campaign_id", "date").agg(
+        F.count(F.lit(1)).alias("n_traffic"),
+        F.count_if(F.col("clicks") > F.col("impressions")).alias("exceed"),
+        F.sum(nulls(["date", "device_type", "channel", "clicks", "impressions"])).alias("empty"),
+    )
+    conversions = wh.conversions.groupBy("campaign_id", "date").agg(F.count(F.lit(1)).alias("n_conversions"))
+    repeats = F.greatest(F.coalesce("n_conversions", F.lit(0)), F.lit(1))
+    of_traffic = traffic.join(conversions, ["campaign_id", "date"], "left").select(
+        "campaign_id", "date", (F.col("n_traffic") * repeats).alias("n_rows"), (F.col("exceed") * repeats).alias("exceeding"),
+        F.lit(0).alias("negative"), (F.col("empty") * repeats).alias("missing"), F.lit(None).cast(MONEY).alias("revenue"),
+        (F.col("n_traffic") * repeats).alias("n_named"),
+    )
+    below = F.coalesce(F.col("revenue") < 0, F.lit(False)) | F.coalesce(F.col("commission_paid") < 0, F.lit(False))
+    of_conversions = wh.conversions.join(traffic, ["campaign_id", "date"]).select(
+        "campaign_id", "date", F.col("n_traffic").alias("n_rows"), F.lit(0).alias("exceeding"),
+        F.when(below, F.col("n_traffic")).otherwise(0).alias("negative"), F.lit(0).alias("missing"), F.col("revenue").cast(MONEY),
+        F.lit(0).alias("n_named"),  # the same fact rows as its traffic's, whose empty names count there
+    )
+    owners = wh.campaigns.select("campaign_id", "partner_id", "campaign_name", "landing_page_variant").join(
+        wh.partners.select("partner_id", "partner_name", "vertical"), "partner_id"
+    )
+    unnamed = owners.select("campaign_id", "vertical", nulls(["campaign_name", "landing_page_variant", "partner_name", "vertical"]).alias("unnamed"))
+    return of_traffic.unionByName(of_conversions).join(unnamed, "campaign_id").select(
+        "date", "vertical", "n_rows", "exceeding", "negative", (F.col("missing") + F.col("unnamed") * F.col("n_named")).alias("missing"), "revenue"
+    )
+
+
+def _total(c: Column) -> Column:
+    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-def _negative_money() -> Column:
-    return F.count_if((F.col("revenue") < 0) | (F.col("commission_paid") < 0)).cast("bigint")
+def _clicks_exceed(fact: DataFrame) -> Column:
+    return _total(F.col("exceeding") if "exceeding" in fact.columns else (F.col("clicks") > F.col("impressions")).cast("int"))
+
+
+def _negative_money(fact: DataFrame) -> Column:
+    return _total(
+        F.col("negative") if "negative" in fact.columns else ((F.col("revenue") < 0) | (F.col("commission_paid") < 0)).cast("int")
+    )
 
 
-def _missing_cells(columns: list[str]) -> Column:
-    per_row = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
-    return F.coalesce(F.sum(per_row), F.lit(0)).cast("bigint")
+def _missing_cells(fact: DataFrame) -> Column:
+    if "missing" in fact.columns:
+        return _total(F.col("missing"))
+    return _total(sum((F.col(c).isNull().cast("int") for c in FACT_COLUMNS), F.lit(0)))
 
 
 def _outliers(fact: DataFrame, z: float) -> Column:
-    rev = F.col("revenue").cast("double")
-    positive = fact.where(F.col("revenue") > 0)
-    mean = positive.select(F.avg(rev)).scalar()
-    std = positive.select(F.stddev_samp(rev)).scalar()
-    far = (F.col("revenue") > 0) & (F.try_divide(F.abs(rev - mean), std) > F.lit(z))
-    return F.count_if(F.coalesce(far, F.lit(False)) & (std > 0)).cast("bigint")
+    n = F.col("n_rows") if "n_rows" in fact.columns else F.lit(1)
+    revenue = F.col("revenue").cast("double")
+    # Equal amounts together: the mean, the deviation and the count read a fraction of the rows.
+    amounts = fact.where(F.col("revenue") > 0).groupBy(revenue.alias("x")).agg(F.sum(n).alias("n"))
+    mean = amounts.select(F.try_divide(F.sum(F.col("x") * F.col("n")), F.sum("n"))).scalar()
+    variance = amounts.select(F.try_divide(F.sum((F.col("x") - mean) ** 2 * F.col("n")), F.sum("n") - 1)).scalar()
+    far = (F.col("revenue") > 0) & (variance > 0) & (F.try_divide(F.abs(revenue - mean), F.sqrt(variance)) > F.lit(z))
+    return _total(F.when(far, n))
 
 
 def _one(fact: DataFrame, name: str, severity: str, n: Column) -> DataFrame:
@@ -54,17 +101,17 @@ def _one(fact: DataFrame, name: str, severity: str, n: Column) -> DataFrame:
 
 def check_clicks_exceed_impressions(fact: DataFrame) -> DataFrame:
     """One row: CRITICAL count of rows with clicks > impressions."""
-    return _one(fact, "clicks_exceed_impressions", "CRITICAL", _clicks_exceed())
+    return _one(fact, "clicks_exceed_impressions", "CRITICAL", _clicks_exceed(fact))
 
 
 def check_negative_money(fact: DataFrame) -> DataFrame:
     """One row: CRITICAL count of rows with negative revenue or commission."""
-    return _one(fact, "negative_money", "CRITICAL", _negative_money())
+    return _one(fact, "negative_money", "CRITICAL", _negative_money(fact))
 
 
 def check_missing_values(fact: DataFrame) -> DataFrame:
     """One row: WARNING count of NULL cells over the 13 fact columns."""
-    return _one(fact, "missing_values", "WARNING", _missing_cells(FACT_COLUMNS))
+    return _one(fact, "missing_values", "WARNING", _missing_cells(fact))
 
 
 def check_revenue_outliers(fact: DataFrame, z: float = 3.0) -> DataFrame:
@@ -75,9 +122,9 @@ def check_revenue_outliers(fact: DataFrame, z: float = 3.0) -> DataFrame:
 def quality_counts(fact: DataFrame, z: float = 3.0) -> DataFrame:
     """One row with the four counts, from a single pass over the fact."""
     return fact.agg(
-        _clicks_exceed().alias("clicks_exceed_impressions"),
-        _negative_money().alias("negative_money"),
-        _missing_cells(FACT_COLUMNS).alias("missing_values"),
+        _clicks_exceed(fact).alias("clicks_exceed_impressions"),
+        _negative_money(fact).alias("negative_money"),
+        _missing_cells(fact).alias("missing_values"),
         _outliers(fact, z).alias("revenue_outliers"),
     )
 

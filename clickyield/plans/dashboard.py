@@ -2,7 +2,7 @@
 
 The filters are applied once to the campaign-day fact rollup (pushed down to
 the scans by Catalyst); each panel is an aggregate of the filtered rollup,
-except the quality checks, which need row-level fact rows.  The result is one
+except the quality checks, which have their own findings.  The result is one
 table of (panel, key, payload) rows with JSON payloads.
 """
 
@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.operators.fact import build_fact, fact_rollup, filter_fact
+from clickyield.operators.fact import fact_rollup, filter_fact
 from clickyield.operators.insights import high_potential, segment_summary, top_partners_by_revenue, underperformers
 from clickyield.operators.kpis import campaign_performance, daily_trend, overall_kpis, partner_performance, variant_performance
-from clickyield.operators.quality import quality_report
+from clickyield.operators.quality import fact_findings, quality_report
 from clickyield.plans.report import executive_summary, partner_scorecard
 from clickyield.session import checkpoint_root
 from clickyield.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def dashboard_panels(
     campaign-day rollup and the partner rollup are written once to the
     shared checkpoint folder and every panel reads them."""
     rolled = filter_fact(fact_rollup(wh), start, end, verticals)
-    rows = filter_fact(build_fact(wh), start, end, verticals)
+    findings = filter_fact(fact_findings(wh), start, end, verticals)
     if materialize:
         checkpoint_root(rolled.sparkSession)
         rolled = rolled.checkpoint(eager=True)
@@ -50,7 +50,7 @@ def dashboard_panels(
         "efficiency": perf.select("partner_name", "vertical", "clicks", "roi", "revenue"),
         "variants": variant_performance(rolled),
         "campaigns": campaign_performance(rolled),
-        "quality": quality_report(rows),
+        "quality": quality_report(findings),
         "underperformers": underperformers(perf),
         "high_potential": high_potential(perf),
         "segments": segment_summary(perf),

@@ -9,7 +9,7 @@ Quarantines and reports go to a new folder each time.
 
 KPI jobs aggregate the campaign-day fact rollup (operators.fact.fact_rollup),
 which equals the row-level fact's sums without materialising the repeated
-rows; row-level jobs (quality checks, fact extracts) use the row-level fact.
+rows, and the quality checks count them without it; only fact extracts use the row-level fact.
 """
 
 from __future__ import annotations
@@ -237,9 +237,9 @@ def load_export_files(spark: SparkSession, root: str, target: str | None = None)
     return exports.load_exports(spark, _click_files_table(spark, root), target or new_work_dir(spark, "export-clicks"))
 
 
-def load_csv_files(spark: SparkSession, root: str, target: str) -> DataFrame:
+def load_csv_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """`load_export_files` for a folder of CSV files."""
-    return exports.load_exports(spark, read_csv_records(spark, root), target)
+    return exports.load_exports(spark, read_csv_records(spark, root), target or new_work_dir(spark, "export-clicks"))
 
 
 def upsert_partners_from_clicks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -428,27 +428,27 @@ def segment_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def check_clicks_exceed_impressions(spark: SparkSession, root: str) -> DataFrame:
     """Critical check: fact rows with more clicks than impressions."""
-    return qa.check_clicks_exceed_impressions(_fact(spark, root))
+    return qa.check_clicks_exceed_impressions(qa.fact_findings(_wh(spark, root)))
 
 
 def check_negative_money(spark: SparkSession, root: str) -> DataFrame:
     """Critical check: fact rows with negative revenue or commission."""
-    return qa.check_negative_money(_fact(spark, root))
+    return qa.check_negative_money(qa.fact_findings(_wh(spark, root)))
 
 
 def check_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """Warning check: NULL cells in the fact."""
-    return qa.check_missing_values(_fact(spark, root))
+    return qa.check_missing_values(qa.fact_findings(_wh(spark, root)))
 
 
 def check_revenue_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Informational check: positive-revenue rows more than three standard deviations out."""
-    return qa.check_revenue_outliers(_fact(spark, root))
+    return qa.check_revenue_outliers(qa.fact_findings(_wh(spark, root)))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All fact checks that fired, in order with severity, or a single PASSED row."""
-    return qa.quality_report(_fact(spark, root))
+    return qa.quality_report(qa.fact_findings(_wh(spark, root)))
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -498,7 +498,7 @@ def period_quality_report(
     spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END, verticals: list[str] = PERIOD_VERTICALS
 ) -> DataFrame:
     """The quality report over the dashboard's filtered fact."""
-    rows = fct.filter_fact(_fact(spark, root), start, end, verticals)
+    rows = fct.filter_fact(qa.fact_findings(_wh(spark, root)), start, end, verticals)
     return qa.quality_report(rows)
 
 
@@ -534,8 +534,8 @@ def stakeholder_report(spark: SparkSession, root: str) -> DataFrame:
 def console_summary(spark: SparkSession, root: str) -> DataFrame:
     """The analytics console run as numbered text lines."""
     wh = _wh(spark, root)
-    fact = fct.build_fact(wh)
-    return rpt.console_summary(spark, fact, _materialized(kpis.partner_performance(fct.fact_rollup(wh))))
+    rolled = _materialized(fct.fact_rollup(wh))
+    return rpt.console_summary(rolled, qa.fact_findings(wh), kpis.partner_performance(rolled))
 
 
 def dashboard_view(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield.operators import kpis
-from clickyield.operators.fact import build_fact, fact_rollup
-from clickyield.operators.quality import quality_report
+from clickyield.operators.fact import fact_rollup
+from clickyield.operators.quality import fact_findings, quality_report
 from clickyield.plans.ingest import split_click_log, store_warehouse, stored_warehouse
 from clickyield.session import checkpoint_root
 from clickyield.sources.versions import commit, read_stored, write_whole
@@ -25,7 +25,7 @@ def reporting_tables(wh: Warehouse) -> dict[str, DataFrame]:
         "campaign_performance": kpis.campaign_performance(rolled),
         "variant_performance": kpis.variant_performance(rolled),
         "daily_trend": kpis.daily_trend(rolled),
-        "quality_report": quality_report(build_fact(wh)),
+        "quality_report": quality_report(fact_findings(wh)),
     }
 
 

@@ -115,13 +115,13 @@ def stakeholder_report(spark: SparkSession, fact: DataFrame, perf: DataFrame, ge
     return reduce(DataFrame.unionByName, parts)
 
 
-def console_summary(spark: SparkSession, fact: DataFrame, perf: DataFrame) -> DataFrame:
+def console_summary(fact: DataFrame, findings: DataFrame, perf: DataFrame) -> DataFrame:
     """(line_no, line): fact row count, the checks that fired, overall KPIs to
     four decimals and the top three partners by ROI."""
     count = fact.agg(fact_row_count(fact).alias("n")).select(
         F.lit(1).alias("line_no"), F.concat(F.lit("fact rows: "), F.col("n").cast("string")).alias("line")
     )
-    checks = quality_report(fact).select((F.lit(10) + F.col("check_order")).cast("int").alias("line_no"), F.col("message").alias("line"))
+    checks = quality_report(findings).select((F.lit(10) + F.col("check_order")).cast("int").alias("line_no"), F.col("message").alias("line"))
     names = ["ctr", "conversion_rate", "epc", "aov", "roi"]
     figures = overall_kpis(fact).select(F.inline(F.array(*[
         F.struct(F.lit(20 + i).alias("line_no"), F.concat(F.lit(f"{name}: "), fixed(F.col(name), 4)).alias("line"))

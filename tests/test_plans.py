@@ -38,7 +38,7 @@ def test_dedupe_is_a_hash_aggregate(spark):
 
 
 BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
-              and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__]
+              and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__ and "_csv" not in n]  # those read CSV files
 NEVER = ("SortAggregate", "CartesianProduct", "BroadcastNestedLoopJoin") + PYTHON_NODES
 
 

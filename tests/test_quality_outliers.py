@@ -3,6 +3,9 @@
 import pytest
 
 from clickyield.operators import quality as qa
+from clickyield.operators.fact import build_fact, filter_fact
+from clickyield.sources.warehouse import read_warehouse
+from support import data_dir
 
 
 def _fact(spark, revenues):
@@ -29,3 +32,12 @@ def test_clean_fact_passes(spark):
     assert qa.check_revenue_outliers(fact).first().n == 0
     assert qa.check_negative_money(fact).first().n == 0
     assert qa.check_clicks_exceed_impressions(fact).first().n == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_findings_count_like_the_repeated_rows(spark, folder):
+    wh = read_warehouse(spark, data_dir(folder))
+    findings, rows = qa.fact_findings(wh), build_fact(wh)
+    assert qa.quality_counts(findings).first() == qa.quality_counts(rows).first()
+    some = lambda df: filter_fact(df, "2026-02-01", "2026-03-15", ["Tech", "Home"])
+    assert qa.quality_counts(some(findings)).first() == qa.quality_counts(some(rows)).first()
