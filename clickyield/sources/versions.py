@@ -96,12 +96,11 @@ class Added:
     only_new: Stored
 
 
-def add_rows(df: DataFrame, root: str, name: str, base: Version) -> Added:
+def add_rows(df: DataFrame, root: str, name: str, base: Version, by_date: bool = False) -> Added:
     """Writes rows that a table of version `base` gets in addition to its own."""
-    new = write_whole(df, root, name)
-    folder = new.parts[WHOLE]
+    new = write_by_date(df, root, name) if by_date else write_whole(df, root, name)
     old = base.tables[name].parts if name in base.tables else {}
-    return Added(Stored(new.schema, old | {folder: folder}), new)
+    return Added(Stored(new.schema, old | {p: p for p in new.parts.values()}), new)
 
 
 def read_stored(spark: SparkSession, root: str, stored: Stored) -> DataFrame:

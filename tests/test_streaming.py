@@ -111,6 +111,7 @@ def test_order_and_number_of_files_do_not_matter(spark, tmp_path, monkeypatch, j
     want = job(spark, data_dir("odd")).toPandas()
     assert len(want) > 0
     monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(sc, "MAX_PARTS", 2)
     assert compare(job(spark, str(tmp_path / "parts")), want) == []
 
 
@@ -129,3 +130,20 @@ def test_job_goes_on_in_its_work_folder(spark, tmp_path):
 def test_missing_log_raises(spark, tmp_path):
     with pytest.raises(AnalysisException):
         jobs.stream_click_counts(spark, str(tmp_path))
+
+
+def test_a_batch_that_runs_twice_counts_once(spark, tmp_path):
+    stream = lambda: sc.read_click_stream(spark, os.path.join(data_dir("odd"), "click_log*.parquet"))
+    out = str(tmp_path / "out")
+    sc.start_click_counts(stream(), out, str(tmp_path / "ck")).awaitTermination()
+    want = sc.click_counts(spark, out).toPandas()
+    # Without its checkpoint the stream begins anew, like a batch that was stored but not noted as done.
+    sc.start_click_counts(stream(), out, str(tmp_path / "lost")).awaitTermination()
+    assert compare(sc.click_counts(spark, out), want) == []
+
+
+def test_streams_keep_no_state(spark, tmp_path):
+    stream = sc.read_click_stream(spark, os.path.join(data_dir("odd"), "click_log*.parquet"))
+    query = sc.start_click_counts(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert query.lastProgress is not None and not query.lastProgress["stateOperators"]
