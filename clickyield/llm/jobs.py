@@ -8,6 +8,8 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
 def surrogate_key() -> str:
-    """The secret that surrogates follow from; set SURROGATE_KEY to one of your own before sharing results."""
-    return os.environ.get("SURROGATE_KEY", "clickyield")
+    """The secret that surrogates follow from: SURROGATE_KEY, or else a new one that nobody knows.
+
+    Set it for a value to have the same surrogate in every run.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def write_and_read_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,16 +162,15 @@ def mix_report(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
 
 def mix(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """docs with every row repeated as often as the mix takes it."""
-    size, nth, times = (free_name(docs, n) for n in ("_size", "_nth", "_copies"))
+    size, nth, times, d, s, w, n = (free_name(docs, c) for c in ("_size", "_nth", "_copies", "_d", "_s", "_w", "_n"))
     rows = docs.withColumn(size, word_count(F.col("text")))
     taken = copies(rows.select("doc_id", "source", F.col(size).alias("size")), seed, **targets).where("copies > 0")
     taken = taken.select(
-        F.col("doc_id").alias("_d"), F.col("source").alias("_s"), F.col("size").alias("_w"), F.col("nth").alias("_n"),
-        F.col("copies").alias(times),
+        F.col("doc_id").alias(d), F.col("source").alias(s), F.col("size").alias(w), F.col("nth").alias(n), F.col("copies").alias(times)
     )
     same = Window.partitionBy("doc_id", "source", size).orderBy(F.lit(0))
     rows = rows.withColumn(nth, F.row_number().over(same))
     match = (
-        F.coalesce(rows.doc_id, F.lit(0)) == F.coalesce("_d", F.lit(0))
-    ) & rows.doc_id.eqNullSafe(F.col("_d")) & rows.source.eqNullSafe(F.col("_s")) & (rows[size] == F.col("_w")) & (rows[nth] == F.col("_n"))
+        F.coalesce("doc_id", F.lit(0)) == F.coalesce(d, F.lit(0))
+    ) & F.col("doc_id").eqNullSafe(F.col(d)) & F.col("source").eqNullSafe(F.col(s)) & (F.col(size) == F.col(w)) & (F.col(nth) == F.col(n))
     return rows.join(taken, match).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(times))).alias(nth)).drop(nth)

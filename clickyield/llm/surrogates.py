@@ -1,10 +1,12 @@
 """Replaces personal data with surrogates of the same kind and shape.
 
 Detected are e-mail addresses, phone numbers, IP addresses, card and account
-numbers, social security numbers, secrets in hexadecimal, and names after a
-form of address, with every other mention of their words in the same text.  A value's surrogate follows from a secret key alone, so a
-value reads the same wherever it occurs, in any letter case, and can't be
-guessed back without the key.  Digits stay digits, and Latin, Cyrillic and Greek
+numbers, social security numbers, secrets in hexadecimal, and names: after a
+form of address, or where capitalised words follow a given name or agree with an
+e-mail address.  Given names are some common ones and all that the corpus has after forms
+of address.  Every other mention of a name's words in the same text counts too.
+A value's surrogate follows from a secret key alone, so a value reads the same
+wherever it occurs, in any letter case, and can't be guessed back without the key.  Digits stay digits, and Latin, Cyrillic and Greek
 letters stay letters of their script; a card number keeps its valid check digit, an address its domain's
 ending, a name the gender of its form of address.
 
@@ -35,22 +37,36 @@ from clickyield.llm.columns import free_name, frozen, let
 # Forms of address, by script and gender.
 MEN = ("Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος")
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Κυρία")
+EITHER = ("Dr", "Prof", "Professor", "Doctor")
+TITLES = "|".join(MEN + WOMEN + EITHER)
+# Common given names, to begin with; the corpus adds its own.
+GIVEN = (
+    "Alexander Alice Amanda Amy Andrea Andreas Andrew Angela Ann Anna Anne Anthony Antonio Barbara Ben Brian Carlos Carol Catherine "
+    "Charles Christian Christine Christopher Claudia Daniel David Deborah Dmitri Donald Edward Elena Elizabeth Emily Emma Eric Eva "
+    "Francisco Frank Gary George Hannah Hans Helen Henry Isabel Ivan Jack Jacob James Jane Jason Javier Jean Jennifer Jessica Joan "
+    "Johann John Jonathan José Joseph Juan Julia Karen Karl Kevin Klaus Laura Linda Lisa Lucas Luis Manuel Margaret Maria Marie Martin Mary "
+    "Matthew Michael Michelle Miguel Monika Nancy Natalia Nicholas Nicole Olga Oliver Olivia Otto Pablo Patricia Paul Pedro Peter Philip "
+    "Pierre Rachel Rebecca Richard Robert Ruth Samuel Sandra Sarah Sergei Simon Sofia Sophie Stefan Stephen Steven Susan Thomas Timothy "
+    "Ursula Victor Walter William Wolfgang"
+).split()
 
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]+(?:\.[\p{L}\p{N}_%+-]+)*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "secret": r"(?<![\p{L}\p{N}])(?=[0-9a-fA-F]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?=[0-9a-fA-F]*[0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])"
     r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "number": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(MEN + WOMEN)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # What every pattern needs: most texts have none of it and are passed over quickly.
-MAYBE = f"[0-9@]|[{''.join({t[0] for t in MEN + WOMEN})}](?:{'|'.join(t[1:] for t in MEN + WOMEN)})[. ]"
+MAYBE = f"[0-9@]|[{''.join({t[0] for t in TITLES.split('|')})}](?:{'|'.join(t[1:] for t in TITLES.split('|'))})[. ]"
+# Capitalised words in a row, some of which may be a name.
+CAPITALS = r"(?<![\p{L}\p{N}])\p{Lu}\p{L}*\p{Ll}(?: \p{Lu}\p{L}*\p{Ll})++(?!\p{L})"
 
-TITLED = rf"\A(?:{'|'.join(MEN + WOMEN)})\.? "
+TITLED = rf"\A(?:{TITLES})\.? "
 HERS = rf"\A(?:{'|'.join(WOMEN)})\.? "
 LETTER = r"[\p{L}\p{M}]"
 
@@ -77,7 +93,7 @@ def _name_words(found: Column) -> Column:
 
 
 def _values(found: Column) -> Column:
-    """What needs a surrogate: found values as they are, names by word."""
+    """What needs a surrogate: found values as they are, titled names by word."""
     return F.array_distinct(F.transform(F.concat(F.filter(found, lambda v: ~v.rlike(TITLED)), _name_words(found)), _canonical))
 
 
@@ -87,7 +103,8 @@ def _with_mentions(text: Column, words: Column) -> Column:
     A word that the text has in lower case too, like Brown, may begin a sentence
     without being a name; it counts as one only inside a sentence.
     """
-    ordinary = F.array_intersect(F.transform(words, F.lower), F.regexp_extract_all(text, F.lit(f"{LETTER}+"), F.lit(0)))
+    prose = F.regexp_replace(text, r"[\p{L}\p{N}._%+-]++@", " ")  # an address spells names in lower case
+    ordinary = F.array_intersect(F.transform(words, F.lower), F.regexp_extract_all(prose, F.lit(f"{LETTER}+"), F.lit(0)))
 
     def mention(word: Column) -> Column:
         inside = F.when(F.array_contains(ordinary, F.lower(word)), r"(?<=[\p{Ll}\p{N},;] )").otherwise("")
@@ -198,8 +215,16 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
             F.transform(F.sequence(F.lit(0), F.lit(9)), lambda n: F.concat(F.substring(digits, F.lit(1), F.length(digits) - 1), n.cast("string"))),
             lambda v: _luhn(F.regexp_replace(v, "[ -]", "")),
         )[0]
+        # A digest draws 64 characters; a longer secret has one for each 64 of its own.
+        secret = F.transform(
+            F.sequence(F.lit(0), F.floor((F.length(value) - 1) / 64).cast("int")),
+            lambda i: let(
+                _digest(key, value, F.lit(f"secret {attempt}"), i.cast("string")),
+                lambda own: _respelled(F.substring(value, 1 + 64 * i, F.lit(64)), own, letters="abcdef"),
+            ),
+        )
         same_length = (
-            F.when(kind == "secret", _respelled(value, d, letters="abcdef"))
+            F.when(kind == "secret", F.array_join(secret, ""))
             .when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
             .when(kind == "phone", _respelled(value, d, keep=F.length(F.regexp_extract(value, r"\A(\+[0-9]{1,3}(?=[^0-9]))?", 0))))
             .when((kind == "number") & _luhn(F.regexp_replace(value, "[ -]", "")), checked)
@@ -234,22 +259,52 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
             return done
 
 
+def _untitled_names(texts: DataFrame, mark: str, found: str, capitals: str) -> DataFrame:
+    """(text_key, word): the words of names without a form of address.
+
+    A given name counts with up to two capitalised words after it; so do two words in a row that are an e-mail address's, as in
+    jane.doe@example.org.
+    """
+    titled = F.filter(found, lambda v: v.rlike(TITLED) & (F.size(F.split(v, " ")) == 3))
+    given = F.transform(titled, lambda v: _canonical(F.split(v, " ")[1]))
+    mailed = F.filter(found, lambda v: v.rlike(r"\A\p{L}{2,}[._]\p{L}{2,}@"))
+    pairs = F.transform(mailed, lambda v: _canonical(F.regexp_replace(F.split(v, "@")[0], "[._]", " ")))
+    common = texts.sparkSession.createDataFrame([(n.lower(),) for n in GIVEN], "known string")
+    known = texts.select(F.explode(F.concat(given, pairs)).alias("known")).union(common).distinct()
+
+    run = F.split("run", " ")
+    starts = texts.select(F.col(mark).alias("text_key"), F.explode(capitals).alias("run")).distinct().select(
+        "text_key", F.posexplode(F.slice(run, 1, F.size(run) - 1)).alias("i", "given"), run.alias("words")
+    )
+    after = F.concat_ws(" ", "given", F.get("words", F.col("i") + 1))
+    tried = starts.select(
+        "text_key", F.inline(F.array(
+            F.struct(_canonical(F.col("given")).alias("known"), F.slice("words", F.col("i") + 1, F.lit(3)).alias("name")),
+            F.struct(F.lower(F.upper(after)).alias("known"), F.slice("words", F.col("i") + 1, F.lit(2)).alias("name")),
+        ))
+    )
+    return tried.join(known, "known").select("text_key", F.explode("name").alias("word")).distinct()
+
+
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """docs with the personal data in `text` replaced, and `n_replaced` (named freely if docs has that column)."""
-    n_replaced, found, mark, table, pattern = (
-        free_name(docs, n) for n in ("n_replaced", "_found", "_text_key", "_surrogates", "_pattern")
+    n_replaced, found, capitals, mark, at, table, untitled, pattern = (
+        free_name(docs, n)
+        for n in ("n_replaced", "_found", "_capitals", "_text_key", "_at", "_surrogates", "_untitled", "_pattern")
     )
-    marked = docs.withColumn(found, entities(F.col(text)))
-    has = F.coalesce(F.size(found), F.lit(0)) > 0
+    marked = docs.withColumn(found, F.coalesce(entities(F.col(text)), F.array().cast("array<string>"))).withColumn(
+        capitals, F.coalesce(F.regexp_extract_all(text, F.lit(CAPITALS), F.lit(0)), F.array().cast("array<string>"))
+    )
+    has = (F.size(found) > 0) | (F.size(capitals) > 0)
     clean = marked.where(~has).select(*docs.columns, F.lit(0).alias(n_replaced))
     # A text's key is its content, so repeated rows need no ids of their own.
     texts = marked.where(has).withColumn(mark, F.sha2(text, 256))
-    pairs = frozen(
-        texts.select(F.col(mark).alias("at"), F.explode(_values(F.col(found))).alias("value")).distinct()
-    )
+    titled = texts.select(F.col(mark).alias("text_key"), F.explode(_values(F.col(found))).alias("value"), F.lit(None).cast("string").alias("word"))
+    names = _untitled_names(texts.select(mark, found, capitals), mark, found, capitals)
+    pairs = frozen(titled.union(names.select("text_key", _canonical(F.col("word")), "word")).distinct())
     made = surrogate_table(pairs.select("value").distinct(), key)
-    by_text = pairs.join(made, "value").groupBy("at").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias(table)
+    by_text = pairs.join(made, "value").groupBy(F.col("text_key").alias(at)).agg(
+        F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias(table), F.collect_set("word").alias(untitled)
     )
 
     def other(value: Column, woman: Column) -> Column:
@@ -264,11 +319,15 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         )
 
     women = F.transform(_name_words(F.filter(found, lambda v: v.rlike(HERS))), _canonical)
-    joined = texts.join(by_text, F.col(mark) == F.col("at")).withColumn(pattern, _with_mentions(F.col(text), _name_words(F.col(found))))
+    joined = texts.join(by_text, F.col(mark) == F.col(at), "left")
+    # Capitalised words alone are no personal data.
+    unchanged = joined.where(F.col(at).isNull()).select(*docs.columns, F.lit(0).alias(n_replaced))
+    words = F.array_union(_name_words(F.col(found)), F.col(untitled))
+    joined = joined.where(F.col(at).isNotNull()).withColumn(pattern, _with_mentions(F.col(text), words))
     all_found = F.regexp_extract_all(text, F.col(pattern), F.lit(0))
     replacements = let(women, lambda names: F.transform(all_found, lambda v: replacement(v, names)))
     woven = F.array_join(
         F.zip_with(F.split(text, F.col(pattern), -1), replacements, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
     )
     replaced = joined.select(*(woven.alias(c) if c == text else F.col(c) for c in docs.columns), F.size(all_found).alias(n_replaced))
-    return clean.union(replaced)
+    return clean.union(unchanged).union(replaced)
