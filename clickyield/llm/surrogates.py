@@ -299,8 +299,10 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     clean = marked.where(~has).select(*docs.columns, F.lit(0).alias(n_replaced))
     # A text's key is its content, so repeated rows need no ids of their own.
     texts = marked.where(has).withColumn(mark, F.sha2(text, 256))
-    titled = texts.select(F.col(mark).alias("text_key"), F.explode(_values(F.col(found))).alias("value"), F.lit(None).cast("string").alias("word"))
-    names = _untitled_names(texts.select(mark, found, capitals), mark, found, capitals)
+    # What was found, without the texts, is read several times.
+    evidence = frozen(texts.select(mark, found, capitals).distinct())
+    titled = evidence.select(F.col(mark).alias("text_key"), F.explode(_values(F.col(found))).alias("value"), F.lit(None).cast("string").alias("word"))
+    names = _untitled_names(evidence, mark, found, capitals)
     pairs = frozen(titled.union(names.select("text_key", _canonical(F.col("word")), "word")).distinct())
     made = surrogate_table(pairs.select("value").distinct(), key)
     by_text = pairs.join(made, "value").groupBy(F.col("text_key").alias(at)).agg(
