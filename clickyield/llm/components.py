@@ -1,13 +1,14 @@
 """Connected components of a graph given as edges, by alternating star steps.
 
-Every step joins nothing: it groups the edges by one end, finds the group's
-smallest neighbour and links the others to it, so the edges never grow beyond
-twice their first count and long chains halve from step to step.
+Every step finds each node's smallest neighbour and links its other neighbours to
+it, so the edges never grow beyond twice their first count and long chains halve from
+step to step.  The smallest neighbour is an aggregate that is combined before the shuffle and
+joined back, so Spark can split the edges of a node with very many neighbours over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.llm.columns import frozen
@@ -17,8 +18,7 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Links each node's larger (or smaller) neighbours to its smallest one."""
     both = edges.union(edges.select("v", "u")) if large else edges
     both = both.select(F.col("u").alias("u"), F.col("v").alias("v"))
-    least = F.least(F.min("v").over(Window.partitionBy("u")), F.col("u"))
-    near = both.withColumn("m", least)
+    near = both.join(both.groupBy("u").agg(F.least(F.min("v"), F.min("u")).alias("m")), "u")
     if large:
         linked = near.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:

@@ -32,8 +32,11 @@ BLOCK_PIECES = 20_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """(doc_id, text) -> each document's ids and end id, cut every `capacity` ids."""
+def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
+    """(doc_id, text) -> each document's ids and end id, cut every `capacity` ids.
+
+    with_ids adds the ids themselves as little-endian 32-bit numbers.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
@@ -44,14 +47,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 ids = tokenizer.encode(text.as_py()) + end
                 for n, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
-                    rows.append((doc_id, n, at // 4, len(part) // 4, zlib.crc32(part)))
+                    rows.append((doc_id, n, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(types)])
             if rows:
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "piece", "start", "length", "ids_crc32"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECES)
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    schema = PIECES + ", ids binary" * with_ids
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
 def best_fit(
@@ -108,6 +111,8 @@ def pack(pieces: DataFrame, capacity: int, max_docs: int | None = None, max_cost
     return rows.repartition(blocks).mapInArrow(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = 2048, **limits) -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32, sequence_id and offset for every piece of every document."""
-    return pack(token_pieces(docs, tokenizer_path, end_id, capacity), capacity, **limits)
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = 2048, with_ids: bool = False, **limits
+) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32, ids if wanted, sequence_id and offset for every piece of every document."""
+    return pack(token_pieces(docs, tokenizer_path, end_id, capacity, with_ids), capacity, **limits)

@@ -20,6 +20,11 @@ from clickyield.llm import host_rules, jobs, mixing, packing, simhash, surrogate
 from clickyield.session import new_work_dir
 
 
+# Tokens in a training sequence, and documents that may share one.
+SEQUENCE = 2048
+MOST_DOCUMENTS = 64
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the rules, from hosts that mostly do."""
     return host_rules.keep_good_documents(docs)
@@ -43,8 +48,14 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2048."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    """Every document's token ids and their place in a training sequence.
+
+    Sequences of one long document and short rest cost most attention; the cost limit leaves the rest out.
+    """
+    return packing.pack_documents(
+        docs, jobs.tokenizer_file("word_bpe_49k.json"), capacity=SEQUENCE, with_ids=True,
+        max_docs=MOST_DOCUMENTS, max_cost=int(0.9 * SEQUENCE**2),
+    )
 
 
 STAGES = [
