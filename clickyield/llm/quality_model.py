@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.llm.columns import frozen
+from clickyield.llm.columns import frozen, uniform
 
 STATISTICS = (
     "words", "word_length", "distinct_words", "distinct_pairs", "same_next", "capitals", "digits", "symbols", "bars",
@@ -134,10 +134,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
     """
     rows = frozen(measured(docs))
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg("quality").alias("y")).where("y is not null")
-    labelled = rows.join(known, "doc_id").withColumn("drawn", F.xxhash64("doc_id"))
+    labelled = rows.join(known, "doc_id").withColumn("drawn", uniform(F.col("doc_id")))
     # The rows below a threshold of the hash are a few more than needed, so that tasks don't all send max_rows.
     share = min(1.0, 1.2 * (max_rows + 100) / max(1, labelled.count()))
-    few = labelled.where(F.col("drawn") <= int((2 * share - 1) * (2**63 - 1)))
+    few = labelled.where(F.col("drawn") <= share)
     sample = few.orderBy("drawn", "x").limit(max_rows).select("x", "y").toPandas()
     model = fit(np.array(sample["x"].tolist(), float).reshape(-1, len(STATISTICS)), sample["y"].to_numpy(float))
 
