@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.session import checkpoint_root, new_work_dir
+from clickyield.session import checkpoint_root, discard, new_work_dir
 
 # Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,6 +35,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+class Scratch:
+    """Stored intermediate tables that are deleted together once nothing reads them."""
+
+    def __init__(self) -> None:
+        self.folders: list[tuple[SparkSession, str]] = []
+
+    def stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        folder = new_work_dir(df.sparkSession, purpose)
+        df.write.parquet(folder)
+        self.folders.append((df.sparkSession, folder))
+        return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+    def clear(self) -> None:
+        for spark, folder in self.folders:
+            discard(spark, folder)
+        self.folders.clear()
+
+
 def uniform(*keys: Column) -> Column:
     """A number in [0, 1) that depends on the keys alone."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) * F.lit(2.0**-53)

@@ -93,11 +93,13 @@ def best_fit(
     return bin_of, offset
 
 
-def pack(pieces: DataFrame, capacity: int, max_docs: int | None = None, max_cost: int | None = None, score: str = "residual") -> DataFrame:
-    """pieces (with `length`) plus sequence_id and offset; without other limits only the tokens count."""
+def pack(
+    pieces: DataFrame, capacity: int, max_docs: int | None = None, max_cost: int | None = None, score: str = "residual", block: int = BLOCK_PIECES
+) -> DataFrame:
+    """pieces (with `length`) plus sequence_id and offset, packed in blocks of `block`; without other limits only the tokens count."""
     docs, cost = max_docs or capacity, max_cost or capacity**2
     rows = frozen(pieces)
-    blocks = max(1, -(-rows.count() // BLOCK_PIECES))
+    blocks = max(1, -(-rows.count() // block))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -115,4 +117,6 @@ def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = 2048, with_ids: bool = False, **limits
 ) -> DataFrame:
     """doc_id, piece, start, length, ids_crc32, ids if wanted, sequence_id and offset for every piece of every document."""
-    return pack(token_pieces(docs, tokenizer_path, end_id, capacity, with_ids), capacity, **limits)
+    # A block is in memory whole: with their ids, fewer pieces.
+    block = BLOCK_PIECES // 4 if with_ids else BLOCK_PIECES
+    return pack(token_pieces(docs, tokenizer_path, end_id, capacity, with_ids), capacity, block=block, **limits)

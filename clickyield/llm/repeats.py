@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.llm.columns import stored
+from clickyield.llm.columns import Scratch, stored
 
 LENGTH = 200
 SAMPLE = 50
@@ -133,14 +133,14 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[byt
         yield keys, texts
 
 
-_RUNS = "key long, first int, count int, ahead int, sample long, whole long"
+_RUNS = "key binary, first int, count int, ahead int, sample long, whole long"
 
 
 def _sampled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for keys, texts in _batches(batches):
         text, *numbers, sample, whole = _runs(texts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(keys, np.int64)[text]), *(pa.array(n.astype(np.int32)) for n in numbers), pa.array(sample), pa.array(whole)],
+            [pa.array(keys, pa.binary()).take(pa.array(text.astype(np.int64))), *(pa.array(n.astype(np.int32)) for n in numbers), pa.array(sample), pa.array(whole)],
             ["key", "first", "count", "ahead", "sample", "whole"],
         )
 
@@ -231,7 +231,7 @@ def _contested(kinds: DataFrame, key: str) -> DataFrame:
     return kinds.join(kinds.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key), key)
 
 
-def repeated_runs(docs: DataFrame, texts: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """(key, text) and (key, n_bytes, packed), equal keys for equal texts -> key, first and the ranges of strings that repeat, for each run.
 
     Copies of a text give equal rows.
@@ -239,11 +239,11 @@ def repeated_runs(docs: DataFrame, texts: DataFrame) -> DataFrame:
     runs = lambda: docs.mapInArrow(_sampled_runs, _RUNS)
     times = F.sum("times").alias("times")
     # Round 1.
-    shared = stored(runs().groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample"), "samples")
+    shared = scratch.stored(runs().groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample"), "samples")
     # Nothing is grouped by sample in the stage of this join, so that Spark can split a very common sample over tasks.
-    rows = stored(runs().join(shared, "sample"), "runs")
+    rows = scratch.stored(runs().join(shared, "sample"), "runs")
     # Round 2.
-    wholes = stored(
+    wholes = scratch.stored(
         rows.groupBy("sample", "whole", "count", "ahead").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "first")).alias("at")),
         "whole_runs",
     )
@@ -251,19 +251,19 @@ def repeated_runs(docs: DataFrame, texts: DataFrame) -> DataFrame:
         F.collect_list(F.struct(F.col("at.first").alias("first"), "count", "ahead", "sample", "whole", "times")).alias("runs")
     )
     one_each = texts.groupBy("key").agg(F.first(F.struct("n_bytes", "packed")).alias("text")).select("key", "text.*")
-    open_ = stored(one_each.join(listed, "key").select("n_bytes", "packed", "runs").mapInArrow(_copied_runs, _OPEN_RUN), "open_runs")
+    open_ = scratch.stored(one_each.join(listed, "key").select("n_bytes", "packed", "runs").mapInArrow(_copied_runs, _OPEN_RUN), "open_runs")
     # Round 3.  A run that occurs twice repeats whole, but its strings count for others.
-    parts = stored(
+    parts = scratch.stored(
         open_.mapInArrow(_parts, "sample long, whole long, times long, start int, size int, core long, part long"), "parts"
     )
-    kinds = stored(
+    kinds = scratch.stored(
         parts.groupBy("core", "part", "size").agg(times, F.min(F.struct("sample", "whole", "start")).alias("at")), "different_parts"
     )
     equal = kinds.where("times > 1").select("core", "part", "size")
     found = parts.where("times = 1").join(equal, ["core", "part", "size"]).select("sample", "whole", "start", "size")
     # Round 4.
     left = _contested(kinds, "core").select("at.*", "size", "core", "times")
-    strings = stored(
+    strings = scratch.stored(
         left.join(open_.select("sample", "whole", "body"), ["sample", "whole"])
         .mapInArrow(_single_strings, "sample long, whole long, times long, core long, start int, string long"),
         "strings",
@@ -271,7 +271,10 @@ def repeated_runs(docs: DataFrame, texts: DataFrame) -> DataFrame:
     again = strings.groupBy("core", "string").agg(times).where("times > 1").select("core", "string")
     single = strings.where("times = 1").join(again, ["core", "string"]).select("sample", "whole", "start", F.lit(1).alias("size"))
     every = wholes.where("times > 1").select("sample", "whole", F.lit(0).alias("start"), F.col("count").alias("size"))
-    ranges = every.union(found).union(single).groupBy("sample", "whole").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
+    # A table of its own: nothing is grouped in the stage of the join, which Spark can then split for a very common run.
+    ranges = scratch.stored(
+        every.union(found).union(single).groupBy("sample", "whole").agg(F.collect_list(F.struct("start", "size")).alias("ranges")), "ranges"
+    )
     return rows.join(ranges, ["sample", "whole"]).select("key", "first", "ranges")
 
 
@@ -290,9 +293,12 @@ def _kept(body: bytes, runs: list[dict]) -> tuple[int, int, bytes]:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the remaining bytes) for every (doc_id, text)."""
     body = F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("key"))
-    texts = keyed.mapInArrow(_packed, "doc_id long, key long, n_bytes long, packed binary")
-    runs = repeated_runs(keyed.select("key", "text"), texts).groupBy("key").agg(F.collect_set(F.struct("first", "ranges")).alias("runs"))
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"), F.unhex(F.md5(body)).alias("key"))
+    texts = keyed.mapInArrow(_packed, "doc_id long, key binary, n_bytes long, packed binary")
+    scratch = Scratch()
+    found = repeated_runs(keyed.select("key", "text"), texts, scratch)
+    runs = stored(found.groupBy("key").agg(F.collect_set(F.struct("first", "ranges")).alias("runs")), "repeats")
+    scratch.clear()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
