@@ -4,14 +4,16 @@ A walker reads a text from its start; at every step a shared random table says
 for the character under it whether it moves on or stays.  Two texts send their
 walkers on the same way, and after an edit these soon fall into step again: few
 edits leave most steps over the same characters, so edit distance becomes the
-number of steps that differ.  A fingerprint samples 128 of the steps, eight bits
-from each, at places that hardly change with the text's length.
+number of steps that differ.  A fingerprint samples 128 of the steps up to the text's end,
+eight bits from each, at places that hardly change with the text's length.
 
-The share of equal samples is the likeness of two texts.  Bands of samples find
-candidates without comparing all pairs, and likeness verifies them.
+Long texts are cut where their own characters say so, about every 8,000, and each
+piece has a walker of its own; an edit moves no other piece's borders.  So a text of any
+length is walked in bounded steps, side by side with others in numpy.
 
-Texts walk side by side in numpy, longest first, so a step costs a few array
-operations for thousands of texts.
+The share of equal samples is the likeness of two texts.  Bands of samples find
+candidates without comparing all pairs, and likeness verifies them: texts that agree in a band are compared with the first of them,
+and linked ones are joined into groups.
 
 Odd rows: null and empty texts share one fingerprint; equal texts have equal
 fingerprints; repeated ids lie side by side, ordered by text; null ids come last;
@@ -31,12 +33,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.llm.columns import frozen
+from clickyield.llm.components import components
 
 SAMPLES = 128
 GRAM = 4
 BAND = 4
 _STEPS = 4096
 _CHARACTERS = 4_000_000  # that walk at a time
+# A piece ends where the hash of 8 characters has 13 zeros, and after 2^15 characters at the latest.
+_CUT_GRAM, _CUT_BITS, _LONGEST = 8, 13, 1 << 15
 
 
 @lru_cache(maxsize=1)
@@ -44,11 +49,11 @@ def _shared() -> tuple[np.ndarray, list[np.ndarray]]:
     """The table of moves by step and character class, and each sample's possible steps.
 
     Sample s takes the step with the lowest of s's random numbers among the
-    text's steps.  Only record lows can be that, and the next record's place
+    piece's steps.  Only record lows can be that, and the next record's place
     follows from the present low, so no number per step is drawn.
     """
     rng = np.random.default_rng(20_240_229)
-    moves = rng.integers(0, 2, (_STEPS, 256))
+    moves = rng.integers(0, 2, (_STEPS, 256), dtype=np.int32)
     moves[:, 0] = 0  # a walker that reaches the end stays there
     records = []
     for _ in range(SAMPLES):
@@ -61,50 +66,100 @@ def _shared() -> tuple[np.ndarray, list[np.ndarray]]:
     return moves, records
 
 
-def _walk(texts: list[np.ndarray]) -> np.ndarray:
-    """Character classes of texts, longest first -> (text, sample) bytes."""
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return h ^ (h >> np.uint64(33))
+
+
+def _pieces(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pieces of a text start, and a name for each that follows from its first characters."""
+    n = len(text) - _CUT_GRAM + 1
+    if n <= 1:
+        return np.zeros(1, np.int64), np.zeros(1, np.uint64)
+    grams = np.zeros(n, np.uint64)
+    for i in range(_CUT_GRAM):
+        grams = grams << np.uint64(8) | text[i : n + i]
+    names = _mixed(grams)
+    cuts, starts = np.flatnonzero(names >> np.uint64(64 - _CUT_BITS) == 0), [0]
+    for cut in (*cuts[cuts > 0].tolist(), len(text)):
+        starts += range(starts[-1] + _LONGEST, cut, _LONGEST)
+        if cut < len(text):
+            starts.append(cut)
+    starts = np.array(starts)
+    own = names[np.minimum(starts, n - 1)]
+    own[0] = 0
+    return starts, own
+
+
+def _walk(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Character classes of pieces, longest first -> each one's steps to its end, and its (piece, sample) bytes."""
     moves, records = _shared()
-    sizes = np.array([len(t) for t in texts])
-    x = np.concatenate([part for t in texts for part in (t, np.zeros(GRAM, np.uint8))])
-    starts = np.concatenate([[0], np.cumsum(sizes + GRAM)[:-1]])
-    steps = np.maximum(2 * sizes, 1)
-    chosen = np.stack([r[np.searchsorted(r, steps) - 1] for r in records], axis=1)
-    alive = np.searchsorted(-steps, -np.arange(steps[0]), "left")  # texts that still walk at each step
-    place = np.zeros(chosen.shape, np.int64)
-    order = np.argsort(chosen, axis=None, kind="stable")
-    when, ends = np.unique(chosen.ravel()[order], return_index=True)
-    ends = np.append(ends[1:], len(order))
-    row = order // SAMPLES
-    flat, now, first = place.ravel(), starts.copy(), 0
-    stops = dict(zip(when.tolist(), ends.tolist()))
-    for step, m in enumerate(alive.tolist()):
-        if step in stops:
-            last = stops[step]
-            flat[order[first:last]] = now[row[first:last]]
-            first = last
+    sizes = np.array([len(p) for p in pieces])
+    gap = np.zeros(GRAM, np.uint8)
+    x = np.concatenate([part for p in pieces for part in (p, gap)])
+    starts = np.cumsum(sizes + GRAM) - sizes - GRAM
+    # Three steps for a character are enough to reach the end.
+    steps = 3 * sizes + 1
+    alive = np.searchsorted(-steps, -np.arange(steps[0]), "left")  # pieces that still walk at each step
+    base = np.cumsum(alive) - alive
+    path = np.empty(int(alive.sum()), np.int32)
+    now = starts.astype(np.int32)
+    for step, (at, m) in enumerate(zip(base.tolist(), alive.tolist())):
         own = now[:m]
+        path[at : at + m] = own
         own += moves[step % _STEPS].take(x.take(own))
+    # The first step at each piece's end.
+    each, low, high = np.arange(len(sizes)), np.zeros(len(sizes), np.int64), steps - 1
+    while (low < high).any():
+        middle = (low + high) // 2
+        there = path[base[middle] + each] >= starts + sizes
+        low, high = np.where(there, low, np.minimum(middle + 1, high)), np.where(there, middle, high)
+    walked = np.maximum(low, 1)
+    chosen = np.stack([r[np.searchsorted(r, walked) - 1] for r in records], axis=1)
+    place = path[base[chosen] + each[:, None]]
     gram = np.zeros(place.shape, np.uint32)
     for i in range(GRAM):
         gram = gram * np.uint32(0x01000193) + x[np.minimum(place + i, len(x) - 1)]
-    return (gram * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+    return walked, (gram * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+
+
+def _classes(text: str | None) -> np.ndarray:
+    codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
+    return (codes * np.uint32(0x9E3779B1) % np.uint32(255) + 1).astype(np.uint8)
 
 
 def fingerprints(texts: list[str | None]) -> np.ndarray:
     """One row of SAMPLES bytes for each text."""
-    classes = []
-    for text in texts:
-        codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
-        classes.append((codes * np.uint32(0x9E3779B1) % np.uint32(255) + 1).astype(np.uint8))
-    order = sorted(range(len(texts)), key=lambda i: -len(classes[i]))
-    out, at = np.zeros((len(texts), SAMPLES), np.uint8), 0
+    pieces, names, counts = [], [], []
+    for text in map(_classes, texts):
+        starts, own = _pieces(text)
+        pieces += np.split(text, starts[1:])
+        names.append(own)
+        counts.append(len(starts))
+    order = sorted(range(len(pieces)), key=lambda i: -len(pieces[i]))
+    walked, bytes_ = np.zeros(len(pieces), np.int64), np.zeros((len(pieces), SAMPLES), np.uint8)
+    at = 0
     while at < len(order):
         end, held = at, 0
-        while end < len(order) and (end == at or held + len(classes[order[end]]) <= _CHARACTERS):
-            held += len(classes[order[end]])
+        while end < len(order) and (end == at or held + len(pieces[order[end]]) <= _CHARACTERS):
+            held += len(pieces[order[end]])
             end += 1
-        out[order[at:end]] = _walk([classes[i] for i in order[at:end]])
+        some = order[at:end]
+        walked[some], bytes_[some] = _walk([pieces[i] for i in some])
         at = end
+    # Each sample draws one of the text's pieces, in proportion to their steps.
+    seeds = np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    out, first = np.zeros((len(texts), SAMPLES), np.uint8), 0
+    for row, (own, n) in enumerate(zip(names, counts)):
+        mine = slice(first, first + n)
+        if n == 1:
+            out[row] = bytes_[first]
+        else:
+            drawn = ((_mixed(own[:, None] ^ seeds) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+            piece = (-np.log(drawn) / walked[mine, None]).argmin(axis=0)
+            out[row] = bytes_[mine][piece, np.arange(SAMPLES)]
+        first += n
     return out
 
 
@@ -182,31 +237,48 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
         .sortWithinPartitions(order, F.length("text"), "text")
     )
     rows = frozen(ordered.mapInArrow(_in_order, _ROW))
-    # Two texts for each partition.
-    ends = Window.orderBy("part", "role")
-    borders = rows.where("role != 'done'").select(
-        "role", "doc_id", "text",
-        F.struct(F.lead("text").over(ends).alias("t")).alias("next"),
-        F.lead("part").over(ends).isNull().alias("at_end"),
-        F.first("text").over(ends).alias("top"),
-    )
-    open_ = borders.where("role = 'last'").select("doc_id", "text", F.when(F.col("at_end"), F.col("top")).otherwise(F.col("next.t")).alias("following"))
+    # Only the partitions' numbers are put in order; the last one is followed by the first.
+    parts = rows.where("role = 'last'").select("part")
+    along = Window.orderBy("part")
+    following = parts.select("part", F.coalesce(F.lead("part").over(along), parts.select(F.min("part")).scalar()).alias("next"))
+    tops = rows.where("role = 'first'").select(F.col("part").alias("next"), F.col("text").alias("following"))
+    open_ = rows.where("role = 'last'").select("part", "doc_id", "text").join(following, "part").join(tops, "next")
     columns = [n for n, _ in _TYPES]
-    return rows.where("role = 'done'").select(columns).union(open_.mapInArrow(_across, f"doc_id long, {_DONE}"))
+    return rows.where("role = 'done'").select(columns).union(
+        open_.select("doc_id", "text", "following").mapInArrow(_across, f"doc_id long, {_DONE}")
+    )
 
 
-def near_pairs(prints: DataFrame, least: float = 0.8) -> DataFrame:
-    """Distinct (fingerprint) -> pairs (a, b), a < b, whose likeness is at least `least`.
+def links(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """Distinct (fingerprint, print_id) -> verified pairs (u, v) of ids whose likeness is at least `least`.
 
-    Two such texts agree in a whole band of four samples with a probability over
-    0.999,999 at 0.8.
+    Of the texts that share a band of four samples, each is compared with the one of the smallest
+    id.  Two texts of likeness 0.8 share one of the 32 bands with a probability over 0.999,999.
     """
     width = 2 * BAND
-    bands = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)), lambda i: F.struct(
-        i.alias("band"), F.substring("fingerprint", 1 + i * width, F.lit(width)).alias("value")))
-    rows = prints.select("fingerprint", F.inline(bands))
-    a, b = rows.withColumnRenamed("fingerprint", "a"), rows.withColumnRenamed("fingerprint", "b")
-    pairs = a.join(b, ["band", "value"]).where("a < b").select("a", "b").distinct()
-    sample = lambda c, i: F.substring(c, 1 + 2 * i, F.lit(2))
-    equal = F.aggregate(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), F.lit(0), lambda n, i: n + (sample("a", i) == sample("b", i)).cast("int"))
-    return pairs.withColumn("likeness", equal / SAMPLES).where(F.col("likeness") >= least)
+    bands = F.transform(
+        F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)),
+        lambda i: F.xxhash64(i, F.substring("fingerprint", 1 + i * width, F.lit(width))),
+    )
+    rows = lambda: prints.select("print_id", F.explode(bands).alias("band"))
+    # A table of its own, so that Spark can split a very common band in the join.
+    firsts = frozen(rows().groupBy("band").agg(F.min("print_id").alias("v"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    pairs = rows().join(firsts, "band").where("print_id != v").select(F.col("print_id").alias("u"), "v").distinct()
+    one = lambda name, to: prints.select(F.col("print_id").alias(to), F.unhex("fingerprint").alias(name))
+    both = pairs.join(one("a", "u"), "u").join(one("b", "v"), "v")
+    sample = lambda c, i: F.substring(c, i, F.lit(1))
+    equal = F.size(F.filter(F.sequence(F.lit(1), F.lit(SAMPLES)), lambda i: sample(F.col("a"), i) == sample(F.col("b"), i)))
+    return both.where(equal >= least * SAMPLES).select("u", "v")
+
+
+def with_groups(compared: DataFrame) -> DataFrame:
+    """Rows with doc_id and fingerprint plus `near_group`, the smallest doc_id of the texts linked to a row's."""
+    rows = frozen(compared)
+    prints = frozen(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn("print_id", F.xxhash64("fingerprint")))
+    linked = components(links(prints.select("fingerprint", "print_id")))
+    placed = prints.join(linked, prints.print_id == linked.node, "left").select(
+        F.col("fingerprint").alias("of"), "least", F.coalesce("component", "print_id").alias("component")
+    )
+    groups = placed.groupBy("component").agg(F.min("least").alias("near_group"))
+    named = placed.join(groups, "component").select("of", "near_group")
+    return rows.join(named, F.col("fingerprint") == F.col("of")).select(*compared.columns, "near_group")

@@ -85,8 +85,8 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's edit-tolerant fingerprint, compared with an edited text's and the next document's."""
-    return edit_prints.compare_neighbours(table(spark, folder, "documents"))
+    """Every document's edit-tolerant fingerprint, its likeness to an edited text's and the next document's, and its group of near texts."""
+    return edit_prints.with_groups(edit_prints.compare_neighbours(table(spark, folder, "documents")))
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,13 +204,40 @@ def test_edits_keep_fingerprints_alike(docs, nothing):
     assert edit_prints.compare_neighbours(nothing).count() == 0
 
 
-def test_banding_finds_near_texts(spark):
+def test_fingerprints_equal_a_plain_walk():
+    """Step by step, for texts of one piece."""
+    moves, records = edit_prints._shared()
+    rng = np.random.default_rng(8)
+    texts = ["a", "é日本 x", *("".join(map(chr, rng.integers(97, 123, n))) for n in (30, 700))]
+    for text, got in zip(texts, edit_prints.fingerprints([*texts, "other " * 5000])):
+        x = [(ord(c) * 0x9E3779B1 % 2**32) % 255 + 1 for c in text] + [0] * 4
+        path = [0]
+        while path[-1] < len(text):
+            path.append(path[-1] + int(moves[(len(path) - 1) % len(moves)][x[path[-1]]]))
+        steps = max(1, len(path) - 1)
+        for sample, record in zip(got, records):
+            place, gram = path[max(r for r in record if r < steps)], 0
+            for c in x[place : place + 4]:
+                gram = (gram * 0x01000193 + c) % 2**32
+            assert sample == gram * 0x9E3779B1 % 2**32 >> 24
+
+
+def test_long_texts_are_walked_in_pieces():
+    rng = np.random.default_rng(9)
+    text = "".join(map(chr, rng.integers(97, 123, 400_000)))
+    changed = text[:1000] + "put in " * 30 + text[1000:]
+    a, b, c, d = edit_prints.fingerprints([text, changed, "z" * 200_000, text[::-1]])
+    assert edit_prints.likeness(a, b) > 0.9 and edit_prints.likeness(a, d) < 0.1
+    assert (edit_prints.fingerprints([text])[0] == a).all() and (edit_prints.fingerprints(["z" * 200_000])[0] == c).all()
+
+
+def test_near_texts_share_a_group(spark):
     rng = np.random.default_rng(3)
     texts = ["".join(map(chr, rng.integers(97, 123, 800))) for _ in range(6)]
-    texts.append(texts[0][:400] + "0123456789" + texts[0][410:])
-    prints = [p.tobytes().hex() for p in edit_prints.fingerprints(texts)]
-    got = edit_prints.near_pairs(spark.createDataFrame([(p,) for p in prints], "fingerprint string")).collect()
-    assert [{r.a, r.b} for r in got] == [{prints[0], prints[6]}]
+    texts += [texts[0][:400] + "0123456789" + texts[0][410:], texts[2], texts[0][:700] + "#" + texts[0][701:]]
+    prints = [(i, p.tobytes().hex()) for i, p in enumerate(edit_prints.fingerprints(texts))]
+    got = edit_prints.with_groups(spark.createDataFrame(prints, "doc_id long, fingerprint string")).collect()
+    assert {r.doc_id: r.near_group for r in got} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 0, 7: 2, 8: 0}
 
 
 def test_packed_sequences(docs, nothing):
