@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickyield.llm.columns import frozen
+from clickyield.llm.columns import frozen, stored
 from clickyield.llm.components import components
 
 SAMPLES = 128
@@ -236,7 +236,7 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
         .repartitionByRange(order, F.length("text"))
         .sortWithinPartitions(order, F.length("text"), "text")
     )
-    rows = frozen(ordered.mapInArrow(_in_order, _ROW))
+    rows = stored(ordered.mapInArrow(_in_order, _ROW), "compared-texts")
     # Only the partitions' numbers are put in order; the last one is followed by the first.
     parts = rows.where("role = 'last'").select("part")
     along = Window.orderBy("part")
@@ -273,12 +273,13 @@ def links(prints: DataFrame, least: float = 0.8) -> DataFrame:
 
 def with_groups(compared: DataFrame) -> DataFrame:
     """Rows with doc_id and fingerprint plus `near_group`, the smallest doc_id of the texts linked to a row's."""
-    rows = frozen(compared)
-    prints = frozen(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn("print_id", F.xxhash64("fingerprint")))
+    prints = stored(
+        compared.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn("print_id", F.xxhash64("fingerprint")), "fingerprints"
+    )
     linked = components(links(prints.select("fingerprint", "print_id")))
     placed = prints.join(linked, prints.print_id == linked.node, "left").select(
         F.col("fingerprint").alias("of"), "least", F.coalesce("component", "print_id").alias("component")
     )
     groups = placed.groupBy("component").agg(F.min("least").alias("near_group"))
     named = placed.join(groups, "component").select("of", "near_group")
-    return rows.join(named, F.col("fingerprint") == F.col("of")).select(*compared.columns, "near_group")
+    return compared.join(named, F.col("fingerprint") == F.col("of")).select(*compared.columns, "near_group")
