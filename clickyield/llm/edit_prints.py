@@ -37,7 +37,7 @@ from clickyield.llm.components import components
 
 SAMPLES = 128
 GRAM = 4
-BAND = 4
+BAND = 5
 _STEPS = 4096
 _CHARACTERS = 4_000_000  # that walk at a time
 # A piece ends where the hash of 8 characters has 13 zeros, and after 2^15 characters at the latest.
@@ -173,7 +173,7 @@ def edited(text: str | None, other: str | None) -> str:
     return text[: len(text) - n] + (other or "")[:n]
 
 
-_DONE = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_DONE = "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 _ROW = f"part int, role string, text string, doc_id long, {_DONE}"
 
 
@@ -185,13 +185,13 @@ def _compared(doc_ids: list, texts: list, following: list) -> list[tuple]:
     prints = fingerprints(every)
     own, new, after = (prints[[index[t or ""] for t in ts]] for ts in (texts, changed, following))
     return [
-        (i, len(t or ""), hashlib.sha256(c.encode("utf-8", "surrogatepass")).hexdigest(), a.tobytes().hex(), b.tobytes().hex(), x, y)
+        (i, len(t or ""), hashlib.sha256(c.encode("utf-8", "surrogatepass")).digest(), a.tobytes(), b.tobytes(), x, y)
         for i, t, c, a, b, x, y in zip(doc_ids, texts, changed, own, new, likeness(own, new).tolist(), likeness(own, after).tolist())
     ]
 
 
-_TYPES = [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-          ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())]
+_TYPES = [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.binary()), ("fingerprint", pa.binary()),
+          ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64())]
 _ALL = pa.schema([("part", pa.int32()), ("role", pa.string()), ("text", pa.string()), *_TYPES])
 
 
@@ -226,10 +226,16 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compare_neighbours(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of its edited text, and their likeness; see `edited`.
+    """Fingerprints of every text and of its edited text, their likeness, and the text's `near_group`; see `edited`.
 
     A text's other is the next one in descending doc_id, and the first for the last.
     """
+    rows = with_groups(_compared_texts(docs))
+    hashes = ("edited_sha256", "fingerprint", "edited_fingerprint")
+    return rows.select(*(F.lower(F.hex(c)).alias(c) if c in hashes else F.col(c) for c in rows.columns))
+
+
+def _compared_texts(docs: DataFrame) -> DataFrame:
     order = F.col("doc_id").desc_nulls_last()
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -252,19 +258,18 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
 def links(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Distinct (fingerprint, print_id) -> verified pairs (u, v) of ids whose likeness is at least `least`.
 
-    Of the texts that share a band of four samples, each is compared with the one of the smallest
-    id.  Two texts of likeness 0.8 share one of the 32 bands with a probability over 0.999,999.
+    Of the texts that share a band of five samples, each is compared with the one of the smallest
+    id.  Two texts of likeness 0.8 share one of the 25 bands with a probability over 0.9999.
     """
-    width = 2 * BAND
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)),
-        lambda i: F.xxhash64(i, F.substring("fingerprint", 1 + i * width, F.lit(width))),
+        lambda i: F.xxhash64(i, F.substring("fingerprint", 1 + i * BAND, F.lit(BAND))),
     )
     rows = lambda: prints.select("print_id", F.explode(bands).alias("band"))
     # A table of its own, so that Spark can split a very common band in the join.
     firsts = frozen(rows().groupBy("band").agg(F.min("print_id").alias("v"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     pairs = rows().join(firsts, "band").where("print_id != v").select(F.col("print_id").alias("u"), "v").distinct()
-    one = lambda name, to: prints.select(F.col("print_id").alias(to), F.unhex("fingerprint").alias(name))
+    one = lambda name, to: prints.select(F.col("print_id").alias(to), F.col("fingerprint").alias(name))
     both = pairs.join(one("a", "u"), "u").join(one("b", "v"), "v")
     sample = lambda c, i: F.substring(c, i, F.lit(1))
     equal = F.size(F.filter(F.sequence(F.lit(1), F.lit(SAMPLES)), lambda i: sample(F.col("a"), i) == sample(F.col("b"), i)))

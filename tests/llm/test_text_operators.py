@@ -235,8 +235,8 @@ def test_near_texts_share_a_group(spark):
     rng = np.random.default_rng(3)
     texts = ["".join(map(chr, rng.integers(97, 123, 800))) for _ in range(6)]
     texts += [texts[0][:400] + "0123456789" + texts[0][410:], texts[2], texts[0][:700] + "#" + texts[0][701:]]
-    prints = [(i, p.tobytes().hex()) for i, p in enumerate(edit_prints.fingerprints(texts))]
-    got = edit_prints.with_groups(spark.createDataFrame(prints, "doc_id long, fingerprint string")).collect()
+    prints = [(i, bytearray(p.tobytes())) for i, p in enumerate(edit_prints.fingerprints(texts))]
+    got = edit_prints.with_groups(spark.createDataFrame(prints, "doc_id long, fingerprint binary")).collect()
     assert {r.doc_id: r.near_group for r in got} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 0, 7: 2, 8: 0}
 
 
