@@ -131,3 +131,38 @@ def payout_statement(wh: Warehouse) -> DataFrame:
     return by_campaign.join(accounts, "campaign_id", "left").groupBy("month", "partner_id", "partner_name").agg(
         count("orders"), amount("sales"), amount("refunds"), amount("commission_paid"), count("missing_commissions")
     )
+
+
+def revenue_drivers(wh: Warehouse) -> DataFrame:
+    """(month, partner_id, previous_revenue, revenue, traffic_effect, conversion_effect, order_value_effect) per partner and month.
+
+    The effects split the change since the month before into that of clicks, of orders
+    per click and of revenue per order; they are NULL where a month has no clicks or orders.
+    """
+    owners = _owned(wh).select("campaign_id", "partner_id")
+    month = F.trunc("date", "month")
+    none = F.lit(0).cast("decimal(30,12)")
+    traffic = dedupe_traffic_loads(wh.traffic).groupBy(month.alias("month"), "campaign_id").agg(
+        F.sum("clicks").alias("k"), F.max(F.lit(0)).alias("o"), F.max(none).alias("r")
+    )
+    earned = dedupe_conversion_loads(wh.conversions).groupBy(month.alias("month"), "campaign_id").agg(
+        F.max(F.lit(0)).alias("k"), F.sum("orders").alias("o"), F.sum(F.col("revenue").cast("decimal(30,12)")).alias("r")
+    )
+    sums = lambda *names: [F.sum(n).cast("double").alias(n) for n in names]
+    monthly = traffic.unionByName(earned).join(owners, "campaign_id").groupBy("partner_id", "month").agg(*sums("k", "o", "r"))
+    zero = F.lit(0.0)
+    now = monthly.select("partner_id", "month", *(F.col(c).alias(f"{c}1") for c in "kor"), *(zero.alias(f"{c}0") for c in "kor"))
+    before = monthly.select(
+        "partner_id", F.add_months("month", 1).alias("month"), *(zero.alias(f"{c}1") for c in "kor"), *(F.col(c).alias(f"{c}0") for c in "kor")
+    )
+    paired = now.unionByName(before).groupBy("partner_id", "month").agg(*sums("k0", "k1", "o0", "o1", "r0", "r1"))
+    first, last = (wh.traffic.select(F.trunc(f("date"), "month")).scalar() for f in (F.min, F.max))
+    k0, k1, o0, o1, r0, r1 = (F.col(c) for c in ("k0", "k1", "o0", "o1", "r0", "r1"))
+    known = (k0 != 0) & (k1 != 0) & (o0 != 0) & (o1 != 0)
+    ratio = F.try_divide
+    return paired.where((F.col("month") > first) & (F.col("month") <= last)).select(
+        "month", "partner_id", r0.alias("previous_revenue"), r1.alias("revenue"),
+        F.when(known, (k1 - k0) * ratio(r0, k0)).alias("traffic_effect"),
+        F.when(known, (ratio(o1, k1) - ratio(o0, k0)) * k1 * ratio(r0, o0)).alias("conversion_effect"),
+        F.when(known, (ratio(r1, o1) - ratio(r0, o0)) * o1).alias("order_value_effect"),
+    )

@@ -55,3 +55,40 @@ def top_sources(clicks: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("clicks").desc(), F.col("utm_source").asc()]
     best = counts.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "utm_source", "clicks")
+
+
+def _plain(name):
+    """A name without white space around it, in lower case."""
+    return F.lower(F.regexp_replace(name, r"\A[ \t-\r]+|[ \t-\r]+\z", ""))
+
+
+def resolve_sources(clicks: DataFrame, partners: DataFrame) -> DataFrame:
+    """(utm_source, match, partner_id, clicks): each spelling's partner, by the exact name or else without regard to case and outer white space."""
+    counts = _by_source(clicks).agg(F.count(F.lit(1)).cast("bigint").alias("clicks"))
+    named = partners.where(F.col("partner_name").isNotNull())
+    exact = named.groupBy(F.col("partner_name").alias("utm_source")).agg(F.min("partner_id").alias("same"))
+    alike = named.groupBy(_plain(F.col("partner_name")).alias("plain")).agg(F.min("partner_id").alias("alike"))
+    found = counts.join(exact, "utm_source", "left").withColumn("plain", _plain(F.col("utm_source"))).join(alike, "plain", "left")
+    match = F.when(F.col("same").isNotNull(), "exact").when(F.col("alike").isNotNull(), "spelling").otherwise("unknown")
+    return found.select("utm_source", match.alias("match"), F.coalesce("same", "alike").alias("partner_id"), "clicks")
+
+
+def shopper_retention(clicks: DataFrame) -> DataFrame:
+    """(cohort_month, utm_source, month_number, cohort_size, active_shoppers): who comes back, by month and source of the first click."""
+    known = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).withColumn("month", F.trunc("date", "month"))
+    # Spark keeps each task's first click of a shopper before it moves any.
+    order = Window.partitionBy("user_id").orderBy("event_time", "click_id")
+    first = known.withColumn("nth", F.row_number().over(order)).where("nth = 1").select("user_id", "utm_source", F.col("month").alias("cohort_month"))
+    number = lambda month: F.round(F.months_between(month, F.col("cohort_month"))).cast("int")
+    active = known.select("user_id", "month").distinct().join(first, "user_id").groupBy(
+        "cohort_month", "utm_source", number(F.col("month")).alias("month_number")
+    ).agg(F.count(F.lit(1)).alias("active_shoppers"))
+    last = known.select(F.max("month")).scalar()
+    sizes = active.where("month_number = 0").select(
+        "cohort_month", "utm_source", F.explode(F.sequence(F.lit(0), number(last))).alias("month_number"), F.col("active_shoppers").alias("cohort_size")
+    )
+    # Months without returning shoppers come from the sizes alone.
+    both = sizes.withColumn("active_shoppers", F.lit(0)).unionByName(active.withColumn("cohort_size", F.lit(0)))
+    return both.groupBy("cohort_month", "utm_source", "month_number").agg(
+        F.sum("cohort_size").cast("bigint").alias("cohort_size"), F.sum("active_shoppers").cast("bigint").alias("active_shoppers")
+    )

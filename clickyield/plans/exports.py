@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.operators.clicks import QUARANTINE_REASON, with_click_time
+from clickyield.operators.clicks import QUARANTINE_REASON, split_clicks, with_click_time
 from clickyield.session import new_work_dir
 from clickyield.sources.click_files import EXPORT_COLUMNS, bind_export_columns, split_export_lines
-from clickyield.sources.versions import Version, add_rows, commit, current_version, read_stored
+from clickyield.sources.csv_records import join_record_lines
+from clickyield.sources.versions import Version, add_rows, commit, current_version, read_stored, replace_tables
 
 COUNTS = ["loaded", "repeated", "malformed", "unreadable", "blank"]
 _CLICK = [*EXPORT_COLUMNS, "event_time", "date"]
@@ -74,3 +75,30 @@ def load_exports(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     tables = {"clicks": clicks.all, "rejected_lines": add_rows(rejected, target, "rejected_lines", base).all, "loaded_files": ledger.all}
     commit(spark, target, tables, base)
     return read_stored(spark, target, ledger.all).join(names, "file_name", "left_semi").select("file_name", "n_lines", *COUNTS)
+
+
+def combine_feeds(spark: SparkSession, raw_clicks: DataFrame, lines: DataFrame, target: str) -> DataFrame:
+    """Stores the tracking server's clicks and those of CSV exports as one click table; returns what each feed brings per source.
+
+    `lines` are all lines of the exports (file_name, line_no, line); a quoted field may hold line breaks.  A
+    click that both feeds have is the tracking server's; of several exported records the first by file name and line
+    counts.  `target` gets the tables `clicks` and `rejected`, in place of earlier ones.
+    """
+    tracked, malformed = split_clicks(raw_clicks, [c for c in EXPORT_COLUMNS if c in raw_clicks.columns])
+    work = new_work_dir(spark, "judged-records")
+    _judged_lines(join_record_lines(lines)).write.partitionBy("outcome").parquet(work)
+    judged = spark.read.schema(_judged_lines(lines).schema).parquet(work)
+    rest = F.struct("file_name", "line_no", *(c for c in _CLICK if c != "click_id"))
+    first = judged.where("outcome = 'read'").groupBy("click_id").agg(F.min(rest).alias("first")).select("click_id", "first.*")
+    exported = first.join(tracked.select("click_id"), "click_id", "left_anti")
+    clicks = tracked.select(*_CLICK, F.lit("tracked").alias("feed")).unionByName(exported.select(*_CLICK, F.lit("exported").alias("feed")))
+    rejected = judged.where("outcome in ('unreadable', 'malformed')").select("file_name", "line_no", "line", F.col("outcome").alias("reason"))
+    of_log = malformed.select(
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+        F.to_json(F.struct(*raw_clicks.columns)).alias("line"), F.lit("malformed").alias("reason"),
+    )
+    version = replace_tables(spark, target, {"clicks": clicks, "rejected": rejected.unionByName(of_log)})
+    return read_stored(spark, target, version.tables["clicks"]).groupBy("utm_source").agg(
+        F.count_if(F.col("feed") == "tracked").alias("tracked_clicks"), F.count_if(F.col("feed") == "exported").alias("exported_clicks"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+    )

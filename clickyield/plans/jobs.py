@@ -609,3 +609,24 @@ def rolling_source_reach(spark: SparkSession, root: str, target: str | None = No
     daily = reach.daily_reach(_clean(spark, root, ["utm_source", "user_id"]))
     stored = update_table(spark, target or default_target(spark, "reach"), "source_reach", daily)
     return reach.rolling_reach(stored)
+
+
+def combine_click_feeds(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Joins the click log and the CSV exports into one stored click table; returns each feed's clicks per source."""
+    lines = _click_files_table(spark, root)
+    return exports.combine_feeds(spark, read_click_log(spark, root), lines, target or default_target(spark, "click-history"))
+
+
+def resolve_source_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a traffic source with its registered partner."""
+    return reach.resolve_sources(_clean(spark, root, ["utm_source"]), read_table(spark, root, "partners"))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's monthly revenue change, split into traffic, conversion and order value."""
+    return partner_days.revenue_drivers(whs.read_raw_warehouse(spark, root))
+
+
+def shopper_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many shoppers of each first source and month come back in later months."""
+    return reach.shopper_retention(_clean_once(spark, root, ["user_id", "utm_source"]))

@@ -674,6 +674,50 @@ GROUP BY ALL
 """
 
 
+RESOLVE_SOURCE_NAMES = f"""
+WITH {_CLEAN},
+s AS (SELECT utm_source, count(*) AS clicks FROM clean WHERE utm_source IS NOT NULL GROUP BY 1),
+m AS (SELECT s.*, (SELECT min(partner_id) FROM partners WHERE partner_name = utm_source) AS same,
+             (SELECT min(partner_id) FROM partners
+              WHERE lower(trim(partner_name, E' \\t\\n\\r')) = lower(trim(utm_source, E' \\t\\n\\r'))) AS alike FROM s)
+SELECT utm_source, CASE WHEN same IS NOT NULL THEN 'exact' WHEN alike IS NOT NULL THEN 'spelling' ELSE 'unknown' END AS match,
+       coalesce(same, alike) AS partner_id, clicks
+FROM m
+"""
+
+SHOPPER_RETENTION = f"""
+WITH {_CLEAN},
+known AS (SELECT *, date_trunc('month', event_time)::DATE AS month FROM clean WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+firsts AS (SELECT user_id, utm_source, month AS cohort_month FROM known
+           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time, click_id) = 1),
+cohorts AS (SELECT cohort_month, utm_source, count(*) AS cohort_size,
+                   unnest(range(0, 1 + datediff('month', cohort_month, (SELECT max(month) FROM known))))::INT AS month_number
+            FROM firsts GROUP BY 1, 2)
+SELECT c.cohort_month, c.utm_source, c.month_number, c.cohort_size,
+       (SELECT count(DISTINCT k.user_id) FROM firsts f JOIN known k USING (user_id)
+        WHERE f.cohort_month = c.cohort_month AND f.utm_source IS NOT DISTINCT FROM c.utm_source
+          AND datediff('month', c.cohort_month, k.month) = c.month_number) AS active_shoppers
+FROM cohorts c
+"""
+
+REVENUE_CHANGE_DRIVERS = f"""
+WITH {_ONCE},
+owned AS (SELECT campaign_id, partner_id FROM campaigns WHERE partner_id IN (SELECT partner_id FROM partners)),
+m AS (SELECT partner_id, date_trunc('month', date)::DATE AS month, sum(k)::DOUBLE AS k, sum(o)::DOUBLE AS o, sum(r)::DOUBLE AS r
+      FROM (SELECT campaign_id, date, clicks AS k, 0 AS o, 0 AS r FROM t UNION ALL SELECT campaign_id, date, 0, orders, revenue FROM v)
+      JOIN owned USING (campaign_id) GROUP BY ALL),
+p AS (SELECT coalesce(a.partner_id, b.partner_id) AS partner_id, coalesce(a.month, (b.month + INTERVAL 1 MONTH)::DATE) AS month,
+             coalesce(b.k, 0) AS k0, coalesce(b.o, 0) AS o0, coalesce(b.r, 0) AS r0, coalesce(a.k, 0) AS k1, coalesce(a.o, 0) AS o1, coalesce(a.r, 0) AS r1
+      FROM m a FULL JOIN m b ON a.partner_id = b.partner_id AND a.month = (b.month + INTERVAL 1 MONTH)::DATE),
+e AS (SELECT *, k0 <> 0 AND k1 <> 0 AND o0 <> 0 AND o1 <> 0 AS ok FROM p
+      WHERE month > (SELECT date_trunc('month', min(date)) FROM traffic) AND month <= (SELECT max(date) FROM traffic))
+SELECT month, partner_id, r0 AS previous_revenue, r1 AS revenue, CASE WHEN ok THEN (k1 - k0) * r0 / k0 END AS traffic_effect,
+       CASE WHEN ok THEN (o1 / k1 - o0 / k0) * k1 * r0 / o0 END AS conversion_effect,
+       CASE WHEN ok THEN (r1 / o1 - r0 / o0) * o1 END AS order_value_effect
+FROM e
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state."""
     return {name.lower(): sql for name, sql in globals().items() if name.isupper() and not name.startswith("_")}

@@ -53,12 +53,24 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     line_no is the number of the record's first line in its file, from 1, and line
     the whole record, line breaks included.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("part"),
-        F.monotonically_increasing_id().alias("at"),
-        F.col("value").alias("text"),
+    return _records(
+        spark.read.option("lineSep", "\n").text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("at"),
+            F.col("value").alias("text"),
+        )
     )
+
+
+def join_record_lines(lines: DataFrame, part_lines: int = 100_000) -> DataFrame:
+    """`read_csv_records` for files given as a table of all their lines (file_name, line_no, line)."""
+    part = F.floor((F.col("line_no") - 1) / part_lines)
+    return _records(lines.select("file_name", part.alias("part"), F.col("line_no").alias("at"), F.col("line").alias("text")))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Records from lines that have a place `at` in a `part` of their file."""
     ended = F.regexp_replace("text", r"\r\z", "")
     part = ["file_name", "part"]
     rows = _after(lines.select("*", *_effects(ended)), part, "at")

@@ -69,3 +69,21 @@ def test_counts_add_up_over_the_tables(spark, folder):
         own = [x.line for x in lines if x.file_name == name and x.line_no > 1]
         assert r.n_lines == len(own) == r.loaded + r.repeated + r.malformed + r.unreadable + r.blank
         assert r.blank == sum(bool(re.fullmatch(r"[ \t]*", x)) for x in own)
+
+
+def test_feeds_combine_with_records_over_several_lines(spark, tmp_path):
+    from clickyield.sources.schemas import CLICK_LOG
+
+    log = lambda i, source, time="2026-02-01 00:00:00": (i, "u", "s", time, None, "p", 1.0, "Mobile", source, "cpc", "c", None)
+    clicks = spark.createDataFrame([log(1, "x"), log(1, "x"), log(2, None), log(3, "x", "soon")], CLICK_LOG)
+    # Made-up exports: a record over two lines, one that the log has too, one whose quote stays open.
+    files = {
+        "a.csv": [HEADER, '4,2026-01-05 00:00:00,"x', 'y"', "1,2026-01-01 00:00:00,z", "", "3,2026-03-01 00:00:00,x", '5,,"open', "6,,x"],
+    }
+    for name in ("later.csv", "a2.csv"):  # copies change nothing
+        got = exports.combine_feeds(spark, clicks, as_table(spark, files | {name: files["a.csv"]}), str(tmp_path)).collect()
+        found = {r.utm_source: (r.tracked_clicks, r.exported_clicks, str(r.first_date), str(r.last_date)) for r in got}
+        assert found == {
+            "x": (1, 1, "2026-02-01", "2026-03-01"), None: (1, 0, "2026-02-01", "2026-02-01"), "x\ny": (0, 1, "2026-01-05", "2026-01-05"),
+        }
+    assert read_tables(spark, str(tmp_path))["rejected"].count() == 3
