@@ -32,6 +32,7 @@ from clickyield.operators import masters
 from clickyield.operators import partner_days
 from clickyield.operators import quality as qa
 from clickyield.operators import reach
+from clickyield.operators import repeat_clicks
 from clickyield.operators import rollups
 from clickyield.plans import dashboard as dash
 from clickyield.plans import exports
@@ -630,3 +631,8 @@ def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
 def shopper_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many shoppers of each first source and month come back in later months."""
     return reach.shopper_retention(_clean_once(spark, root, ["user_id", "utm_source"]))
+
+
+def filter_repeat_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's counted clicks and its shoppers' repeats within 30 minutes."""
+    return repeat_clicks.repeat_click_report(_clean_once(spark, root, ["user_id", "utm_source"]))

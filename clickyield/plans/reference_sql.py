@@ -717,6 +717,27 @@ SELECT month, partner_id, r0 AS previous_revenue, r1 AS revenue, CASE WHEN ok TH
 FROM e
 """
 
+FILTER_REPEAT_CLICKS = f"""
+WITH RECURSIVE {_CLEAN},
+known AS (SELECT utm_source, user_id, event_time, count(*) AS n FROM clean
+          WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL),
+counted AS (
+  SELECT utm_source, user_id, min(event_time) AS event_time FROM known GROUP BY ALL
+  UNION ALL
+  SELECT c.utm_source, c.user_id, min(k.event_time) FROM counted c
+  JOIN known k ON k.user_id = c.user_id AND k.utm_source IS NOT DISTINCT FROM c.utm_source
+              AND k.event_time >= c.event_time + INTERVAL 30 MINUTE
+  GROUP BY ALL),
+shoppers AS (
+  SELECT utm_source, user_id, sum(n) AS clicks, sum(k) AS counted
+  FROM (SELECT utm_source, user_id, n, 0 AS k FROM known UNION ALL SELECT utm_source, user_id, 0, 1 FROM counted) GROUP BY ALL
+  UNION ALL
+  SELECT utm_source, NULL, count(*), count(*) FROM clean WHERE user_id IS NULL OR event_time IS NULL GROUP BY ALL)
+SELECT utm_source, sum(clicks)::BIGINT AS clicks, sum(counted)::BIGINT AS counted_clicks, sum(clicks - counted)::BIGINT AS repeat_clicks,
+       count(*) FILTER (clicks > counted) AS repeat_shoppers
+FROM shoppers GROUP BY 1
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state."""
