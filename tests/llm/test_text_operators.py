@@ -1,6 +1,7 @@
 """Each text operator against a plain recomputation over small documents, and on an empty table."""
 
 import hashlib
+import json
 import os
 import re
 import zlib
@@ -36,6 +37,27 @@ def test_word_tokenizer_gives_the_ids_of_whole_texts(name, texts):
         assert words.encode(text) == words.encode_whole(text)
 
 
+@pytest.mark.parametrize("change", [
+    {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True}},
+    {"pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Digits", "individual_digits": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True},
+    ]}},
+    {"normalizer": {"type": "NFC"}},
+    {"truncation": {"direction": "Right", "max_length": 5, "strategy": "LongestFirst", "stride": 0}},
+    {"added_tokens": [{"id": 50256, "content": "shared", "single_word": False, "lstrip": False, "rstrip": False, "normalized": True, "special": False}]},
+])
+def test_word_tokenizer_follows_other_vocabulary_files(change, texts, tmp_path):
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        settings = json.load(file)
+    path = tmp_path / "changed.json"
+    path.write_text(json.dumps(settings | change | {"post_processor": None}), encoding="utf-8")
+    words, plain = WordTokenizer(str(path)), Tokenizer.from_file(str(path))
+    plain.no_truncation()
+    for text in [*texts[3:], "e\u0301 1234 shared", " 12 unshared 3"]:
+        assert words.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_elias_fano_selects_every_value():
     for n in (1, 2, 513, 5000):
         values = np.cumsum(np.random.default_rng(n).integers(0, 900, n))
