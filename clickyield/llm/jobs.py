@@ -65,8 +65,9 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Allows or blocks every page's url, by rule or by its host's reputation."""
-    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES, url_filter.looks_bad(F.col("html")))
+    """Allows or blocks every page's url, by rule or by its host's reputation for pages of poor text."""
+    pages = url_filter.with_outcomes(*(table(spark, folder, name) for name in ("pages", "documents", "labels")))
+    return url_filter.judge_urls(pages, URL_RULES, F.col("bad"))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

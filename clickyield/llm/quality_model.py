@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickyield.llm.columns import frozen, uniform
 
@@ -127,19 +128,37 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, cut: float = 0.7) -> DataFrame:
-    """doc_id, held_out, score and predicted for every document; `labels` has doc_id and quality.
-
-    Fits on the `max_rows` labelled rows that come first by a hash of their id.
-    """
-    rows = frozen(measured(docs))
+def learned(rows: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Trees:
+    """Trees for measured rows, fitted to the `max_rows` labelled ones that come first by a hash of their id."""
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg("quality").alias("y")).where("y is not null")
     labelled = rows.join(known, "doc_id").withColumn("drawn", uniform(F.col("doc_id")))
     # The rows below a threshold of the hash are a few more than needed, so that tasks don't all send max_rows.
     share = min(1.0, 1.2 * (max_rows + 100) / max(1, labelled.count()))
     few = labelled.where(F.col("drawn") <= share)
     sample = few.orderBy("drawn", "x").limit(max_rows).select("x", "y").toPandas()
-    model = fit(np.array(sample["x"].tolist(), float).reshape(-1, len(STATISTICS)), sample["y"].to_numpy(float))
+    return fit(np.array(sample["x"].tolist(), float).reshape(-1, len(STATISTICS)), sample["y"].to_numpy(float))
+
+
+def with_score(rows: DataFrame, model: Trees) -> DataFrame:
+    """Rows of any kind with their `text` replaced by its `score`."""
+    at = rows.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([statistics(t.as_py()) for t in batch.column(at)]).reshape(-1, len(STATISTICS))
+            columns = batch.columns
+            columns[at] = pa.array(model.score(x))
+            yield pa.RecordBatch.from_arrays(columns, fields)
+
+    schema = T.StructType([T.StructField("score", T.DoubleType()) if i == at else f for i, f in enumerate(rows.schema.fields)])
+    fields = schema.names
+    return rows.mapInArrow(run, schema)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, cut: float = 0.7) -> DataFrame:
+    """doc_id, held_out, score and predicted for every document; `labels` has doc_id and quality."""
+    rows = frozen(measured(docs))
+    model = learned(rows, labels, max_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

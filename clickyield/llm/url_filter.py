@@ -6,7 +6,7 @@ counted per host, and the host's share of bad pages is shrunk towards that of
 its registered domain, which is shrunk towards that of its suffix (`com`,
 `co.uk`), each by a beta prior fitted to the level.  A host is blocked when the
 lower bound of that rate is above a limit, so an unknown host is never blocked
-for what it might be.
+for what it might be.  Labels come from the quality model's scores of the pages' text.
 
 Pages are summed per host before any shuffle; one row per host is joined back.
 
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickyield.llm import quality_model
 from clickyield.llm.columns import frozen
 from clickyield.llm.host_rules import beta_prior, lower_bound
 
@@ -48,14 +49,25 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def looks_bad(html: Column) -> Column:
-    """Labels a page by its visible text: under 20 words, mostly capitals, or over 3% of symbols that prose lacks."""
-    text = F.trim(F.regexp_replace(F.coalesce(html, F.lit("")), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " "))
-    length = F.greatest(F.length(text), F.lit(1))
-    short = ~text.rlike(r"\A(?:\S+\s+){19}\S")
-    capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", "")) / length
-    symbols = F.length(F.regexp_replace(text, r"[^#*$%|]+", "")) / length
-    return short | (capitals > 0.5) | (symbols > 0.03)
+def visible_text(html: Column) -> Column:
+    """What a reader sees of a page without menus and footers, a line for each block."""
+    shown = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|head|nav|footer|noscript|template)\b.*?</\1\s*>", " ")
+    lines = F.regexp_replace(shown, r"(?i)<br\b[^>]*>|</(?:p|div|li|tr|h[1-6]|article|section)\s*>", "\n")
+    text = F.regexp_replace(lines, r"<[^>]*>", "")
+    for entity, character in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("#39", "'"), ("nbsp", " "), ("amp", "&")):
+        text = F.replace(text, F.lit(f"&{entity};"), F.lit(character))
+    return F.trim(text)
+
+
+def with_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame, good: float = 0.5) -> DataFrame:
+    """(page_id, url, html) -> page_id, url and `bad`: whether the page's text scores below `good`.
+
+    The score is learned from labelled documents; see `quality_model`.  A page without html has no outcome.
+    """
+    known = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    model = quality_model.learned(frozen(quality_model.measured(known)), labels)
+    scored = quality_model.with_score(pages.select("page_id", "url", visible_text(F.col("html")).alias("text"), F.col("html").isNull().alias("empty")), model)
+    return scored.select("page_id", "url", F.when(~F.col("empty"), F.col("score") < good).alias("bad"))
 
 
 def reputation(outcomes: DataFrame) -> DataFrame:

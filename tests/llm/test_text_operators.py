@@ -144,6 +144,21 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.judge_urls(table.limit(0), rules, F.col("bad")).count() == 0
 
 
+def test_pages_are_labelled_by_the_quality_of_their_text(spark):
+    html = '<head><title>T</title></head><nav>menu</nav><p class="a">One &amp;lt; two<br>three</p><script>x = "</p>"</script><P>four</P><!-- no --><footer>f</footer>'
+    shown = spark.range(1).select(url_filter.visible_text(F.lit(html)))
+    assert shown.first()[0].split() == ["One", "&lt;", "two", "three", "four"]
+    good = lambda i: " ".join(f"word{(i * 31 + j * j) % 701}," for j in range(50))
+    poor = lambda i: f"{good(i)[:20]} | # " * 12
+    docs = spark.createDataFrame([(i, good(i) if i % 3 else poor(i)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(400)], "doc_id long, quality int")
+    rows = [(i, f"http://h/{i}", f"<nav>| # | #</nav><p>{poor(i) if i % 2 else good(i)}</p>") for i in range(1000, 1040)] + [(1, None, None), (1, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = url_filter.with_outcomes(pages, docs, labels).collect()
+    same_rows(map(tuple, got), [(i, url, None if html is None else i % 2 == 1) for i, url, html in rows])
+    assert {r.bad for r in url_filter.with_outcomes(pages, docs, labels.limit(0)).collect()} == {False, None}
+
+
 def test_quality_model_on_held_out_rows(spark, docs, nothing):
     good = lambda i: " ".join(f"word{(i * 31 + j * j) % 701}," for j in range(50))
     rows = [(i, good(i) if i % 3 else f"{good(i)[:20]} | # " * 12) for i in range(400)]
