@@ -139,6 +139,15 @@ def learned(rows: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Trees
     return fit(np.array(sample["x"].tolist(), float).reshape(-1, len(STATISTICS)), sample["y"].to_numpy(float))
 
 
+def some_labelled(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """The documents of the `max_rows` labelled ids that come first by a hash; no text is moved to find them."""
+    known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id").distinct()
+    drawn = known.withColumn("drawn", uniform(F.col("doc_id")))
+    share = min(1.0, 1.2 * (max_rows + 100) / max(1, known.count()))
+    first = drawn.where(F.col("drawn") <= share).orderBy("drawn", "doc_id").limit(max_rows)
+    return docs.join(F.broadcast(first.select("doc_id")), "doc_id", "left_semi")
+
+
 def with_score(rows: DataFrame, model: Trees) -> DataFrame:
     """Rows of any kind with their `text` replaced by its `score`."""
     at = rows.columns.index("text")

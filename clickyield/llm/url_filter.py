@@ -64,8 +64,8 @@ def with_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame, good: fl
 
     The score is learned from labelled documents; see `quality_model`.  A page without html has no outcome.
     """
-    known = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = quality_model.learned(frozen(quality_model.measured(known)), labels)
+    known = quality_model.measured(quality_model.some_labelled(docs, labels))
+    model = quality_model.learned(frozen(known), labels)
     scored = quality_model.with_score(pages.select("page_id", "url", visible_text(F.col("html")).alias("text"), F.col("html").isNull().alias("empty")), model)
     return scored.select("page_id", "url", F.when(~F.col("empty"), F.col("score") < good).alias("bad"))
 
