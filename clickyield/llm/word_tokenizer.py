@@ -28,7 +28,7 @@ _KEEPING = re.compile(
     f"{_SUFFIXES}| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _DROPPING = re.compile(f"{_SUFFIXES}|[{_LETTER}]+|[{_NUMBER}]|[^{_SPACE}{_LETTER}{_NUMBER}]+")
-_OTHER_BLOCKS = r"[^\x00-ɏ]"
+_OTHER_BLOCKS = re.compile(r"[^\x00-ɏ]")
 
 # How a vocabulary file states them.
 _LOWERED = {"type": "Sequence", "normalizers": [
@@ -85,8 +85,7 @@ class WordTokenizer:
             settings = json.load(file)
         self.cutter = _cutter(settings)
         self.lowercases = self.cutter is _DROPPING
-        added = [t["content"].lower() if self.lowercases else t["content"] for t in settings["added_tokens"]]
-        self.needs_whole = re.compile("|".join([*map(re.escape, added), _OTHER_BLOCKS])).search
+        self.added = [t["content"].lower() if self.lowercases else t["content"] for t in settings["added_tokens"]]
         self.vocabulary_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.max_pieces = max_pieces
         self.known = _PieceIds(self.tokenizer.model)
@@ -99,7 +98,7 @@ class WordTokenizer:
         if not text:
             return b""
         plain = text.lower() if self.lowercases else text
-        if self.cutter is None or self.needs_whole(plain):
+        if self.cutter is None or any(token in plain for token in self.added) or _OTHER_BLOCKS.search(plain):
             return self.encode_whole(text)
         if len(self.known) > self.max_pieces:
             self.known.clear()
