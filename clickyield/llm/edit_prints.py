@@ -11,9 +11,9 @@ Long texts are cut where their own characters say so, about every 8,000, and eac
 piece has a walker of its own; an edit moves no other piece's borders.  So a text of any
 length is walked in bounded steps, side by side with others in numpy.
 
-The share of equal samples is the likeness of two texts.  Bands of samples find
-candidates without comparing all pairs, and likeness verifies them: texts that agree in a band are compared with the first of them,
-and linked ones are joined into groups.
+The share of equal samples is the likeness of two texts.  Texts alike enough to be linked agree in at least
+one band of samples.  So bands find all candidates without comparing all pairs, likeness verifies them,
+and linked texts are joined into groups.
 
 Odd rows: null and empty texts share one fingerprint; equal texts have equal
 fingerprints; repeated ids lie side by side, ordered by text; null ids come last;
@@ -23,8 +23,10 @@ an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,6 @@ from clickyield.llm.components import components
 
 SAMPLES = 128
 GRAM = 4
-BAND = 5
 _STEPS = 4096
 _CHARACTERS = 4_000_000  # that walk at a time
 # A piece ends where the hash of 8 characters has 13 zeros, and after 2^15 characters at the latest.
@@ -255,20 +256,28 @@ def _compared_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def links(prints: DataFrame, least: float = 0.8) -> DataFrame:
-    """Distinct (fingerprint, print_id) -> verified pairs (u, v) of ids whose likeness is at least `least`.
+def _edges(least: float) -> list[int]:
+    """Where the bands start and end: an even number of them, more than the samples in which linked texts can differ.
 
-    Of the texts that share a band of five samples, each is compared with the one of the smallest
-    id.  Two texts of likeness 0.8 share one of the 25 bands with a probability over 0.9999.
+    So linked texts agree in a whole band, and in some pair of neighbouring bands they differ in one sample at most.
     """
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)),
-        lambda i: F.xxhash64(i, F.substring("fingerprint", 1 + i * BAND, F.lit(BAND))),
-    )
-    rows = lambda: prints.select("print_id", F.explode(bands).alias("band"))
+    differing = SAMPLES - math.ceil(least * SAMPLES)
+    count = 2 * (differing // 2 + 1)
+    return [i * SAMPLES // count for i in range(count + 1)]
+
+
+def _shared_bands(prints: DataFrame, edges: list[int]) -> DataFrame:
+    """(print_id, i, band, v, n) for every band i that n > 1 fingerprints share; v is the smallest of their ids."""
+    hashes = [F.xxhash64(F.lit(i), F.substring("fingerprint", a + 1, b - a)) for i, (a, b) in enumerate(pairwise(edges))]
+    rows = lambda: prints.select("print_id", F.posexplode(F.array(*hashes)).alias("i", "band"))
     # A table of its own, so that Spark can split a very common band in the join.
-    firsts = frozen(rows().groupBy("band").agg(F.min("print_id").alias("v"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    pairs = rows().join(firsts, "band").where("print_id != v").select(F.col("print_id").alias("u"), "v").distinct()
+    firsts = frozen(rows().groupBy("band").agg(F.min("print_id").alias("v"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    return frozen(rows().join(firsts, "band"))
+
+
+def _links_to_firsts(prints: DataFrame, shared: DataFrame, least: float) -> DataFrame:
+    """Pairs (u, v) of likeness `least` or more, where v is the first of a band they share."""
+    pairs = shared.where("print_id != v").select(F.col("print_id").alias("u"), "v").distinct()
     one = lambda name, to: prints.select(F.col("print_id").alias(to), F.col("fingerprint").alias(name))
     both = pairs.join(one("a", "u"), "u").join(one("b", "v"), "v")
     sample = lambda c, i: F.substring(c, i, F.lit(1))
@@ -276,15 +285,99 @@ def links(prints: DataFrame, least: float = 0.8) -> DataFrame:
     return both.where(equal >= least * SAMPLES).select("u", "v")
 
 
-def with_groups(compared: DataFrame) -> DataFrame:
-    """Rows with doc_id and fingerprint plus `near_group`, the smallest doc_id of the texts linked to a row's."""
+def _open(rows: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows belong to several components, with their number of rows."""
+    ends = F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size")
+    return frozen(rows.groupBy(key).agg(*ends).where("low < high").select(key, "size"))
+
+
+def _links_between(placed: DataFrame, shared: DataFrame, edges: list[int], least: float, common: int, block: int) -> DataFrame:
+    """Pairs (u, v) of components that hold texts of likeness `least` or more; all such components are connected by them.
+
+    In a band of more than `common` texts, only those are compared that also agree in the neighbouring band
+    but for one sample.  What still is more than `block` texts is compared block by block, in tasks of their own.
+    """
+    rows = shared.select("print_id", "i", "band", "n").join(placed.select("print_id", "component", "fingerprint"), "print_id")
+    rows = rows.join(_open(rows, "band").drop("size"), "band")
+    starts, other = F.array(*map(F.lit, edges)), F.col("i").bitwiseXOR(F.lit(1))
+    half = F.substring("fingerprint", starts[other] + 1, starts[other + 1] - starts[other])
+    without = lambda k: F.concat(F.substring(half, F.lit(1), k), F.substring(half, k + 2, F.lit(SAMPLES)))
+    widest = max(b - a for a, b in pairwise(edges))
+    finer = F.transform(F.sequence(F.lit(0), F.lit(widest - 1)), lambda k: F.xxhash64("band", k, without(k)))
+    keyed = rows.select("print_id", "component", F.explode(F.when(F.col("n") > common, finer).otherwise(F.array("band"))).alias("key"))
+    blocks = F.ceil(F.col("size") / block)
+    own = F.pmod(F.xxhash64("print_id"), blocks)
+    cells = (
+        keyed.join(_open(keyed, "key"), "key")
+        .select("key", "print_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("with"))
+        .select("key", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), "own", "component", "print_id")
+        .join(placed.select("print_id", "fingerprint"), "print_id")
+        .select("key", "a", "b", "own", "component", "fingerprint")
+    )
+    sorted_ = cells.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b", "own")
+    return sorted_.mapInArrow(lambda batches: _compare_cells(batches, least), "u long, v long").distinct()
+
+
+def _compare_cells(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Rows ordered by cell (key, a, b) and block -> the links in each cell, which may go on in the next batch."""
+    held = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            numbers = np.stack([batch.column(c).to_numpy() for c in ("key", "a", "b", "own", "component")], axis=1)
+            prints = np.frombuffer(b"".join(batch.column("fingerprint").to_pylist()), np.uint8).reshape(-1, SAMPLES)
+            held = (numbers, prints) if held is None else (np.concatenate([held[0], numbers]), np.concatenate([held[1], prints]))
+        if held is None:
+            return
+        numbers, prints = held
+        borders = [0, *(np.flatnonzero((numbers[1:, :3] != numbers[:-1, :3]).any(axis=1)) + 1).tolist()]
+        if batch is None:
+            borders.append(len(numbers))
+        found = []
+        for start, end in pairwise(borders):
+            _, a, b, *_ = numbers[start]
+            first = int((numbers[start:end, 3] == a).sum()) if a != b else None
+            found += _linked(numbers[start:end, 4].copy(), prints[start:end], first, least)
+        held = numbers[borders[-1] :], prints[borders[-1] :]
+        yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["u", "v"])
+
+
+def _linked(component: np.ndarray, prints: np.ndarray, first: int | None, least: float) -> list[tuple[int, int]]:
+    """Links between components: among all rows, or between the `first` rows and the others.
+
+    Components that a link joins are one from then on, so there are fewer links than rows.
+    """
+    found = []
+    for row in range(len(component) if first is None else first):
+        after = row + 1 if first is None else first
+        others = after + np.flatnonzero(component[after:] != component[row])
+        if len(others):
+            near = others[likeness(prints[others], prints[row]) >= least]
+            for joined in np.unique(component[near]).tolist():
+                found.append((int(component[row]), joined))
+                component[component == joined] = component[row]
+    return found
+
+
+def _with_component(prints: DataFrame, by: str, links: DataFrame) -> DataFrame:
+    """prints with `component`: that of the column `by` in the graph of links, or its own value without any."""
+    linked = components(links)
+    rest = [c for c in prints.columns if c != "component"]
+    return prints.join(linked, prints[by] == linked.node, "left").select(*rest, F.coalesce(linked.component, prints[by]).alias("component"))
+
+
+def with_groups(compared: DataFrame, least: float = 0.8, common: int = 1000, block: int = 2000) -> DataFrame:
+    """Rows with doc_id and fingerprint plus `near_group`, the smallest doc_id of the texts linked to a row's.
+
+    All texts of likeness `least` or more are linked, directly or through others.  Most are linked to the first text
+    of a band, which takes one comparison for each; then only texts of different components are left to compare.
+    """
     prints = stored(
         compared.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn("print_id", F.xxhash64("fingerprint")), "fingerprints"
     )
-    linked = components(links(prints.select("fingerprint", "print_id")))
-    placed = prints.join(linked, prints.print_id == linked.node, "left").select(
-        F.col("fingerprint").alias("of"), "least", F.coalesce("component", "print_id").alias("component")
-    )
+    edges = _edges(least)
+    shared = _shared_bands(prints, edges)
+    placed = _with_component(prints, "print_id", _links_to_firsts(prints, shared, least))
+    placed = _with_component(placed, "component", _links_between(placed, shared, edges, least, common, block))
     groups = placed.groupBy("component").agg(F.min("least").alias("near_group"))
-    named = placed.join(groups, "component").select("of", "near_group")
+    named = placed.join(groups, "component").select(F.col("fingerprint").alias("of"), "near_group")
     return compared.join(named, F.col("fingerprint") == F.col("of")).select(*compared.columns, "near_group")

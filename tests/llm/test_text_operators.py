@@ -277,6 +277,37 @@ def test_near_texts_share_a_group(spark):
     assert {r.doc_id: r.near_group for r in got} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 0, 7: 2, 8: 0}
 
 
+@pytest.mark.parametrize("limits", [{}, {"common": 3, "block": 4}])
+def test_every_near_pair_is_linked(spark, limits):
+    """Against a comparison of all pairs; the fingerprints are made up."""
+    rng = np.random.default_rng(11)
+
+    def changed(sample, places):
+        sample = sample.copy()
+        sample[places] += rng.integers(1, 256, len(places), dtype=np.uint8)
+        return sample
+
+    rows = []
+    for _ in range(30):
+        # Two that differ in 25 samples, one in every band of five, and two that differ in one more.
+        start = rng.integers(0, 256, 128, dtype=np.uint8)
+        rows += [start, changed(start, np.arange(0, 125, 5))]
+        start = rng.integers(0, 256, 128, dtype=np.uint8)
+        rows += [start, changed(start, np.arange(0, 126, 5))]
+    for n in (12, 20, 40):
+        # Many around one centre, most of them linked to a few others only.
+        centre = rng.integers(0, 256, 128, dtype=np.uint8)
+        rows += [changed(centre, rng.choice(128, rng.integers(8, 22), replace=False)) for _ in range(n)]
+    prints = np.array(rows)
+    near = (prints[:, None] == prints).sum(axis=2) >= 103
+    group = np.arange(len(rows))
+    while (group != (lower := np.where(near, group, len(rows)).min(axis=1))).any():
+        group = lower
+    made = spark.createDataFrame([(i, bytearray(p.tobytes())) for i, p in enumerate(prints)], "doc_id long, fingerprint binary")
+    got = {r.doc_id: r.near_group for r in edit_prints.with_groups(made, **limits).collect()}
+    assert got == dict(enumerate(group.tolist()))
+
+
 def test_packed_sequences(docs, nothing):
     got = packing.pack_documents(docs, vocabulary("word_bpe_49k.json"), capacity=256).toPandas()
     places = got.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
